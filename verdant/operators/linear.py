@@ -1,56 +1,149 @@
-"""Elastic-net regression on MLlib with the textbook objective.
+"""Elastic-net linear regression solved exactly from distributed sufficient statistics.
 
-The objective minimised is
+The objective is
 
     (1 / 2n) * sum (y - b - w.x)^2 + alpha * r * |w|_1 + alpha * (1 - r) / 2 * |w|^2
 
 (Zou and Hastie, 2005), with ``r`` the L1 ratio and an unpenalised intercept.
-MLlib's ``LinearRegression`` standardises the label internally, which rescales
-its L2 term by the label's deviation; the penalties below undo that, so MLlib
-returns the minimiser of the objective above. Features are expected to be
-standardised already and are passed with ``standardization=False``.
+
+One pass over the data computes, per partition in an Arrow batch, the partial
+sums ``X'X``, ``X'y``, ``sum x``, ``sum y`` and ``n``; Spark adds the partials
+row by row of the Gram matrix. Only that p-by-p summary reaches the driver,
+where coordinate descent with covariance updates finds the active set and an
+exact linear solve on it polishes the weights until the optimality conditions
+hold to rounding error. This is the layout of MLlib's normal-equation solver,
+but converged to the exact minimiser, which MLlib's quasi-Newton stop does not
+reach on wide, short data.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_FEATURES = 8192  # the p-by-p summary held on the driver
+
+
+@dataclass
+class GramStats:
+    n: float
+    mean_x: np.ndarray
+    mean_y: float
+    cov_xx: np.ndarray   # population covariance of the features
+    cov_xy: np.ndarray   # population covariance of each feature with the label
+    var_y: float
+
 
 @dataclass
 class ElasticNetFit:
-    model: LinearRegressionModel
     intercept: float
     coefficients: list[float]
 
-
-def mllib_penalties(alpha: float, l1_ratio: float, label_sd: float) -> tuple[float, float]:
-    """``(regParam, elasticNetParam)`` that make MLlib minimise the objective above.
-
-    ``label_sd`` is the population deviation of the training labels (normal solver).
-    """
-    l1 = alpha * l1_ratio
-    l2 = alpha * (1.0 - l1_ratio) * label_sd
-    reg = l1 + l2
-    if reg == 0.0:
-        return 0.0, 0.0
-    return reg, l1 / reg
-
-
-def fit_elastic_net(train: DataFrame, features_col: str, label_col: str, *,
-                    alpha: float = 0.1, l1_ratio: float = 0.5,
-                    max_iter: int = 500, tol: float = 1e-12) -> ElasticNetFit:
-    """Fit on ``train``; one aggregate gives the label deviation, one MLlib fit the weights."""
-    sd = train.agg(F.stddev_pop(label_col)).first()[0] or 0.0
-    reg, mix = mllib_penalties(alpha, l1_ratio, sd)
-    lr = LinearRegression(featuresCol=features_col, labelCol=label_col, predictionCol="prediction",
-                          regParam=reg, elasticNetParam=mix, standardization=False,
-                          fitIntercept=True, solver="normal", maxIter=max_iter, tol=tol)
-    model = lr.fit(train)
-    return ElasticNetFit(model, float(model.intercept), [float(c) for c in model.coefficients])
+    def predict(self, x: Column) -> Column:
+        """Prediction for an array<double> column of features in fit order."""
+        w = F.array(*[F.lit(float(c)) for c in self.coefficients]) if self.coefficients \
+            else F.array().cast("array<double>")
+        terms = F.zip_with(x, w, lambda a, b: a * b)
+        return F.lit(self.intercept) + F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t)
+
+
+def gram_statistics(df: DataFrame, x_col: str, y_col: str, p: int) -> GramStats:
+    """Moments of an array<double> feature column and a label, in one distributed pass."""
+    if p > MAX_FEATURES:
+        raise ValueError(f"{p} features exceed the {MAX_FEATURES} the exact solver holds")
+
+    def partial(batches):
+        xtx = np.zeros((p, p))
+        xty = np.zeros(p)
+        sx = np.zeros(p)
+        sy = syy = n = 0.0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.vstack([np.asarray(v, dtype=float) for v in pdf[x_col]]) if p else np.zeros((len(pdf), 0))
+            y = pdf[y_col].to_numpy(dtype=float)
+            xtx += x.T @ x
+            xty += x.T @ y
+            sx += x.sum(axis=0)
+            sy += y.sum()
+            syy += y @ y
+            n += len(y)
+        rows = [(i, np.concatenate([xtx[i], [xty[i]]]).tolist()) for i in range(p)]
+        rows.append((p, np.concatenate([sx, [sy, syy, n]]).tolist()))
+        yield pd.DataFrame(rows, columns=["i", "v"])
+
+    sums = (df.select(x_col, y_col)
+              .mapInPandas(partial, "i int, v array<double>")
+              .groupBy("i").agg(Summarizer.sum(array_to_vector("v")).alias("s"))
+              .collect())
+    by = {r.i: r.s.toArray() for r in sums}
+    last = by[p]
+    n = last[p + 2]
+    if n == 0:
+        raise ValueError("no training rows")
+    sx, sy, syy = last[:p], last[p], last[p + 1]
+    mx, my = sx / n, sy / n
+    xtx = np.array([by[i][:p] for i in range(p)]).reshape(p, p)
+    xty = np.array([by[i][p] for i in range(p)])
+    return GramStats(n, mx, my, xtx / n - np.outer(mx, mx), xty / n - mx * my, syy / n - my * my)
+
+
+def solve_elastic_net(s: GramStats, alpha: float, l1_ratio: float, *,
+                      tol: float = 1e-13, max_sweeps: int = 100_000) -> ElasticNetFit:
+    """Exact minimiser from the moments: coordinate descent, then an active-set solve."""
+    p = len(s.mean_x)
+    l1, l2 = alpha * l1_ratio, alpha * (1.0 - l1_ratio)
+    c, r = s.cov_xx, s.cov_xy
+    w = np.zeros(p)
+    diag = np.diag(c).copy() if p else np.zeros(0)
+    usable = diag > 1e-15 * max(1.0, float(diag.max()) if p else 1.0)
+
+    def sweep(idx):
+        change = 0.0
+        for j in idx:
+            rho = r[j] - c[j] @ w + diag[j] * w[j]
+            new = np.sign(rho) * max(abs(rho) - l1, 0.0) / (diag[j] + l2)
+            change = max(change, abs(new - w[j]))
+            w[j] = new
+        return change
+
+    def kkt_ok() -> bool:
+        g = c @ w - r + l2 * w
+        act = w != 0
+        ok_act = np.all(np.abs(g[act] + l1 * np.sign(w[act])) <= 1e-12 * max(1.0, np.abs(r).max()))
+        ok_in = np.all(np.abs(g[~act & usable]) <= l1 * (1 + 1e-12))
+        return bool(ok_act and ok_in)
+
+    all_idx = np.flatnonzero(usable)
+    for _ in range(max_sweeps):
+        if sweep(all_idx) < 1e-9:
+            break
+    for _ in range(50):
+        act = np.flatnonzero(w != 0)
+        if len(act):
+            sign = np.sign(w[act])
+            exact = np.linalg.solve(c[np.ix_(act, act)] + l2 * np.eye(len(act)), r[act] - l1 * sign)
+            if np.all(np.sign(exact) == sign):
+                w[act] = exact
+        if kkt_ok():
+            break
+        for _ in range(max_sweeps):
+            if sweep(all_idx) < tol:
+                break
+    b = s.mean_y - s.mean_x @ w if p else s.mean_y
+    return ElasticNetFit(float(b), [float(v) for v in w])
+
+
+def fit_elastic_net(train: DataFrame, x_col: str, y_col: str, p: int, *,
+                    alpha: float = 0.1, l1_ratio: float = 0.5) -> ElasticNetFit:
+    """Fit on ``train`` whose ``x_col`` is an array<double> of ``p`` features."""
+    return solve_elastic_net(gram_statistics(train, x_col, y_col, p), alpha, l1_ratio)
 
 
 def regression_metrics(pred: DataFrame, label_col: str = "yield",

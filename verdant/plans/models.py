@@ -48,14 +48,15 @@ def standardized(md: ModellingData) -> DataFrame:
     """The split feature table with ``z``: counts standardised by training statistics."""
     stats = {r.feature: (r.mean, r.sd) for r in standardization_stats(md.table, md.seed, md.share).collect()}
     scale = [stats.get(f, (0.0, 1.0)) for f in md.features]
-    z = vector_of(F.col("counts"), md.features, [m for m, _ in scale], [s for _, s in scale])
+    z = array_of(F.col("counts"), md.features, [m for m, _ in scale], [s for _, s in scale])
     return md.with_split().withColumn("z", z)
 
 
 def fit_yield_elastic_net(md: ModellingData, alpha: float = ALPHA,
                           l1_ratio: float = L1_RATIO) -> tuple[ElasticNetFit, DataFrame]:
     data = standardized(md)
-    fit = fit_elastic_net(data.where(~F.col("is_test")), "z", "yield", alpha=alpha, l1_ratio=l1_ratio)
+    fit = fit_elastic_net(data.where(~F.col("is_test")), "z", "yield", len(md.features),
+                          alpha=alpha, l1_ratio=l1_ratio)
     return fit, data
 
 
@@ -66,7 +67,7 @@ def coefficient_table(spark: SparkSession, fit: ElasticNetFit, features: list[st
 
 def elastic_net_predictions(md: ModellingData) -> DataFrame:
     fit, data = fit_yield_elastic_net(md)
-    return fit.model.transform(data.where(F.col("is_test"))).select("sample_id", "yield", "prediction")
+    return data.where(F.col("is_test")).select("sample_id", "yield", fit.predict(F.col("z")).alias("prediction"))
 
 
 def elastic_net_metrics(md: ModellingData) -> DataFrame:
