@@ -1,11 +1,13 @@
 """Row numbering and top-k that stay balanced when one key holds much of the data.
 
 ``row_number() OVER (PARTITION BY k ORDER BY o)`` sends every row of a key to
-one task. ``row_number_by`` instead range-partitions on ``(k, o)``, so a hot key
-is spread over many tasks in sorted order, numbers rows inside each task, and
-adds to each task's first key the count of that key's rows in earlier tasks.
-Only one shuffle moves the data; the offsets come from a small aggregate with
-one row per (task, key) pair.
+one task. ``row_number_by`` splits each key into ordered blocks given by
+expressions that never decrease along ``o`` (say, a coarse prefix of the
+ordering such as ``id div 65536``). Rows are numbered inside each (key, block)
+in one hash-partitioned window, each block's offset is the number of rows of
+its key in earlier blocks (a small aggregate with one row per block), and one
+join adds the offset. Every step depends only on row values, so re-running a
+lost task reproduces exactly the same numbers.
 """
 
 from __future__ import annotations
@@ -15,40 +17,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_POS_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
-
 
 def row_number_by(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column], *,
-                  name: str = "row_number", num_partitions: int | None = None) -> DataFrame:
+                  blocks: Sequence[Column] = (), name: str = "row_number") -> DataFrame:
     """Add ``name``: the 1-based row number within ``partition_by`` in ``order_by`` order.
 
-    Null keys form one partition, as in a SQL window. Rows tied on every
-    ordering column are numbered in an arbitrary order, again as in SQL; add
-    a unique column to ``order_by`` for a fixed result.
+    ``blocks`` are expressions, ascending with nulls first, that never decrease
+    along ``order_by``; each (key, block) is numbered by one task, so a key is
+    spread over as many tasks as it has blocks. Null keys form one partition,
+    as in SQL. Rows tied on every ordering column are numbered arbitrarily, as
+    in SQL; make ``order_by`` unique for a fixed result.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [F.col(c).asc_nulls_first() for c in partition_by] + list(order_by)
-    ranged = (df.repartitionByRange(n, *sort_cols)
-                .sortWithinPartitions(*sort_cols)
-                .withColumn("_pos", F.monotonically_increasing_id()))
-    ranged = ranged.withColumn("_part", F.shiftright(F.col("_pos"), _POS_BITS))
-
-    spans = ranged.groupBy("_part", *partition_by).agg(
-        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_size"))
-    earlier = Window.partitionBy(*partition_by).orderBy("_part").rowsBetween(
-        Window.unboundedPreceding, -1)
-    spans = spans.withColumn("_carry", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
-    spans = spans.select(F.col("_part").alias("_s_part"),
-                         *[F.col(c).alias(f"_s_{c}") for c in partition_by],
-                         "_first", "_carry")
-
-    cond = F.col("_part") == F.col("_s_part")
-    for c in partition_by:
-        cond = cond & F.col(c).eqNullSafe(F.col(f"_s_{c}"))
-    joined = ranged.join(spans, cond, "inner")
-    rn = F.col("_pos") - F.col("_first") + F.col("_carry") + F.lit(1)
-    return joined.select(*df.columns, rn.cast("long").alias(name))
+    keys = list(partition_by)
+    bcols = [f"_blk{i}" for i in range(len(blocks))]
+    data = df
+    for c, expr in zip(bcols, blocks):
+        data = data.withColumn(c, expr)
+    local = Window.partitionBy(*keys, *bcols).orderBy(*order_by)
+    numbered = data.withColumn("_local", F.row_number().over(local))
+    if not bcols:
+        return numbered.withColumnRenamed("_local", name).select(*df.columns, F.col(name).cast("long"))
+
+    sizes = data.groupBy(*keys, *bcols).agg(F.count(F.lit(1)).alias("_size"))
+    earlier = (Window.partitionBy(*keys)
+               .orderBy(*[F.col(c).asc_nulls_first() for c in bcols])
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select(*[F.col(c).alias(f"_o{c}") for c in keys + bcols],
+                           F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    cond = F.lit(True)
+    for c in keys + bcols:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_o{c}"))
+    joined = numbered.join(offsets, cond, "inner")
+    return joined.select(*df.columns, (F.col("_local") + F.col("_offset")).cast("long").alias(name))
 
 
 def top_k_per_group(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column],

@@ -6,6 +6,7 @@ lands in shared storage rather than a driver-local warehouse folder.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,13 +55,22 @@ def append_rows(df: DataFrame, table: str) -> None:
     df.select(*target).write.insertInto(table, overwrite=False)
 
 
-def overwrite_partitions(df: DataFrame, table: str) -> None:
-    """Replace only the partitions of ``table`` that ``df`` has rows for."""
+def overwrite_partition(df: DataFrame, table: str, spec: dict[str, int]) -> None:
+    """Replace exactly the partition ``spec`` of ``table`` with ``df``'s rows.
+
+    A static partition spec replaces that one partition whatever the session's
+    overwrite mode, so no other partition can be touched by accident.
+    """
     spark = df.sparkSession
-    target = spark.table(table).columns
-    (df.select(*target).write
-       .option("partitionOverwriteMode", "dynamic")
-       .insertInto(table, overwrite=True))
+    data_cols = [c for c in spark.table(table).columns if c not in spec]
+    view = f"_verdant_src_{uuid.uuid4().hex[:12]}"
+    df.select(*data_cols).createOrReplaceTempView(view)
+    try:
+        parts = ", ".join(f"{quote_ident(k)} = {int(v)}" for k, v in spec.items())
+        cols = ", ".join(quote_ident(c) for c in data_cols)
+        spark.sql(f"INSERT OVERWRITE {quote_ident(table)} PARTITION ({parts}) SELECT {cols} FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
 
 
 def drop_partitions(spark: SparkSession, table: str, specs: Sequence[dict]) -> None:
