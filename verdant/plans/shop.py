@@ -247,3 +247,45 @@ def orders_unknown_customer_query(spark: SparkSession, data_dir: str) -> DataFra
 def declared_type_violations_query(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = [type_violations(read_table(spark, data_dir, s.raw), s) for s in SPECS]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+ORDER_FILE_SCHEMA = ("order_id string, customer_id string, order_date string, order_amount string, "
+                     "status string, _malformed string")
+
+
+def bulk_append_orders(spark: SparkSession, csv_path: str, table: str, work: str) -> DataFrame:
+    """Append a headed order file to the typed orders table by column position, all or nothing.
+
+    Columns are taken by position (the header's names are ignored). Every line
+    is checked against the table's rules, the keys already in the table and
+    the customers in the customers table beside it; a single bad line leaves
+    the table untouched. Returns one report row.
+    """
+    raw = (spark.read.schema(ORDER_FILE_SCHEMA).option("header", True).option("enforceSchema", True)
+           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_malformed")
+           .csv(csv_path))
+    ids_ok = F.col("order_id").rlike(r"^\s*-?[0-9]+\s*$") | F.col("order_id").isNull()
+    cust_ok = F.col("customer_id").rlike(r"^\s*-?[0-9]+\s*$") | F.col("customer_id").isNull()
+    parsed = raw.select(
+        F.col("order_id").try_cast("long").alias("order_id"),
+        F.col("customer_id").try_cast("long").alias("customer_id"),
+        "order_date", "order_amount", "status",
+        F.array_compact(F.array(
+            F.when(F.col("_malformed").isNotNull(), F.lit("line:malformed")),
+            F.when(~ids_ok, F.lit("order_id:type")),
+            F.when(~cust_ok, F.lit("customer_id:type")))).alias("_line_reasons"))
+    namespace = table.rsplit(".", 1)[0]
+    customers = spark.table(f"{namespace}.{CUSTOMERS.table}") \
+        if table_exists(spark, f"{namespace}.{CUSTOMERS.table}") else None
+    existing = spark.table(table).select("order_id") if table_exists(spark, table) else None
+    checked = check_rows(parsed, ORDERS, existing_keys=existing, accepted_customers=customers)
+    checked = checked.withColumn("reasons", F.concat("_line_reasons", "reasons"))
+    staged = write_parquet(checked.drop("_line_reasons"), f"{work}/checked-{unique_name('f')}")
+    total = staged.count()
+    bad = staged.where(F.size("reasons") > 0).count()
+    if bad == 0:
+        append_rows(typed(staged, ORDERS), table)
+    status = "appended" if bad == 0 else "rejected"
+    return spark.createDataFrame([(csv_path.rsplit("/", 1)[-1], total, bad, total if bad == 0 else 0, status)],
+                                 "file string, file_rows bigint, rejected_rows bigint, "
+                                 "appended_rows bigint, status string")
