@@ -19,6 +19,7 @@ CASES = [
     ("fill_group_thresholds_query", S.FILL_GROUP_THRESHOLDS),
     ("threshold_flags_query", S.THRESHOLD_FLAGS),
     ("label_samples_query", S.LABEL_SAMPLES),
+    ("sample_key_violations_query", S.SAMPLE_KEY_VIOLATIONS),
 ]
 
 

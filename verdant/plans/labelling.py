@@ -98,6 +98,20 @@ def label_samples(meta: DataFrame, q: float = THRESHOLD_Q) -> DataFrame:
         "yield", "yield_threshold", category.alias("yield_category"))
 
 
+def sample_key_violations(meta: DataFrame) -> DataFrame:
+    """Sample ids held by two or more metadata rows (and the null id, if any row has it).
+
+    ``versions`` counts the distinct complete rows among them, a null equal to a
+    null. Both counts come from two partial aggregations, so no sample's rows
+    are ever gathered in one place.
+    """
+    exact = meta.groupBy(*meta.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_id = exact.groupBy("sample_id").agg(F.sum("_copies").alias("rows"),
+                                             F.count(F.lit(1)).alias("versions"))
+    return per_id.where((F.col("rows") >= 2) | F.col("sample_id").isNull()) \
+                 .select("sample_id", F.col("rows").cast("long"), F.col("versions").cast("long"))
+
+
 def unreadable_yields(meta: DataFrame) -> DataFrame:
     """Rows whose yield text holds no number, with the raw text and the failing token."""
     return (meta.where(leading_number(F.col("yield_location")).isNull())
@@ -161,5 +175,9 @@ def threshold_flags_query(spark: SparkSession, data_dir: str) -> DataFrame:
         "sample_id", "yield", "yield_threshold", "yield_category")
 
 
+def sample_key_violations_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sample_key_violations(metadata(spark, data_dir))
+
+
 def label_samples_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_samples_job(spark, data_dir)

@@ -72,3 +72,8 @@ SELECT sample_id, sample_type, customer_id, system_type, location_lat, location_
        coalesce(group_threshold, o.q) AS yield_threshold,
        CASE WHEN yield >= coalesce(group_threshold, o.q) THEN 1 ELSE 0 END AS yield_category
 FROM j, o"""
+
+SAMPLE_KEY_VIOLATIONS = """
+SELECT sample_id, sum(c) AS rows, count(*) AS versions
+FROM (SELECT *, count(*) AS c FROM sample_metadata GROUP BY ALL)
+GROUP BY sample_id HAVING sum(c) >= 2 OR sample_id IS NULL"""
