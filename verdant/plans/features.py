@@ -64,12 +64,21 @@ def vocabulary(cells: DataFrame) -> Column:
 
 
 def fill_vocabulary(entries: Column, vocab: Column) -> Column:
-    """A map over every name of ``vocab``: the entry's value where present (even null), else 0."""
-    return F.map_from_arrays(
-        vocab,
-        F.transform(vocab, lambda f: F.when(F.map_contains_key(entries, f),
-                                            F.try_element_at(entries, f))
-                                      .otherwise(F.lit(0).cast("long"))))
+    """A map over every name of ``vocab``: the entry's value where present (even null), else 0.
+
+    ``entries`` maps present names to a one-field struct, so a present null
+    stays apart from an absent name; ``map_zip_with`` merges the two maps
+    through a hash index, linear in the vocabulary.
+    """
+    zeros = F.map_from_arrays(vocab, F.array_repeat(F.lit(0).cast("long"), F.size(vocab)))
+    return F.map_zip_with(zeros, entries,
+                          lambda k, zero, present: F.when(present.isNull(), zero)
+                                                   .otherwise(present["v"]))
+
+
+def present_entries(feature: Column, value: Column) -> Column:
+    """Aggregate: a map from each present name to ``struct(v)`` (kept even when ``v`` is null)."""
+    return F.map_from_entries(F.collect_list(F.struct(feature, F.struct(value.alias("v")))))
 
 
 def pivot_counts(cells: DataFrame) -> DataFrame:
@@ -80,7 +89,7 @@ def pivot_counts(cells: DataFrame) -> DataFrame:
     """
     per_sample = (pair_summary(cells)
                   .groupBy("sample_id")
-                  .agg(F.map_from_entries(F.collect_list(F.struct("feature", "value"))).alias("m")))
+                  .agg(present_entries(F.col("feature"), F.col("value")).alias("m")))
     return (per_sample.withColumn("_vocab", vocabulary(cells))
                       .select("sample_id", fill_vocabulary(F.col("m"), F.col("_vocab")).alias("counts")))
 
@@ -110,7 +119,7 @@ def feature_table_with_drops(meta: DataFrame, cells: DataFrame, prefix: str = PR
     per_sample = (pair_summary(bact).groupBy("sample_id").agg(
         F.max(F.col("cells") >= 2).alias("repeated"),
         F.max(F.col("filled") < F.col("cells")).alias("has_null"),
-        F.map_from_entries(F.collect_list(F.struct("feature", "value"))).alias("m")))
+        present_entries(F.col("feature"), F.col("value")).alias("m")))
 
     joined = (versions.join(has_cells, "sample_id", "left")
                       .join(per_sample, "sample_id", "left"))
@@ -122,7 +131,7 @@ def feature_table_with_drops(meta: DataFrame, cells: DataFrame, prefix: str = PR
         F.when(F.coalesce(F.col("repeated"), F.lit(False)), F.lit("repeated_pair"))))
     joined = joined.withColumn("reasons", reasons)
 
-    empty = F.create_map().cast("map<string,bigint>")
+    empty = F.create_map().cast("map<string,struct<v:bigint>>")
     kept = (joined.where(F.size("reasons") == 0)
                   .withColumn("_vocab", vocabulary(bact))
                   .select("sample_id", F.col("yield").cast("double"),
@@ -213,16 +222,19 @@ def array_of(counts: Column, features: list[str], mean: list[float] | None = Non
              scale: list[float] | None = None) -> Column:
     """The counts as an array<double> in ``features`` order, optionally as (count - mean) / scale.
 
-    One higher-order function over a literal name array keeps the generated
-    code small however many species there are.
+    Feature-table maps hold the whole vocabulary in sorted order, so when the
+    map's keys equal ``features`` its values are already the dense row; any
+    other map falls back to a lookup per name.
     """
     names = _names(features)
+    dense = F.when(F.map_keys(counts) == names, F.map_values(counts)).otherwise(
+        F.transform(names, lambda f: F.element_at(counts, f)))
+    values = F.transform(dense, lambda v: v.cast("double"))
     if mean is None:
-        return F.transform(names, lambda f: F.element_at(counts, f).cast("double"))
+        return values
     means = F.array(*[F.lit(float(m)) for m in mean])
     scales = F.array(*[F.lit(float(x)) for x in scale])
-    return F.transform(names, lambda f, i: (F.element_at(counts, f).cast("double")
-                                            - F.element_at(means, i + 1)) / F.element_at(scales, i + 1))
+    return F.zip_with(F.zip_with(values, means, lambda v, m: v - m), scales, lambda d, s: d / s)
 
 
 def vector_of(counts: Column, features: list[str], mean: list[float] | None = None,

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from verdant.functions.split import SEED
 from verdant.operators.linear import ElasticNetFit, fit_elastic_net, regression_metrics
 from verdant.operators.ordering import first_k
+from verdant.operators.partitioning import spread
 from verdant.operators.tables import write_parquet
 from verdant.operators.treeshap import (LeafPath, leaf_paths, mean_attribution, nodes_from_mllib,
                                         tree_shap)
@@ -133,7 +134,7 @@ def tree_summary(spark: SparkSession, bt: BoostedTrees) -> DataFrame:
 def attributions(md: ModellingData, bt: BoostedTrees) -> DataFrame:
     """Tree SHAP per (test sample, species) with base value and prediction."""
     spark = md.table.sparkSession
-    test = md.test().select("sample_id", array_of(F.col("counts"), bt.features).alias("x"))
+    test = spread(md.test().select("sample_id", array_of(F.col("counts"), bt.features).alias("x")))
     return tree_shap(test, "x", bt.features, bt.paths(spark), offset=bt.offset)
 
 
