@@ -125,7 +125,11 @@ def available_months(files: DataFrame, year: int) -> list[int]:
 
 
 def files_of_months(files: DataFrame, year: int, months: list[int]) -> DataFrame:
-    f = with_file_month(files)
+    """Lines of the files of the given months; the name prefixes reach the Parquet scan."""
+    by_name = F.lit(False)
+    for m in months:
+        by_name = by_name | F.col("file_name").startswith(f"trips_{year:04d}-{m:02d}_")
+    f = with_file_month(files.where(by_name))
     return f.where((F.col("file_yy") == year) & F.col("file_mm").isin(months))
 
 
@@ -139,11 +143,12 @@ def scanned_files(files: DataFrame, year: int = YEAR) -> DataFrame:
 
 # ---- the store -------------------------------------------------------------
 
-def store_rows(df: DataFrame, origin: str) -> DataFrame:
-    """Trip rows in store layout: trip columns, batch_index, origin and pickup partitions."""
+def store_rows(df: DataFrame, origin: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Trip rows in store layout: trip columns, batch_index, origin and pickup partitions
+    (plus any ``extra`` columns of ``df``)."""
     bi = F.col("batch_index") if "batch_index" in df.columns else F.lit(None).cast("long")
     return df.select(*TRIP_COLS, bi.cast("long").alias("batch_index"),
-                     F.lit(origin).alias("origin"),
+                     F.lit(origin).alias("origin"), *extra,
                      F.year(_pickup()).alias("pickup_yy"), F.month(_pickup()).alias("pickup_mm"))
 
 
@@ -198,17 +203,34 @@ def reload_year(spark: SparkSession, files: DataFrame, namespace: str, table: st
     months = available_months(files, year)
     if not months:
         return ReloadResult(months, store_counts(spark, name, year))
-    incoming = batch_positions(files_of_months(files, year, months))
-    in_loaded = (F.year(_pickup()) == year) & F.month(_pickup()).isin(months)
-    to_months = store_rows(incoming.where(in_loaded & (F.month(_pickup()) <= F.col("file_mm"))), "file")
-    elsewhere = store_rows(incoming.where(~F.coalesce(in_loaded, F.lit(False))), "file")
     work = location or run_folder(spark, "reload_year")
-    staged = write_parquet(to_months, f"{work}/staging/{unique_name('run')}", partition_by=PARTITIONS)
-    _publish_months(spark, staged, name, year, months)
+    staged = _stage_incoming(files, year, months, f"{work}/staging/{unique_name('run')}")
+    in_loaded = (F.col("pickup_yy") == year) & F.col("pickup_mm").isin(months)
+    to_months = staged.where(in_loaded & (F.col("pickup_mm") <= F.col("file_mm")))
+    elsewhere = staged.where(~F.coalesce(in_loaded, F.lit(False)))
+    _publish_months(spark, to_months, name, year, months)
     append_rows(elsewhere, name)
     return ReloadResult(months, store_counts(spark, name, year))
 
 
+FILE_INFO = ("file_name", "file_row", "file_yy", "file_mm")
+
+
+def _stage_incoming(files: DataFrame, year: int, months: list[int], path: str) -> DataFrame:
+    """Write the loaded months' lines once, in store layout with their file and batch
+    position, partitioned by pickup month, and check nothing was lost on the way.
+
+    Every later step (publishing, appending, quarantining) reads this copy, so
+    the files are read and numbered once per run.
+    """
+    chosen = files_of_months(files, year, months)
+    staged = write_parquet(store_rows(batch_positions(chosen), "file", FILE_INFO), path,
+                           partition_by=PARTITIONS)
+    if staged.count() != chosen.count():
+        raise RuntimeError("staged lines differ from the incoming lines; nothing was published")
+    return staged
+
+
 def _publish_months(spark: SparkSession, staged: DataFrame, name: str, year: int,
                     months: list[int], done=None, limit: int | None = None) -> list[int]:
     """Replace each month's partition with its staged rows, dropping months left empty."""
@@ -256,22 +278,18 @@ def reload_year_strict(spark: SparkSession, files: DataFrame, namespace: str, ta
     """
     name = create_store(spark, namespace, table, location)
     months = available_months(files, year)
-    incoming = batch_positions(files_of_months(files, year, months))
-    pick = month_index(F.year(_pickup()), F.month(_pickup()))
+    run = unique_name("run")
+    staged = _stage_incoming(files, year, months, f"{state_dir}/staging/{run}")
+    pick = month_index(F.col("pickup_yy"), F.col("pickup_mm"))
     named = month_index(F.col("file_yy"), F.col("file_mm"))
     good = F.coalesce(pick == named, F.lit(False))
-    run = unique_name("run")
     quarantine = write_parquet(
-        incoming.where(~good).select(*TRIP_COLS, "file_name", "file_row",
-                                     F.when(_pickup().isNull(), "null_pickup")
-                                      .when(pick < named, "before_file_month")
-                                      .otherwise("after_file_month").alias("reason")),
+        staged.where(~good).select(*TRIP_COLS, "file_name", "file_row",
+                                   F.when(F.col("tpep_pickup_datetime").isNull(), "null_pickup")
+                                    .when(pick < named, "before_file_month")
+                                    .otherwise("after_file_month").alias("reason")),
         f"{state_dir}/quarantine/{run}")
-    staged = write_parquet(store_rows(incoming.where(good), "file"),
-                           f"{state_dir}/staging/{run}", partition_by=PARTITIONS)
-    expected = incoming.where(good).count()
-    if staged.count() != expected:
-        raise RuntimeError("staged rows differ from the incoming lines; nothing was published")
+    staged = staged.where(good)
 
     done_before = published_months(spark, state_dir, year)
     todo = [m for m in months if m not in done_before]
