@@ -18,10 +18,12 @@ reach on wide, short data.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -165,3 +167,7 @@ def regression_metrics(pred: DataFrame, label_col: str = "yield",
                  F.when(F.col("max_err") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
            .otherwise(F.lit(1.0) - F.col("sse") / (F.col("var") * F.col("n"))))
     return agg.select(r2.alias("r2"), F.col("mae").cast("double").alias("mae"), "n")
+
+
+# Executors need not have this package installed: tasks carry this module's code.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

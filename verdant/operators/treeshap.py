@@ -23,10 +23,12 @@ from __future__ import annotations
 
 import itertools
 import math
+import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -161,3 +163,7 @@ def mean_attribution(shap: DataFrame) -> DataFrame:
     """Signed and absolute mean attribution per feature over all explained rows."""
     return shap.groupBy("feature").agg(F.avg("shap").alias("shap_avg"),
                                        F.avg(F.abs("shap")).alias("shap_abs_avg"))
+
+
+# Executors need not have this package installed: tasks carry this module's code.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
