@@ -62,8 +62,10 @@ def test_constant_label_r2(spark):
     assert regression_metrics(empty).first().r2 is None
 
 
-def test_elastic_net_matches_exact_minimiser(spark, data_dir):
-    md = FT.prepare_modelling_data(spark, data_dir)
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_elastic_net_matches_exact_minimiser(spark, scale):
+    import os
+    md = FT.prepare_modelling_data(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale))
     fit, data = M.fit_yield_elastic_net(md)
     rows = data.where(~F.col("is_test")).select("z", "yield").collect()
     z = np.array([r.z for r in rows])

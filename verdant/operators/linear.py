@@ -9,8 +9,8 @@ The objective is
 One pass over the data computes, per partition in an Arrow batch, the partial
 sums ``X'X``, ``X'y``, ``sum x``, ``sum y`` and ``n``; Spark adds the partials
 row by row of the Gram matrix. Only that p-by-p summary reaches the driver,
-where coordinate descent with covariance updates finds the active set and an
-exact linear solve on it polishes the weights until the optimality conditions
+where accelerated proximal gradient finds the active set and an exact
+linear solve on it polishes the weights until the optimality conditions
 hold to rounding error. This is the layout of MLlib's normal-equation solver,
 but converged to the exact minimiser, which MLlib's quasi-Newton stop does not
 reach on wide, short data.
@@ -97,48 +97,59 @@ def gram_statistics(df: DataFrame, x_col: str, y_col: str, p: int) -> GramStats:
 
 
 def solve_elastic_net(s: GramStats, alpha: float, l1_ratio: float, *,
-                      tol: float = 1e-13, max_sweeps: int = 100_000) -> ElasticNetFit:
-    """Exact minimiser from the moments: coordinate descent, then an active-set solve."""
+                      max_iter: int = 200_000) -> ElasticNetFit:
+    """Exact minimiser from the moments.
+
+    Accelerated proximal gradient (one p-by-p product per step, momentum set by
+    the L2 term's strong convexity) finds the active set and signs; an exact
+    linear solve on that set then gives the weights, accepted once the
+    optimality conditions hold to rounding error.
+    """
     p = len(s.mean_x)
+    if p == 0:
+        return ElasticNetFit(float(s.mean_y), [])
     l1, l2 = alpha * l1_ratio, alpha * (1.0 - l1_ratio)
     c, r = s.cov_xx, s.cov_xy
-    w = np.zeros(p)
-    diag = np.diag(c).copy() if p else np.zeros(0)
-    usable = diag > 1e-15 * max(1.0, float(diag.max()) if p else 1.0)
-
-    def sweep(idx):
-        change = 0.0
-        for j in idx:
-            rho = r[j] - c[j] @ w + diag[j] * w[j]
-            new = np.sign(rho) * max(abs(rho) - l1, 0.0) / (diag[j] + l2)
-            change = max(change, abs(new - w[j]))
-            w[j] = new
-        return change
-
-    def kkt_ok() -> bool:
+    eig = np.linalg.eigvalsh(c)
+    lip = float(eig[-1]) + l2
+    mu = max(float(eig[0]), 0.0) + l2
+    momentum = (np.sqrt(lip) - np.sqrt(mu)) / (np.sqrt(lip) + np.sqrt(mu)) if mu > 0 else 0.9
+    scale = max(1.0, float(np.abs(r).max()))
+
+    def prox_steps(w: np.ndarray, tol: float) -> np.ndarray:
+        prev, y = w.copy(), w.copy()
+        for _ in range(max_iter):
+            g = c @ y - r + l2 * y
+            z = y - g / lip
+            nxt = np.sign(z) * np.maximum(np.abs(z) - l1 / lip, 0.0)
+            if np.max(np.abs(nxt - prev)) <= tol * scale:
+                return nxt
+            y = nxt + momentum * (nxt - prev)
+            prev = nxt
+        return prev
+
+    def kkt_ok(w: np.ndarray) -> bool:
         g = c @ w - r + l2 * w
         act = w != 0
-        ok_act = np.all(np.abs(g[act] + l1 * np.sign(w[act])) <= 1e-12 * max(1.0, np.abs(r).max()))
-        ok_in = np.all(np.abs(g[~act & usable]) <= l1 * (1 + 1e-12))
-        return bool(ok_act and ok_in)
+        return bool(np.all(np.abs(g[act] + l1 * np.sign(w[act])) <= 1e-11 * scale)
+                    and np.all(np.abs(g[~act]) <= l1 * (1 + 1e-12)))
 
-    all_idx = np.flatnonzero(usable)
-    for _ in range(max_sweeps):
-        if sweep(all_idx) < 1e-9:
-            break
-    for _ in range(50):
+    w = np.zeros(p)
+    for tol in (1e-10, 1e-13, 1e-15):
+        w = prox_steps(w, tol)
         act = np.flatnonzero(w != 0)
         if len(act):
             sign = np.sign(w[act])
             exact = np.linalg.solve(c[np.ix_(act, act)] + l2 * np.eye(len(act)), r[act] - l1 * sign)
             if np.all(np.sign(exact) == sign):
-                w[act] = exact
-        if kkt_ok():
+                trial = np.zeros(p)
+                trial[act] = exact
+                if kkt_ok(trial):
+                    w = trial
+                    break
+        elif kkt_ok(w):
             break
-        for _ in range(max_sweeps):
-            if sweep(all_idx) < tol:
-                break
-    b = s.mean_y - s.mean_x @ w if p else s.mean_y
+    b = s.mean_y - s.mean_x @ w
     return ElasticNetFit(float(b), [float(v) for v in w])
 
 
