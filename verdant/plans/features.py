@@ -94,6 +94,20 @@ def pivot_counts(cells: DataFrame) -> DataFrame:
                       .select("sample_id", fill_vocabulary(F.col("m"), F.col("_vocab")).alias("counts")))
 
 
+def wide_matrix_cells(matrix: DataFrame, feature_col: str | None = None) -> DataFrame:
+    """Count cells from a wide species-by-sample matrix (one row per species, one
+    column per sample, as exported to CSV) in long form.
+
+    The first column holds the species name (a blank CSV header reads as
+    ``_c0``). ``unpivot`` keeps the work on the executors, with no transpose
+    through the driver; blank cells stay null.
+    """
+    name = feature_col or matrix.columns[0]
+    samples = [c for c in matrix.columns if c != name]
+    long = matrix.unpivot([name], samples, "sample_id", "n")
+    return long.select("sample_id", F.col(name).alias("feature"), F.col("n").cast("long").alias("n"))
+
+
 def unpivot_counts(pivoted: DataFrame) -> DataFrame:
     """Back to long form: one cell per non-zero, non-null entry."""
     return (pivoted.select("sample_id", F.explode("counts").alias("feature", "n"))
