@@ -22,6 +22,7 @@ CASES = [
     ("reload_year_rerun_query", S.RELOAD_YEAR_RERUN),
     ("reload_year_strict_query", S.RELOAD_YEAR_STRICT),
     ("reload_year_resume_query", S.RELOAD_YEAR_RESUME),
+    ("reload_year_preview_query", S.RELOAD_YEAR_PREVIEW),
 ]
 
 

@@ -110,7 +110,8 @@ def fit_boosted_trees(md: ModellingData, out_dir: str, *, trees: int = TREES, de
                         (F.col("yield") - F.lit(offset)).alias("label"))
     gbt = GBTRegressor(featuresCol="x", labelCol="label", maxIter=trees, maxDepth=depth,
                        stepSize=rate / 2.0, maxBins=max_bins, lossType="squared",
-                       subsamplingRate=1.0, featureSubsetStrategy="all", seed=seed)
+                       subsamplingRate=1.0, featureSubsetStrategy="all", seed=seed,
+                       cacheNodeIds=True)
     model = gbt.fit(data)
     path = f"{out_dir}/boosted_trees"
     model.write().overwrite().save(path)

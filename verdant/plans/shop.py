@@ -31,7 +31,7 @@ INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
 @dataclass(frozen=True)
-class Column_:
+class FieldSpec:
     name: str
     kind: str            # 'key', 'text', 'date', 'timestamp', 'decimal', 'ref'
     limit: int = 0       # VARCHAR length for texts
@@ -43,7 +43,7 @@ class TableSpec:
     table: str           # typed table name
     raw: str             # raw table name
     key: str
-    columns: tuple[Column_, ...]
+    columns: tuple[FieldSpec, ...]
 
     def ddl(self) -> str:
         return ", ".join(f"{quote_ident(c.name)} {c.sql_type}" for c in self.columns)
@@ -51,30 +51,30 @@ class TableSpec:
 
 # Declared targets: keys INT, texts VARCHAR(n), DATE, TIMESTAMP and DECIMAL(10,2).
 CUSTOMERS = TableSpec("customers", "shop_customers", "customer_id", (
-    Column_("customer_id", "key", sql_type="INT"),
-    Column_("first_name", "text", 100, "VARCHAR(100)"),
-    Column_("last_name", "text", 100, "VARCHAR(100)"),
-    Column_("email", "text", 100, "VARCHAR(100)"),
-    Column_("date_of_birth", "date", sql_type="DATE"),
-    Column_("registration_date", "timestamp", sql_type="TIMESTAMP_NTZ"),
+    FieldSpec("customer_id", "key", sql_type="INT"),
+    FieldSpec("first_name", "text", 100, "VARCHAR(100)"),
+    FieldSpec("last_name", "text", 100, "VARCHAR(100)"),
+    FieldSpec("email", "text", 100, "VARCHAR(100)"),
+    FieldSpec("date_of_birth", "date", sql_type="DATE"),
+    FieldSpec("registration_date", "timestamp", sql_type="TIMESTAMP_NTZ"),
 ))
 ORDERS = TableSpec("orders", "shop_orders", "order_id", (
-    Column_("order_id", "key", sql_type="INT"),
-    Column_("customer_id", "ref", sql_type="INT"),
-    Column_("order_date", "timestamp", sql_type="TIMESTAMP_NTZ"),
-    Column_("order_amount", "decimal", sql_type="DECIMAL(10,2)"),
-    Column_("status", "text", 50, "VARCHAR(50)"),
+    FieldSpec("order_id", "key", sql_type="INT"),
+    FieldSpec("customer_id", "ref", sql_type="INT"),
+    FieldSpec("order_date", "timestamp", sql_type="TIMESTAMP_NTZ"),
+    FieldSpec("order_amount", "decimal", sql_type="DECIMAL(10,2)"),
+    FieldSpec("status", "text", 50, "VARCHAR(50)"),
 ))
 PRODUCTS = TableSpec("products", "shop_products", "product_id", (
-    Column_("product_id", "key", sql_type="INT"),
-    Column_("product_name", "text", 100, "VARCHAR(100)"),
-    Column_("category", "text", 100, "VARCHAR(100)"),
-    Column_("price", "decimal", sql_type="DECIMAL(10,2)"),
+    FieldSpec("product_id", "key", sql_type="INT"),
+    FieldSpec("product_name", "text", 100, "VARCHAR(100)"),
+    FieldSpec("category", "text", 100, "VARCHAR(100)"),
+    FieldSpec("price", "decimal", sql_type="DECIMAL(10,2)"),
 ))
 SPECS = (CUSTOMERS, ORDERS, PRODUCTS)
 
 
-def converted(c: Column_) -> Column:
+def converted(c: FieldSpec) -> Column:
     col = F.col(c.name)
     if c.kind == "date":
         return strict_date(col)
@@ -85,7 +85,7 @@ def converted(c: Column_) -> Column:
     return col
 
 
-def value_problem(c: Column_) -> Column:
+def value_problem(c: FieldSpec) -> Column:
     """The type problem of a non-null value, or null."""
     col = F.col(c.name)
     if c.kind == "text":

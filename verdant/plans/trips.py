@@ -303,6 +303,33 @@ def reload_year_strict(spark: SparkSession, files: DataFrame, namespace: str, ta
     return ReloadResult(months, store_counts(spark, name, year), quarantine)
 
 
+def reload_preview(store: DataFrame, files: DataFrame, year: int) -> DataFrame:
+    """What a ``keep``-mode reload of ``year`` would change, without writing anything.
+
+    One row per pickup (year, month) whose record count the reload changes,
+    with the counts before and after; undated records form the (null, null) row.
+    """
+    months = available_months(files, year)
+    incoming = files_of_months(files, year, months)
+    pick = _pickup()
+    in_loaded = F.coalesce((F.year(pick) == year) & F.month(pick).isin(months), F.lit(False))
+    kept = store.where(~in_loaded).select(pick.alias("p")).unionByName(
+        incoming.where(~(in_loaded & (F.month(pick) > F.col("file_mm")))).select(pick.alias("p")))
+
+    def per_month(df: DataFrame, out: str) -> DataFrame:
+        return (df.groupBy(F.year("p").alias("yy"), F.month("p").alias("mm"))
+                  .agg(F.count(F.lit(1)).alias(out)))
+
+    before = per_month(store.select(pick.alias("p")), "records_before")
+    after = per_month(kept, "records_after").withColumnsRenamed({"yy": "a_yy", "mm": "a_mm"})
+    cond = F.col("yy").eqNullSafe(F.col("a_yy")) & F.col("mm").eqNullSafe(F.col("a_mm"))
+    both = before.join(after, cond, "full_outer")
+    return (both.select(F.coalesce("yy", "a_yy").alias("yy"), F.coalesce("mm", "a_mm").alias("mm"),
+                        F.coalesce("records_before", F.lit(0)).alias("records_before"),
+                        F.coalesce("records_after", F.lit(0)).alias("records_after"))
+                .where(F.col("records_before") != F.col("records_after")))
+
+
 # ---- query entry points ------------------------------------------------------
 
 def _seeded_store(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str, str]:
@@ -372,6 +399,10 @@ def load_month_sample_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips_of_year(spark.table(name), YEAR).select(*TRIP_COLS)
 
 
+def reload_year_preview_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reload_preview(trip_store(spark, data_dir), trip_files(spark, data_dir), YEAR)
+
+
 def reload_year_query(spark: SparkSession, data_dir: str) -> DataFrame:
     ns, table, location = _seeded_store(spark, data_dir, "reload_year")
     return reload_year(spark, trip_files(spark, data_dir), ns, table, YEAR, location=location).report

@@ -104,3 +104,13 @@ RELOAD_YEAR_RERUN = f"WITH {_FILES}, {_KEPT_ONCE}, {_KEPT_TWICE}\n{_counts('twic
 RELOAD_YEAR_STRICT = f"WITH {_FILES}, {_STRICT}\n{_counts('strict')}"
 
 RELOAD_YEAR_RESUME = f"WITH {_FILES}, {_STRICT}\nSELECT {_COLS} FROM strict"
+
+RELOAD_YEAR_PREVIEW = f"""
+WITH {_FILES}, {_KEPT_ONCE},
+b AS (SELECT year(tpep_pickup_datetime) AS yy, month(tpep_pickup_datetime) AS mm, count(*) AS n
+      FROM trip_store GROUP BY 1, 2),
+a AS (SELECT year(p) AS yy, month(p) AS mm, count(*) AS n FROM once GROUP BY 1, 2)
+SELECT coalesce(b.yy, a.yy) AS yy, coalesce(b.mm, a.mm) AS mm,
+       coalesce(b.n, 0) AS records_before, coalesce(a.n, 0) AS records_after
+FROM b FULL OUTER JOIN a ON b.yy IS NOT DISTINCT FROM a.yy AND b.mm IS NOT DISTINCT FROM a.mm
+WHERE coalesce(b.n, 0) <> coalesce(a.n, 0)"""

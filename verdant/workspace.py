@@ -44,10 +44,3 @@ def quote_ident(name: str) -> str:
         raise ValueError(f"not a plain identifier: {name!r}")
     return ".".join(f"`{p}`" for p in parts)
 
-
-def checkpointed(df, eager: bool = True):
-    """Cut lineage with a reliable checkpoint in the shared folder."""
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/verdant/rdd-checkpoints")
-    return df.checkpoint(eager=eager)
