@@ -114,9 +114,9 @@ def unpivot_counts(pivoted: DataFrame) -> DataFrame:
                    .where(F.col("n").isNotNull() & (F.col("n") != 0)))
 
 
-def feature_table_with_drops(meta: DataFrame, cells: DataFrame, prefix: str = PREFIX,
-                             labelled: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Modelling rows and the dropped samples with their reasons.
+def sample_status(meta: DataFrame, cells: DataFrame, prefix: str = PREFIX,
+                  labelled: DataFrame | None = None) -> DataFrame:
+    """One row per metadata sample: yield, label, its modelled cells and every drop reason.
 
     Labels are computed over every metadata row; exact repeats then count
     once. A sample is dropped when it has differing metadata rows, an
@@ -143,17 +143,29 @@ def feature_table_with_drops(meta: DataFrame, cells: DataFrame, prefix: str = PR
         F.when(F.col("all_cells").isNull(), F.lit("no_cells")),
         F.when(F.coalesce(F.col("has_null"), F.lit(False)), F.lit("null_count")),
         F.when(F.coalesce(F.col("repeated"), F.lit(False)), F.lit("repeated_pair"))))
-    joined = joined.withColumn("reasons", reasons)
+    return joined.select("sample_id", "yield", "yield_category", "m", reasons.alias("reasons"))
+
 
+def feature_rows(status: DataFrame, cells: DataFrame, prefix: str = PREFIX) -> DataFrame:
+    """Modelling rows of the samples with no drop reason, counts over the whole vocabulary."""
     empty = F.create_map().cast("map<string,struct<v:bigint>>")
-    kept = (joined.where(F.size("reasons") == 0)
-                  .withColumn("_vocab", vocabulary(bact))
+    return (status.where(F.size("reasons") == 0)
+                  .withColumn("_vocab", vocabulary(bacterial_cells(cells, prefix)))
                   .select("sample_id", F.col("yield").cast("double"),
                           F.col("yield_category").cast("int"),
                           fill_vocabulary(F.coalesce(F.col("m"), empty), F.col("_vocab"))
                           .alias("counts")))
-    dropped = joined.where(F.size("reasons") > 0).select("sample_id", "reasons")
-    return kept, dropped
+
+
+def dropped_samples(status: DataFrame) -> DataFrame:
+    return status.where(F.size("reasons") > 0).select("sample_id", "reasons")
+
+
+def feature_table_with_drops(meta: DataFrame, cells: DataFrame, prefix: str = PREFIX,
+                             labelled: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Modelling rows and the dropped samples with their reasons."""
+    status = sample_status(meta, cells, prefix, labelled)
+    return feature_rows(status, cells, prefix), dropped_samples(status)
 
 
 def feature_table(meta: DataFrame, cells: DataFrame, prefix: str = PREFIX) -> DataFrame:
@@ -211,10 +223,11 @@ def prepare_modelling_data(spark: SparkSession, data_dir: str, out_dir: str | No
     and every later step reads the written copy.
     """
     out = out_dir or run_folder(spark, "features")
-    kept, dropped = feature_table_with_drops(metadata(spark, data_dir), count_cells(spark, data_dir),
-                                             labelled=labelled)
-    write_parquet(dropped, f"{out}/dropped_samples")
-    table = write_parquet(kept, f"{out}/feature_table")
+    cells = count_cells(spark, data_dir)
+    status = write_parquet(sample_status(metadata(spark, data_dir), cells, labelled=labelled),
+                           f"{out}/sample_status")
+    write_parquet(dropped_samples(status), f"{out}/dropped_samples")
+    table = write_parquet(feature_rows(status, cells), f"{out}/feature_table")
     features = feature_order(table)
     return ModellingData(table, features, seed, share)
 
