@@ -114,7 +114,8 @@ def available_months(files: DataFrame, year: int) -> list[int]:
 
     Only file names are read; at most twelve (year, month) pairs reach the driver.
     """
-    present = {r.file_mm for r in with_file_month(files.select("file_name"))
+    names = files.select("file_name").where(F.col("file_name").startswith(f"trips_{year:04d}-"))
+    present = {r.file_mm for r in with_file_month(names)
                .where(F.col("file_yy") == year).select("file_mm").distinct().collect()}
     months = []
     for m in range(1, 13):
