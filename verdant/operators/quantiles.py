@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -69,3 +69,51 @@ def approx_group_quantile(df: DataFrame, keys: Sequence[str], value: str, q: flo
                 .groupBy(*keys)
                 .agg(F.count(F.col(value)).alias(count_name),
                      F.percentile_approx(F.col(value), float(q), accuracy).alias(out)))
+
+
+def _holds(rank: str, first: str, count: str) -> Column:
+    """True when 0-based ``rank`` falls in the run of ``count`` ranks starting at ``first``."""
+    return (F.col(rank) >= F.col(first)) & (F.col(rank) < F.col(first) + F.col(count))
+
+
+def bucketed_group_quantile(df: DataFrame, keys: Sequence[str], value: str, q: float, *,
+                            out: str = "quantile", buckets: int = 1024,
+                            accuracy: int = 10_000) -> DataFrame:
+    """Exact, interpolated ``q`` quantile per group of the non-null values, for groups
+    whose distinct values are too many for one task.
+
+    Each group's values are cut into about ``buckets`` ranges at approximate
+    quantiles; bucket sizes and their running offsets are small aggregates. Only
+    the one or two buckets holding the target ranks are then examined, counted
+    per distinct value, so neither a hot group nor a value repeated a billion
+    times is ever gathered row by row in one task. Rows with a null key are left out.
+    """
+    fractions = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
+    base = df.where(not_null(keys) & F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
+    stats = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
+                                    F.percentile_approx("_v", fractions, accuracy).alias("_bounds"))
+    tagged = base.join(stats, list(keys)).withColumn(
+        "_b", F.size(F.filter("_bounds", lambda x: x < F.col("_v"))))
+
+    sizes = tagged.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.withColumn("_start", F.coalesce(F.sum("_c").over(earlier), F.lit(0)))
+    pos = (F.col("_n") - 1) * F.lit(float(q))
+    ranks = stats.select(*keys, pos.alias("_pos"), F.floor(pos).cast("long").alias("_lo"),
+                         F.ceil(pos).cast("long").alias("_hi"))
+    targets = sizes.join(ranks, list(keys)).where(
+        _holds("_lo", "_start", "_c") | _holds("_hi", "_start", "_c"))
+
+    values = (tagged.join(targets.select(*keys, "_b", "_start", "_lo", "_hi", "_pos"), list(keys) + ["_b"])
+                    .groupBy(*keys, "_b", "_start", "_lo", "_hi", "_pos", "_v")
+                    .agg(F.count(F.lit(1)).alias("_cv")))
+    within = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    values = values.withColumn("_from", F.col("_start") + F.coalesce(F.sum("_cv").over(within), F.lit(0)))
+    picked = values.groupBy(*keys).agg(
+        F.max(F.when(_holds("_lo", "_from", "_cv"), F.col("_v"))).alias("_vlo"),
+        F.max(F.when(_holds("_hi", "_from", "_cv"), F.col("_v"))).alias("_vhi"),
+        F.first("_pos").alias("_pos"), F.first("_lo").alias("_lo"))
+    frac = F.col("_pos") - F.col("_lo")
+    result = F.when(frac == 0, F.col("_vlo")).otherwise(
+        (F.lit(1.0) - frac) * F.col("_vlo") + frac * F.col("_vhi"))
+    return picked.select(*keys, result.alias(out))
