@@ -32,3 +32,20 @@ def test_bucketed_quantile_on_yields(spark, data_dir):
     assert got.keys() == want.keys()
     for k in want:
         assert got[k] == pytest.approx(want[k], rel=1e-12)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_labels_identical_with_bucketed_thresholds(spark, scale):
+    import os
+    meta = L.metadata(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale))
+    a = L.label_samples(meta).collect()
+    b = L.label_samples(meta, method="buckets").collect()
+
+    def key(r):
+        return tuple("" if v is None else str(v) for v in r)
+    sa, sb = sorted(a, key=key), sorted(b, key=key)
+    assert [r.yield_category for r in sa] == [r.yield_category for r in sb]
+    for x, y in zip(sa, sb):
+        assert (x.yield_threshold is None) == (y.yield_threshold is None)
+        if x.yield_threshold is not None:
+            assert x.yield_threshold == pytest.approx(y.yield_threshold, rel=1e-12)

@@ -37,13 +37,28 @@ def quantile_scalar(df: DataFrame, value: str, q: float) -> Column:
 
 def group_quantile(df: DataFrame, keys: Sequence[str], value: str, q: float, *,
                    out: str = "quantile", null_if_any_missing: bool = True,
-                   count_name: str = "rows") -> DataFrame:
+                   count_name: str = "rows", method: str = "percentile") -> DataFrame:
     """Exact quantile of ``value`` per group of ``keys``.
 
     Rows with a null key belong to no group. With ``null_if_any_missing`` a
     group that holds a null value gets a null quantile, and ``count_name``
     counts all its rows; otherwise only non-null values are counted and used.
+    ``method="buckets"`` computes the same values with ``bucketed_group_quantile``
+    for groups with very many distinct values.
     """
+    if method == "buckets":
+        keyed = df.where(not_null(keys))
+        counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"),
+                                          F.count(F.col(value)).alias("_filled"))
+        exact = bucketed_group_quantile(keyed, keys, value, q, out="_q")
+        both = counts.join(exact, list(keys), "left")
+        if null_if_any_missing:
+            return both.select(*keys, F.col("_rows").alias(count_name),
+                               F.when(F.col("_filled") == F.col("_rows"), F.col("_q")).alias(out))
+        return both.where(F.col("_filled") > 0).select(*keys, F.col("_filled").alias(count_name),
+                                                       F.col("_q").alias(out))
+    if method != "percentile":
+        raise ValueError(f"unknown quantile method {method!r}")
     pct = F.percentile(F.col(value), F.lit(float(q)))
     if null_if_any_missing:
         rows = F.count(F.lit(1))

@@ -59,9 +59,9 @@ def global_yield_quantiles(meta: DataFrame) -> DataFrame:
     return quantiles(with_yield(meta), "yield", REPORT_QS, ("q50", "q80", "q90"))
 
 
-def group_thresholds(meta: DataFrame, q: float = THRESHOLD_Q) -> DataFrame:
+def group_thresholds(meta: DataFrame, q: float = THRESHOLD_Q, method: str = "percentile") -> DataFrame:
     """Exact ``q`` quantile of yield per group; null when the group has an unreadable yield."""
-    return group_quantile(with_yield(meta), GROUP_KEYS, "yield", q, out="yield_threshold")
+    return group_quantile(with_yield(meta), GROUP_KEYS, "yield", q, out="yield_threshold", method=method)
 
 
 def approx_group_thresholds(meta: DataFrame, q: float = THRESHOLD_Q, accuracy: int = 10_000) -> DataFrame:
@@ -71,26 +71,32 @@ def approx_group_thresholds(meta: DataFrame, q: float = THRESHOLD_Q, accuracy: i
                                  out="yield_threshold", accuracy=accuracy)
 
 
-def join_group_thresholds(meta: DataFrame, q: float = THRESHOLD_Q) -> DataFrame:
-    """Each row with its group's threshold; plain equality, so null keys get none."""
+def join_group_thresholds(meta: DataFrame, q: float = THRESHOLD_Q,
+                          method: str = "percentile") -> DataFrame:
+    """Each row with its group's threshold; plain equality, so null keys get none.
+
+    ``method="buckets"`` switches the exact group quantile to the bucketed
+    computation, for groups with very many distinct yields.
+    """
     y = with_yield(meta)
-    thr = group_quantile(y, GROUP_KEYS, "yield", q, out="group_threshold").drop("rows")
+    thr = group_quantile(y, GROUP_KEYS, "yield", q, out="group_threshold", method=method).drop("rows")
     return y.join(thr, list(GROUP_KEYS), "left")
 
 
-def fill_group_thresholds(meta: DataFrame, q: float = THRESHOLD_Q) -> DataFrame:
+def fill_group_thresholds(meta: DataFrame, q: float = THRESHOLD_Q,
+                          method: str = "percentile") -> DataFrame:
     """Group threshold, or the whole-table quantile where the group gives none."""
-    joined = join_group_thresholds(meta, q)
+    joined = join_group_thresholds(meta, q, method)
     overall = quantile_scalar(with_yield(meta), "yield", q)
     return joined.withColumn("yield_threshold", F.coalesce(F.col("group_threshold"), overall))
 
 
-def label_samples(meta: DataFrame, q: float = THRESHOLD_Q) -> DataFrame:
+def label_samples(meta: DataFrame, q: float = THRESHOLD_Q, method: str = "percentile") -> DataFrame:
     """Every metadata row with ``yield``, ``yield_threshold`` and ``yield_category``.
 
     ``yield_location`` comes out with its separators normalised to commas.
     """
-    filled = fill_group_thresholds(meta, q)
+    filled = fill_group_thresholds(meta, q, method)
     category = F.when(F.col("yield") >= F.col("yield_threshold"), 1).otherwise(0).cast("int")
     return filled.select(
         "sample_id", "sample_type", "customer_id", "system_type", "location_lat", "location_lng",
