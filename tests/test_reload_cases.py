@@ -70,3 +70,27 @@ def test_preview_matches_keep_mode(spark):
     got = {(r.yy, r.mm): (r.records_before, r.records_after)
            for r in T.reload_preview(store, files, 2023).collect()}
     assert got == {(2023, 1): (1, 2), (2022, 12): (1, 2)}
+
+
+def test_empty_delivered_file_clears_its_month(spark, tmp_path):
+    from verdant.sources.readers import read_file_drop
+    store, files = _frames(spark)
+    folder = tmp_path / "drop"
+    jan = files.where(F.col("file_name").startswith("trips_2023-01")).drop("file_name", "file_row")
+    jan.coalesce(1).write.parquet(str(tmp_path / "jan"))
+    jan.limit(0).coalesce(1).write.parquet(str(tmp_path / "feb"))
+    folder.mkdir()
+    for src, name in ((tmp_path / "jan", "trips_2023-01_000.parquet"),
+                      (tmp_path / "feb", "trips_2023-02_000.parquet")):
+        part = next(p for p in src.iterdir() if p.name.endswith(".parquet"))
+        (folder / name).write_bytes(part.read_bytes())
+    months, paths = T.months_in_folder(spark, str(folder), 2023)
+    assert months == [1, 2] and len(paths) == 2
+    delivered = read_file_drop(spark, paths, TRIP_COLUMNS)
+    loc, ns = run_folder(spark, "reload_case"), unique_name("trips")
+    name = T.create_store(spark, ns, "s", loc)
+    T.seed_store(store, name)
+    T.reload_year(spark, delivered, ns, "s", 2023, location=loc, months=months)
+    counts = {(r.yy, r.mm): r.records for r in T.store_counts(spark, name, 2023).collect()}
+    assert (2023, 2) not in counts
+    assert _ids(spark, name) == [3, 4, 5, 10, 12]

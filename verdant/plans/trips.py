@@ -125,6 +125,27 @@ def available_months(files: DataFrame, year: int) -> list[int]:
     return months
 
 
+def months_in_folder(spark: SparkSession, folder: str, year: int) -> tuple[list[int], list[str]]:
+    """Months 1, 2, ... of ``year`` with a delivered file in ``folder`` (empty files count),
+    up to the first gap, and the paths of their files.
+
+    Spark's binary-file source lists the folder; only paths are selected, so no
+    file content is read.
+    """
+    listing = (spark.read.format("binaryFile")
+               .option("pathGlobFilter", f"trips_{year:04d}-*.parquet")
+               .load(folder).select("path"))
+    named = listing.select("path", F.element_at(F.split("path", "/"), -1).alias("file_name"))
+    rows = with_file_month(named).where(F.col("file_yy") == year).select("path", "file_mm").collect()
+    present = {r.file_mm for r in rows}
+    months = []
+    for m in range(1, 13):
+        if m not in present:
+            break
+        months.append(m)
+    return months, sorted(r.path for r in rows if r.file_mm in months)
+
+
 def files_of_months(files: DataFrame, year: int, months: list[int]) -> DataFrame:
     """Lines of the files of the given months; the name prefixes reach the Parquet scan."""
     by_name = F.lit(False)
@@ -198,10 +219,14 @@ class ReloadResult:
 
 
 def reload_year(spark: SparkSession, files: DataFrame, namespace: str, table: str, year: int, *,
-                location: str | None = None) -> ReloadResult:
-    """Replace a year's records month by month from monthly files (``keep`` mode)."""
+                location: str | None = None, months: list[int] | None = None) -> ReloadResult:
+    """Replace a year's records month by month from monthly files (``keep`` mode).
+
+    ``months`` defaults to the months that have lines; pass the result of
+    ``months_in_folder`` so that an empty delivered file clears its month.
+    """
     name = create_store(spark, namespace, table, location)
-    months = available_months(files, year)
+    months = available_months(files, year) if months is None else months
     if not months:
         return ReloadResult(months, store_counts(spark, name, year))
     work = location or run_folder(spark, "reload_year")
@@ -269,7 +294,7 @@ def published_months(spark: SparkSession, state_dir: str, year: int) -> set[int]
 
 def reload_year_strict(spark: SparkSession, files: DataFrame, namespace: str, table: str,
                        year: int, state_dir: str, *, location: str | None = None,
-                       max_months: int | None = None) -> ReloadResult:
+                       max_months: int | None = None, months: list[int] | None = None) -> ReloadResult:
     """Idempotent, resumable reload that diverts lines not dated in their file's month.
 
     Lines are staged and checked before anything is published; each published
@@ -278,7 +303,7 @@ def reload_year_strict(spark: SparkSession, files: DataFrame, namespace: str, ta
     or duplicates. ``max_months`` publishes at most that many months per run.
     """
     name = create_store(spark, namespace, table, location)
-    months = available_months(files, year)
+    months = available_months(files, year) if months is None else months
     run = unique_name("run")
     staged = _stage_incoming(files, year, months, f"{state_dir}/staging/{run}")
     pick = month_index(F.col("pickup_yy"), F.col("pickup_mm"))
