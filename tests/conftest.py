@@ -15,11 +15,6 @@ def data_dir() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def mid_dir() -> str:
-    return os.path.join(data_root(), "sf0.01")
-
-
 @pytest.fixture(scope="session")
 def spark():
     builder = (SparkSession.builder.master("local[4]")
