@@ -26,6 +26,6 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="verdant-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="verdant-tests-"))
     yield session
     session.stop()
