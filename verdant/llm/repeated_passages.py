@@ -12,7 +12,8 @@ a window whose word sequence starts at another place too goes.
    independent 64-bit hashes. A task sends a sequence that it holds repeatedly
    only once, so the most frequent passage costs one entry for each slice of
    text, however many documents share it.
-3. The starts of repeated windows return to their documents.
+3. The starts of repeated windows return to their documents, packed by group of
+   documents.
 
 The sketch only saves work. If it is too narrow for a corpus, more windows take
 the exact pass and the result stays the same.
@@ -30,13 +31,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from verdant.llm.texts import SpanHasher, Words, flat_text, join_spans, map_text, slices, window_hashes
+from verdant.llm.texts import (SLICE_BYTES, SpanHasher, Words, flat_text, join_spans, slices,
+                               window_hashes, without)
 
 WINDOW = 35
 SEGMENT = 1 << 17
 MOST_CELLS = 1 << 28
 BUCKET_WINDOWS = 1 << 22
-BATCH_BYTES = 16 << 20
+GROUP_BYTES = 4 << 20
 _LAST = np.uint64(2**64 - 1)
 
 
@@ -69,7 +71,7 @@ def _touched(texts: DataFrame, text: str, size: int, cells: int) -> DataFrame:
     def run(batches):
         hasher = SpanHasher()
         for batch in batches:
-            for low, high in slices(batch.column(0), BATCH_BYTES):
+            for low, high in slices(batch.column(0), SLICE_BYTES):
                 words = Words(*flat_text(batch.column(0).slice(low, high - low)))
                 if len(words.start) < size:
                     continue
@@ -126,7 +128,7 @@ _ENTRIES = T.StructType([
     T.StructField("counts", T.BinaryType()),
     T.StructField("starts", T.BinaryType()),
 ])
-_STARTS = "doc_hash long, id_hash long, starts binary"
+_STARTS = "group long, docs binary, counts binary, starts binary"
 
 
 def _by_document(doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -142,7 +144,7 @@ def _candidates(rows: DataFrame, text: str, size: int, cells: int, bits, buckets
         first, second, held = SpanHasher(0), SpanHasher(1), bits.value
         twice = lambda cell: held[cell >> np.uint64(3)] >> (7 - (cell & np.uint64(7)).astype(np.uint8)) & 1
         for batch in batches:
-            for low, high in slices(batch.column(0), BATCH_BYTES):
+            for low, high in slices(batch.column(0), SLICE_BYTES):
                 part = batch.slice(low, high - low)
                 words = Words(*flat_text(part.column(0)))
                 if len(words.start) < size:
@@ -187,19 +189,24 @@ def _candidates(rows: DataFrame, text: str, size: int, cells: int, bits, buckets
     return rows.select(text, "doc_hash", "id_hash").mapInArrow(run, _ENTRIES)
 
 
-def _repeated_starts(candidates: DataFrame, buckets: int) -> DataFrame:
-    """(document, window starts) of windows whose sequence occurs twice or more; a bucket at a time."""
-
-    def flags(docs, counts, starts, chosen=None):
-        doc = np.repeat(np.arange(len(counts)), counts)
-        if chosen is not None:
-            doc, starts = doc[chosen], starts[chosen]
-        at, _ = _by_document(doc)
-        cut = np.append(at, len(doc))
-        return pa.RecordBatch.from_arrays([
-            pa.array(docs[doc[at], 0]), pa.array(docs[doc[at], 1]),
-            pa.array([starts[a:b].tobytes() for a, b in zip(cut, cut[1:])], pa.binary())],
-            names=["doc_hash", "id_hash", "starts"])
+def _repeated_starts(candidates: DataFrame, buckets: int, groups: int) -> DataFrame:
+    """Starts of windows whose sequence occurs twice or more; a bucket at a time, packed by group."""
+
+    def flags(docs, counts, starts, chosen=slice(None)):
+        doc, starts = np.repeat(np.arange(len(counts)), counts)[chosen], starts[chosen]
+        group = (docs[:, 0] % groups)[doc]
+        order = np.argsort(group, kind="stable")
+        doc, group, starts = doc[order], group[order], starts[order]
+        cut = np.flatnonzero(np.diff(group, prepend=-1, append=-1))
+        out = []
+        for a, b in zip(cut, cut[1:]):
+            at, sizes = _by_document(doc[a:b])
+            out.append((int(group[a]), docs[doc[a:b][at]].tobytes(), sizes.astype(np.uint32).tobytes(),
+                        starts[a:b].tobytes()))
+        columns = zip(*out) if out else [[]] * 4
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.binary(), pa.binary()))],
+            names=["group", "docs", "counts", "starts"])
 
     def arrays(held):
         return (np.frombuffer(b"".join(x[1] for x in held), np.int64).reshape(-1, 2),
@@ -233,6 +240,40 @@ def _repeated_starts(candidates: DataFrame, buckets: int) -> DataFrame:
     return candidates.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(run, _STARTS)
 
 
+def _without_starts(docs: DataFrame, starts: DataFrame, text: str, size: int) -> DataFrame:
+    """Take the windows at ``starts`` out of the documents of each group."""
+    fields = [T.StructField("kept_text", T.StringType()), T.StructField("n_words", T.LongType()),
+              T.StructField("n_removed", T.LongType())]
+    passed = without(docs, ["kept_text", "n_words", "n_removed", "_doc_hash", "_id_hash", "_group"])
+    schema = T.StructType([docs.schema[c] for c in passed] + fields)
+
+    def finish(part: pa.Table, found: pa.Table) -> pa.Table:
+        part = part.combine_chunks()
+        column = part.column(text)
+        words = Words(*flat_text(pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], pa.string())))
+        places = {}
+        for i, key in enumerate(zip(part.column("_doc_hash").to_pylist(), part.column("_id_hash").to_pylist())):
+            places.setdefault(key, []).append(words.first[i])
+        begun = np.zeros(len(words.start) + 1, np.int64)
+        for keys, counts, at in zip(*[found.column(c).to_pylist() for c in ("docs", "counts", "starts")]):
+            at = np.frombuffer(at, np.uint32)
+            cut = np.concatenate([[0], np.cumsum(np.frombuffer(counts, np.uint32), dtype=np.int64)])
+            for key, a, b in zip(np.frombuffer(keys, np.int64).reshape(-1, 2).tolist(), cut, cut[1:]):
+                for first in places.get(tuple(key), ()):
+                    begun[first + at[a:b]] = 1
+        windows = np.cumsum(begun[:-1])
+        gone = windows.copy()
+        gone[size:] -= windows[:-size]
+        gone = gone > 0
+        removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[words.first])
+        return pa.Table.from_arrays(
+            [part.column(c) for c in passed]
+            + [join_spans(words, ~gone), pa.array(words.counts, pa.int64()), pa.array(removed, pa.int64())],
+            names=[*passed, *[f.name for f in fields]])
+
+    return docs.groupBy("_group").cogroup(starts.groupBy("group")).applyInArrow(finish, schema)
+
+
 def remove_repeated_passages(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
                              size: int = WINDOW, cells: int | None = None) -> DataFrame:
     """``docs`` with ``kept_text``, ``n_words`` and ``n_removed``.
@@ -250,34 +291,14 @@ def remove_repeated_passages(docs: DataFrame, *, id: str = "doc_id", text: str =
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     if cells is None:
         cells = min(MOST_CELLS, max(SEGMENT, 1 << (total // 16).bit_length()))
-    buckets = max(spark.sparkContext.defaultParallelism, -(-total // (6 * BUCKET_WINDOWS)))
+    parallel = spark.sparkContext.defaultParallelism
+    buckets = max(parallel, -(-total // (6 * BUCKET_WINDOWS)))
+    groups = max(parallel, -(-total // GROUP_BYTES))
     bits = spark.sparkContext.broadcast(repeated_anchor_bits(docs, text, size, cells))
     keyed = docs.withColumns({"_doc_hash": F.xxhash64(id, text), "_id_hash": F.xxhash64(id)})
     rows = keyed.select(text, F.col("_doc_hash").alias("doc_hash"), F.col("_id_hash").alias("id_hash"))
-    starts = (_repeated_starts(_candidates(rows, text, size, cells, bits, buckets), buckets)
-              .groupBy("doc_hash", "id_hash").agg(F.collect_list("starts").alias("_starts")))
-    joined = keyed.join(starts, (F.col("_doc_hash") == F.col("doc_hash"))
-                        & (F.col("_id_hash") == F.col("id_hash")), "left").drop(
-                            "doc_hash", "id_hash", "_doc_hash", "_id_hash")
-
-    def start():
-        def work(part):
-            words = Words(*flat_text(part.column(text)))
-            step = np.zeros(len(words.start) + 1, np.int64)
-            for i, found in enumerate(part.column("_starts").to_pylist()):
-                if found:
-                    at = np.unique(np.frombuffer(b"".join(found), np.uint32)) + words.first[i]
-                    step[at] += 1
-                    step[at + size] -= 1
-            gone = np.cumsum(step[:-1]) > 0
-            removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[words.first])
-            return [join_spans(words, ~gone), pa.array(words.counts, pa.int64()), pa.array(removed, pa.int64())]
-
-        return work
-
-    return map_text(joined, text, [T.StructField("kept_text", T.StringType()),
-                                   T.StructField("n_words", T.LongType()),
-                                   T.StructField("n_removed", T.LongType())], start, drop=["_starts"])
+    starts = _repeated_starts(_candidates(rows, text, size, cells, bits, buckets), buckets, groups)
+    return _without_starts(keyed.withColumn("_group", F.pmod("_doc_hash", F.lit(groups))), starts, text, size)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
