@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIMESTAMP_FORM = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-DECIMAL_FORM = r"^\s*([+-]?)([0-9]+)(\.([0-9]+))?\s*$"
+DATE_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIMESTAMP_FORM = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+DECIMAL_FORM = r"^\s*([+-]?)([0-9]+)(\.([0-9]+))?\s*\z"
 
 
 def strict_date(text: Column) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from verdant.plans.scoring import encoded_requests, score, validate
 from verdant.sources.schemas import DURATION_REQUESTS
-from verdant.streaming.sources import file_stream
+from verdant.streaming.sources import file_stream, table_files
 
 
 @dataclass
@@ -95,12 +95,13 @@ def scores_so_far(spark: SparkSession, out: StreamOutputs) -> DataFrame:
     return read_sink(spark, out.paths["scores"], SCORE_OUT)
 
 
-# Query entry points: the raw request table's folder is the arriving-file folder.
+# Query entry points: the raw request table's files are the arriving files.
 
 def request_stream_validation_query(spark: SparkSession, data_dir: str) -> DataFrame:
     from verdant.workspace import run_folder
-    out = start_validation(spark, data_dir, run_folder(spark, "request_stream_validation"),
-                           pattern="duration_requests.parquet")
+    files = table_files(spark, f"{data_dir}/duration_requests.parquet")
+    out = start_validation(spark, files["folder"], run_folder(spark, "request_stream_validation"),
+                           pattern=files["pattern"])
     out.wait()
     return validated_so_far(spark, out)
 
@@ -110,6 +111,7 @@ def score_requests_stream_query(spark: SparkSession, data_dir: str) -> DataFrame
     from verdant.workspace import run_folder
     work = run_folder(spark, "score_requests_stream")
     fit_duration_model(rides(spark, data_dir), f"{work}/model")
-    out = start_scoring(spark, data_dir, f"{work}/model", work, pattern="duration_requests.parquet")
+    files = table_files(spark, f"{data_dir}/duration_requests.parquet")
+    out = start_scoring(spark, files["folder"], f"{work}/model", work, pattern=files["pattern"])
     out.wait()
     return scores_so_far(spark, out)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from verdant.sources.schemas import TRIP_FILES
-from verdant.streaming.sources import file_stream
+from verdant.streaming.sources import file_stream, table_files
 
 COUNT_SCHEMA = "yy int, mm int, records bigint, batch_id bigint"
 
@@ -56,10 +56,11 @@ def current_counts(spark: SparkSession, counts_path: str) -> DataFrame:
 
 
 def trip_month_stream_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw trip-file table's folder is the arriving-file folder."""
+    """The raw trip-file table's files are the arriving files."""
     from verdant.workspace import run_folder
     work = run_folder(spark, "trip_month_stream_counts")
-    q = start_month_counts(spark, data_dir, f"{work}/counts", f"{work}/_checkpoint",
-                           pattern="trip_files.parquet")
+    files = table_files(spark, f"{data_dir}/trip_files.parquet")
+    q = start_month_counts(spark, files["folder"], f"{work}/counts", f"{work}/_checkpoint",
+                           pattern=files["pattern"])
     q.awaitTermination()
     return current_counts(spark, f"{work}/counts")
