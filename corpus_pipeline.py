@@ -19,8 +19,8 @@ from verdant.llm.repeated_passages import remove_repeated_passages
 from verdant.llm.simhash import add_fingerprints, group_fingerprints
 from verdant.llm.staging import written
 
-#: Toxic documents keep next to no weight; all others stay as they are.
-TOXICITY_WEIGHTS = {"clean": 0.998, "toxic": 0.002}
+#: Most toxic documents go; a share below what the classifier suspects in clean text would cost clean documents.
+TOXICITY_WEIGHTS = {"clean": 0.99, "toxic": 0.01}
 
 
 def _with_text(docs: DataFrame, text, columns: list[str]) -> DataFrame:
@@ -56,9 +56,11 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
     vocabulary = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
-    decoded = decode_ids(encode_texts(docs, vocabulary), vocabulary)
-    return decoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"),
-                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+    marked = docs.withColumn("digest", F.xxhash64(F.coalesce("text", F.lit(""))))
+    encoded = written(encode_texts(marked, vocabulary, drop=["text"]), "encoded-documents")
+    return decode_ids(encoded, vocabulary).select(
+        "doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"),
+        (F.xxhash64("decoded") == F.col("digest")).alias("round_trip"))
 
 
 STAGES = [

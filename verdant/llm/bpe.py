@@ -28,10 +28,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from verdant.llm.texts import flat_text, map_text
+from verdant.llm.texts import flat_text, map_text, slices
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
-LEXICON_WORDS = 200_000
+LEXICON_WORDS = 100_000
+SLICE_BYTES = 2 << 20  # of text that shares one list of distinct words
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # Unicode's White_Space
 _WORDS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: The split that byte-level BPE vocabularies of this kind are trained with.
@@ -299,10 +300,11 @@ def frequent_words(docs: DataFrame, special: Sequence[str], most: int, *, text:
     """The ``most`` words that occur most often in the whole corpus."""
 
     def run(batches):
-        for batch in batches:
+        for column in (b.column(0).slice(low, high - low) for b in batches
+                       for low, high in slices(b.column(0), 4 * SLICE_BYTES)):
             counts: Counter[str] = Counter()
-            for value in batch.column(0).to_pylist():
-                counts.update(split_words(value or "", special))
+            for value in column:
+                counts.update(split_words(value.as_py() or "", special))
             yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()),
                                               pa.array(counts.values(), pa.int64())], names=["word", "n"])
 
@@ -350,7 +352,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text",
 
         return work
 
-    return map_text(docs, text, [T.StructField(name, T.ArrayType(T.IntegerType()))], start, drop=drop)
+    return map_text(docs, text, [T.StructField(name, T.ArrayType(T.IntegerType()))], start, drop=drop,
+                    slice_bytes=SLICE_BYTES)
 
 
 def decode_ids(docs: DataFrame, vocabulary: Vocabulary, *, ids: str = "ids", name: str = "decoded") -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from verdant.llm.texts import (SLICE_BYTES, SpanHasher, Words, flat_text, join_spans, slices,
+from verdant.llm.texts import (SpanHasher, Words, flat_text, join_spans, slices,
                                window_hashes, without)
 
 WINDOW = 35
@@ -39,6 +39,7 @@ SEGMENT = 1 << 17
 MOST_CELLS = 1 << 28
 BUCKET_WINDOWS = 1 << 22
 GROUP_BYTES = 4 << 20
+PART_BYTES = 2 << 20  # of text whose windows a task compares before it sends them
 _LAST = np.uint64(2**64 - 1)
 
 
@@ -71,7 +72,7 @@ def _touched(texts: DataFrame, text: str, size: int, cells: int) -> DataFrame:
     def run(batches):
         hasher = SpanHasher()
         for batch in batches:
-            for low, high in slices(batch.column(0), SLICE_BYTES):
+            for low, high in slices(batch.column(0), PART_BYTES):
                 words = Words(*flat_text(batch.column(0).slice(low, high - low)))
                 if len(words.start) < size:
                     continue
@@ -144,7 +145,7 @@ def _candidates(rows: DataFrame, text: str, size: int, cells: int, bits, buckets
         first, second, held = SpanHasher(0), SpanHasher(1), bits.value
         twice = lambda cell: held[cell >> np.uint64(3)] >> (7 - (cell & np.uint64(7)).astype(np.uint8)) & 1
         for batch in batches:
-            for low, high in slices(batch.column(0), SLICE_BYTES):
+            for low, high in slices(batch.column(0), PART_BYTES):
                 part = batch.slice(low, high - low)
                 words = Words(*flat_text(part.column(0)))
                 if len(words.start) < size:
