@@ -43,25 +43,25 @@ def test_literal_rules(spark):
 
 
 def test_seed_rows_pass_and_bad_rows_fail(spark, tmp_path):
-    # Hand-made shop rows: valid seed-like rows plus one row per rule broken.
+    # Hand-made shop rows: valid rows plus one row per rule broken.
     cust = spark.createDataFrame(
-        [(1, "John", "Doe", "john.doe@example.com", "1985-07-12", "2023-01-15 08:00:00"),
-         (2, "Jane", "Smith", "jane.smith@example.com", "1990-03-24", "2023-01-18 09:30:00"),
-         (2, "Janet", "Smith", None, None, None),
+        [(1, "Mira", "Voss", "mira@example.com", "1979-11-02", "2022-06-03 17:45:10"),
+         (2, "Tomas", "Lind", "tomas@example.com", "1994-02-28", "2022-07-21 06:05:59"),
+         (2, "Tove", "Lind", None, None, None),
          (None, "No", "Key", None, None, None)],
         "customer_id long, first_name string, last_name string, email string, "
         "date_of_birth string, registration_date string")
     checked = SH.check_rows(cust, SH.CUSTOMERS)
     reasons = {(r.customer_id, r.first_name): r.reasons for r in checked.collect()}
-    assert reasons[(1, "John")] == []
-    assert reasons[(2, "Jane")] == ["customer_id:repeated"]
+    assert reasons[(1, "Mira")] == []
+    assert reasons[(2, "Tomas")] == ["customer_id:repeated"]
     assert reasons[(None, "No")] == ["customer_id:null"]
     orders = spark.createDataFrame(
-        [(1, 1, "2023-01-20 10:00:00", "150.00", "Completed"),
-         (2, None, "2023-02-25 11:30:00", "250.00", "Pending"),
-         (3, 9, "2023-03-05 15:45:00", "100.00", "Shipped"),
-         (4, 1, "2023-04-10 12:00:00", "100000000.00", "Cancelled"),
-         (5, 1, "2023-05-15 09:15:00", "450.00", "x" * 51)],
+        [(1, 1, "2022-08-01 13:20:05", "17.35", "Completed"),
+         (2, None, "2022-08-09 00:00:00", "8.90", "Pending"),
+         (3, 9, "2022-09-14 21:11:42", "63.00", "Shipped"),
+         (4, 1, "2022-10-30 07:07:07", "100000000.00", "Cancelled"),
+         (5, 1, "2022-12-24 18:30:30", "5.05", "x" * 51)],
         "order_id long, customer_id long, order_date string, order_amount string, status string")
     accepted = SH.typed(checked, SH.CUSTOMERS)
     oc = SH.check_rows(orders, SH.ORDERS, accepted_customers=accepted)

@@ -3,7 +3,6 @@ import os
 from pyspark.sql import functions as F
 
 from verdant.plans import features as FT
-from verdant.plans import people as P
 from verdant.plans import scoring as SC
 from verdant.sources import schemas
 from verdant.sources.readers import read_csv, read_file_drop, read_table
@@ -50,14 +49,6 @@ def test_wide_matrix_to_cells(spark):
     assert piv["S1"] == {"BACT_01": 4, "BACT_02": 1} and piv["S2"] == {"BACT_01": 0, "BACT_02": 3}
 
 
-def test_generated_people_are_seeded_and_in_range(spark):
-    a = P.generate_people(spark, 500, seed=3)
-    b = P.generate_people(spark, 500, seed=3).repartition(7)
-    assert sorted(a.collect()) == sorted(b.collect())
-    stats = a.agg(F.min("id"), F.max("id"), F.min("age"), F.max("age"),
-                  F.countDistinct("name")).first()
-    assert tuple(stats) == (1, 500, 18, 59, 4)
-
 
 def test_json_responses(spark):
     df = spark.createDataFrame([(1, 12.5)], "request_id long, duration double")

@@ -27,25 +27,6 @@ def _rank_order():
     return [F.col("age").desc_nulls_first(), F.col("id").asc()]
 
 
-# The four names the people generator draws from, in order.
-GENERATED_NAMES = ("Alice", "Bob", "Charlie", "David")
-MIN_AGE, MAX_AGE = 18, 59
-
-
-def generate_people(spark: SparkSession, rows: int, seed: int = 0) -> DataFrame:
-    """A people table of any size: ids 1..rows, a name and an age in 18..59 per id.
-
-    Names and ages come from a seeded hash of the id, so the table is the same
-    for a given seed however many tasks build it.
-    """
-    ids = spark.range(1, rows + 1)
-    h = F.xxhash64(F.lit(seed), F.col("id"))
-    names = F.array(*[F.lit(n) for n in GENERATED_NAMES])
-    name = F.element_at(names, (F.pmod(h, F.lit(len(GENERATED_NAMES))) + 1).cast("int"))
-    age = F.lit(MIN_AGE) + F.pmod(F.xxhash64(F.lit(seed + 1), F.col("id")), F.lit(MAX_AGE - MIN_AGE + 1))
-    return ids.select(F.col("id").cast("long"), name.alias("name"), age.cast("long").alias("age"))
-
-
 def people(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "people")
 
