@@ -57,7 +57,7 @@ def test_strict_mode_is_idempotent_and_resumes(spark):
     T.seed_store(store, name)
     state = f"{loc}/state"
     first = T.reload_year_strict(spark, files, ns, "s", 2023, state, location=loc, max_months=1)
-    assert T.published_months(spark, state, 2023) == {1}
+    assert T.published_months(spark, state, 2023).keys() == {1}
     assert sorted(r.trip_id for r in first.quarantine.collect()) == [11, 12, 21]
     T.reload_year_strict(spark, files, ns, "s", 2023, state, location=loc)
     assert _ids(spark, name) == [3, 4, 5, 10, 20]
@@ -65,6 +65,40 @@ def test_strict_mode_is_idempotent_and_resumes(spark):
     assert _ids(spark, name) == [3, 4, 5, 10, 20]
 
 
+def test_strict_mode_loads_a_new_delivery_with_the_same_state(spark):
+    store, files = _frames(spark)
+    loc, ns = run_folder(spark, "reload_case"), unique_name("trips")
+    name = T.create_store(spark, ns, "s", loc)
+    T.seed_store(store, name)
+    state = f"{loc}/state"
+    T.reload_year_strict(spark, files, ns, "s", 2023, state, location=loc)
+    late = spark.createDataFrame(  # January's file corrected, March's file late
+        [_trip(13, "2023-01-06") + ["trips_2023-01_000.parquet", 0],
+         _trip(30, "2023-03-02") + ["trips_2023-03_000.parquet", 0]], TRIP_FILES)
+    for _ in range(2):
+        T.reload_year_strict(spark, T.with_redeliveries(files, late), ns, "s", 2023, state, location=loc)
+        assert _ids(spark, name) == [4, 5, 13, 20, 30, 40]
+
+
+def test_strict_mode_without_a_first_month_changes_nothing(spark):
+    store, files = _frames(spark)
+    loc, ns = run_folder(spark, "reload_case"), unique_name("trips")
+    name = T.create_store(spark, ns, "s", loc)
+    T.seed_store(store, name)
+    later = files.where(~F.col("file_name").startswith("trips_2023-01"))
+    result = T.reload_year_strict(spark, later, ns, "s", 2023, f"{loc}/state", location=loc)
+    assert result.months == [] and result.report.count() == 3
+    assert _ids(spark, name) == [1, 2, 3, 4, 5]
+
+
+def test_month_audit_names_each_batch(spark):
+    store, files = _frames(spark)
+    got = {tuple(r) for r in T.store_month_audit(store, files, 2023).collect()}
+    assert got == {(2023, 1, "file", 2023, 1, 1), (2023, 1, "file", 2023, 2, 1), (2023, 2, "file", 2023, 2, 1),
+                   (2022, 12, "file", 2023, 1, 1), (2022, 12, "store", None, None, 1),
+                   (2023, 4, "store", None, None, 1), (None, None, "store", None, None, 1)}
+
+
 def test_preview_matches_keep_mode(spark):
     store, files = _frames(spark)
     got = {(r.yy, r.mm): (r.records_before, r.records_after)

@@ -86,4 +86,7 @@ def write_parquet(df: DataFrame, path: str, *, partition_by: Sequence[str] = ())
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    reader = df.sparkSession.read
+    if partition_by:  # a partitioned write without rows leaves no file to take the schema from
+        reader = reader.schema(df.schema)
+    return reader.parquet(path)

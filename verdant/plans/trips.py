@@ -281,15 +281,27 @@ def _progress_path(state_dir: str) -> str:
     return f"{state_dir}/published"
 
 
-def published_months(spark: SparkSession, state_dir: str, year: int) -> set[int]:
-    """Months of ``year`` a strict reload recorded as published in ``state_dir``."""
+PROGRESS = "yy int, mm int, delivery string, published_at timestamp_ntz"
+
+
+def published_months(spark: SparkSession, state_dir: str, year: int) -> dict[int, str]:
+    """Months of ``year`` a strict reload recorded as published in ``state_dir``, each with
+    the digest of the delivery that was published last."""
     try:
-        df = spark.read.schema("yy int, mm int, published_at timestamp_ntz").json(_progress_path(state_dir))
+        df = spark.read.schema(PROGRESS).json(_progress_path(state_dir))
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
-            return set()
+            return {}
         raise
-    return {r.mm for r in df.where(F.col("yy") == year).select("mm").distinct().collect()}
+    last = df.where(F.col("yy") == year).groupBy("mm").agg(F.max_by("delivery", "published_at").alias("delivery"))
+    return {r.mm: r.delivery for r in last.collect()}
+
+
+def _deliveries(staged: DataFrame, months: list[int]) -> dict[int, str]:
+    """A digest of each month's delivered lines: their number and the sum of their hashes."""
+    line = F.xxhash64("file_name", "file_row", *TRIP_COLS).cast("decimal(20,0)")
+    rows = staged.groupBy("file_mm").agg(F.count(F.lit(1)).alias("n"), F.sum(line).alias("h")).collect()
+    return {m: "0" for m in months} | {r.file_mm: f"{r.n}:{r.h}" for r in rows}
 
 
 def reload_year_strict(spark: SparkSession, files: DataFrame, namespace: str, table: str,
@@ -298,9 +310,11 @@ def reload_year_strict(spark: SparkSession, files: DataFrame, namespace: str, ta
     """Idempotent, resumable reload that diverts lines not dated in their file's month.
 
     Lines are staged and checked before anything is published; each published
-    month is recorded under ``state_dir``. A later run with the same
-    ``state_dir`` skips recorded months, so a stopped run resumes without loss
-    or duplicates. ``max_months`` publishes at most that many months per run.
+    month is recorded under ``state_dir`` with a digest of its delivered lines. A
+    later run with the same ``state_dir`` skips months whose delivery is the
+    recorded one, so a stopped run resumes without loss or duplicates, and loads
+    corrected and late files. ``max_months`` publishes at most that many months
+    per run. Without any available month the store stays as it is.
     """
     name = create_store(spark, namespace, table, location)
     months = available_months(files, year) if months is None else months
@@ -315,39 +329,60 @@ def reload_year_strict(spark: SparkSession, files: DataFrame, namespace: str, ta
                                     .when(pick < named, "before_file_month")
                                     .otherwise("after_file_month").alias("reason")),
         f"{state_dir}/quarantine/{run}")
+    delivered = _deliveries(staged, months)
     staged = staged.where(good)
 
     done_before = published_months(spark, state_dir, year)
-    todo = [m for m in months if m not in done_before]
+    todo = [m for m in months if done_before.get(m) != delivered[m]]
 
     def record(m: int) -> None:
-        row = spark.createDataFrame([(year, m, dt.datetime.now())],
-                                    "yy int, mm int, published_at timestamp_ntz")
+        row = spark.createDataFrame([(year, m, delivered[m], dt.datetime.now())], PROGRESS)
         row.coalesce(1).write.mode("append").json(_progress_path(state_dir))
 
     _publish_months(spark, staged, name, year, todo, done=record, limit=max_months)
     return ReloadResult(months, store_counts(spark, name, year), quarantine)
 
 
+def with_redeliveries(files: DataFrame, late: DataFrame) -> DataFrame:
+    """All lines as they stand after ``late`` files arrived: a file replaces the whole
+    earlier file of its name, or is added."""
+    return files.join(late.select("file_name").distinct(), "file_name", "left_anti").unionByName(late)
+
+
+def _after_reload(store: DataFrame, files: DataFrame, year: int) -> DataFrame:
+    """Pickup, origin and file month of every record a ``keep``-mode reload would leave."""
+    months = available_months(files, year)
+    pick = _pickup()
+    in_loaded = F.coalesce((F.year(pick) == year) & F.month(pick).isin(months), F.lit(False))
+    none = F.lit(None).cast("int")
+    kept = store.where(~in_loaded).select(pick.alias("p"), F.lit("store").alias("origin"),
+                                          none.alias("batch_yy"), none.alias("batch_mm"))
+    loaded = files_of_months(files, year, months).where(~(in_loaded & (F.month(pick) > F.col("file_mm"))))
+    return kept.unionByName(loaded.select(pick.alias("p"), F.lit("file").alias("origin"),
+                                          F.col("file_yy").cast("int").alias("batch_yy"),
+                                          F.col("file_mm").cast("int").alias("batch_mm")))
+
+
+def store_month_audit(store: DataFrame, files: DataFrame, year: int) -> DataFrame:
+    """Records per pickup month, origin and file month that a ``keep``-mode reload of
+    ``year`` would leave in the store; nothing is written."""
+    return (_after_reload(store, files, year)
+            .groupBy(F.year("p").alias("yy"), F.month("p").alias("mm"), "origin", "batch_yy", "batch_mm")
+            .agg(F.count(F.lit(1)).alias("records")))
+
+
 def reload_preview(store: DataFrame, files: DataFrame, year: int) -> DataFrame:
     """What a ``keep``-mode reload of ``year`` would change, without writing anything.
 
     One row per pickup (year, month) whose record count the reload changes,
     with the counts before and after; undated records form the (null, null) row.
     """
-    months = available_months(files, year)
-    incoming = files_of_months(files, year, months)
-    pick = _pickup()
-    in_loaded = F.coalesce((F.year(pick) == year) & F.month(pick).isin(months), F.lit(False))
-    kept = store.where(~in_loaded).select(pick.alias("p")).unionByName(
-        incoming.where(~(in_loaded & (F.month(pick) > F.col("file_mm")))).select(pick.alias("p")))
-
     def per_month(df: DataFrame, out: str) -> DataFrame:
         return (df.groupBy(F.year("p").alias("yy"), F.month("p").alias("mm"))
                   .agg(F.count(F.lit(1)).alias(out)))
 
-    before = per_month(store.select(pick.alias("p")), "records_before")
-    after = per_month(kept, "records_after").withColumnsRenamed({"yy": "a_yy", "mm": "a_mm"})
+    before = per_month(store.select(_pickup().alias("p")), "records_before")
+    after = per_month(_after_reload(store, files, year), "records_after").withColumnsRenamed({"yy": "a_yy", "mm": "a_mm"})
     cond = F.col("yy").eqNullSafe(F.col("a_yy")) & F.col("mm").eqNullSafe(F.col("a_mm"))
     both = before.join(after, cond, "full_outer")
     return (both.select(F.coalesce("yy", "a_yy").alias("yy"), F.coalesce("mm", "a_mm").alias("mm"),
@@ -429,6 +464,20 @@ def reload_year_preview_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return reload_preview(trip_store(spark, data_dir), trip_files(spark, data_dir), YEAR)
 
 
+def trip_store_month_audit_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store_month_audit(trip_store(spark, data_dir), trip_files(spark, data_dir), YEAR)
+
+
+def reload_year_redelivery_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store after a strict reload and a second one over corrected and late files."""
+    ns, table, location = _seeded_store(spark, data_dir, "reload_year_redelivery")
+    files, state = trip_files(spark, data_dir), f"{location}/state"
+    reload_year_strict(spark, files, ns, table, YEAR, state, location=location)
+    files = with_redeliveries(files, read_table(spark, data_dir, "trip_redeliveries"))
+    reload_year_strict(spark, files, ns, table, YEAR, state, location=location)
+    return spark.table(f"{ns}.{table}").select(*TRIP_COLS)
+
+
 def reload_year_query(spark: SparkSession, data_dir: str) -> DataFrame:
     ns, table, location = _seeded_store(spark, data_dir, "reload_year")
     return reload_year(spark, trip_files(spark, data_dir), ns, table, YEAR, location=location).report

@@ -101,11 +101,21 @@ SHOP_PRODUCTS = T.StructType([
     T.StructField("price", T.StringType()),
 ])
 
+PLANT_YIELDS = T.StructType([
+    T.StructField("plant_id", T.LongType()),
+    T.StructField("sample_type", T.StringType()),
+    T.StructField("system_type", T.StringType()),
+    T.StructField("customer_type", T.StringType()),
+    T.StructField("yield", T.DoubleType()),
+])
+
 BY_TABLE = {
     "sample_metadata": SAMPLE_METADATA,
     "bacteria_counts": BACTERIA_COUNTS,
     "trip_files": TRIP_FILES,
+    "trip_redeliveries": TRIP_FILES,
     "trip_store": TRIP_STORE,
+    "plant_yields": PLANT_YIELDS,
     "duration_requests": DURATION_REQUESTS,
     "ride_log": RIDE_LOG,
     "people": PEOPLE,
