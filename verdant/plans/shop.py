@@ -235,6 +235,22 @@ def load_shop_tables_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, accepted bigint, rejected bigint")
 
 
+def order_summary(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Number, exact total and first and last date of each typed customer's typed orders."""
+    per_customer = orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("order_amount").alias("total_amount"),
+        F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"))
+    return customers.select("customer_id").join(per_customer, "customer_id", "left").select(
+        F.col("customer_id").cast("long"), F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
+        F.coalesce("total_amount", F.lit(0)).cast("decimal(20,2)").alias("total_amount"),
+        "first_order", "last_order")
+
+
+def customer_order_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    loaded = load_shop(spark, data_dir, unique_name("shop"), run_folder(spark, "customer_order_summary"))
+    return order_summary(spark.table(loaded["customers"].table), spark.table(loaded["orders"].table))
+
+
 def shop_key_violations_query(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = [key_violations(read_table(spark, data_dir, s.raw), s) for s in SPECS]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -119,3 +119,12 @@ DECLARED_TYPE_VIOLATIONS = "\nUNION ALL\n".join([
     _problems("products", "shop_products", [_text("product_name", 100), _text("category", 100),
                                              *_bad_dec("price")]),
 ])
+
+CUSTOMER_ORDER_SUMMARY = f"""
+WITH c AS ({TYPED_CUSTOMER_INSERT}), o AS ({TYPED_ORDER_INSERT})
+SELECT c.customer_id, count(o.order_id) AS orders,
+       coalesce(sum(o.order_amount), 0)::DECIMAL(20, 2) AS total_amount,
+       min(o.order_date) AS first_order, max(o.order_date) AS last_order
+FROM c LEFT JOIN o ON o.customer_id = c.customer_id
+GROUP BY c.customer_id
+"""
