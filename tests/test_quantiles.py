@@ -1,8 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tests.oracle import assert_same_rows
 from verdant.operators.quantiles import bucketed_group_quantile, group_quantile
 from verdant.plans import labelling as L
+from verdant.plans.labelling_sql import EXACT_GROUP_QUANTILES_WIDE
 
 
 @pytest.mark.parametrize("q", [0.0, 0.5, 0.8, 1.0])
@@ -49,3 +51,17 @@ def test_labels_identical_with_bucketed_thresholds(spark, scale):
         assert (x.yield_threshold is None) == (y.yield_threshold is None)
         if x.yield_threshold is not None:
             assert x.yield_threshold == pytest.approx(y.yield_threshold, rel=1e-12)
+
+
+def test_bucketed_quantile_of_equal_values_is_that_value(spark):
+    df = spark.range(0, 400).select((F.col("id") % 40).alias("k"), (F.col("id") % 40 / 7.0 + 0.1).alias("v"))
+    rows = df.groupBy("k").agg(F.max("v").alias("v")).join(
+        bucketed_group_quantile(df, ["k"], "v", 0.77), "k").collect()
+    assert len(rows) == 40 and all(r.quantile == r.v for r in rows)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_wide_group_quantiles_match_sql(spark, scale):
+    import os
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same_rows(L.exact_group_quantiles_wide_query(spark, folder), folder, EXACT_GROUP_QUANTILES_WIDE)

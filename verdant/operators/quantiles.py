@@ -129,6 +129,7 @@ def bucketed_group_quantile(df: DataFrame, keys: Sequence[str], value: str, q: f
         F.max(F.when(_holds("_hi", "_from", "_cv"), F.col("_v"))).alias("_vhi"),
         F.first("_pos").alias("_pos"), F.first("_lo").alias("_lo"))
     frac = F.col("_pos") - F.col("_lo")
-    result = F.when(frac == 0, F.col("_vlo")).otherwise(
+    # Interpolating between equal values can land just beside them.
+    result = F.when((frac == 0) | (F.col("_vlo") == F.col("_vhi")), F.col("_vlo")).otherwise(
         (F.lit(1.0) - frac) * F.col("_vlo") + frac * F.col("_vhi"))
     return picked.select(*keys, result.alias(out))

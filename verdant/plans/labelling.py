@@ -181,6 +181,13 @@ def threshold_flags_query(spark: SparkSession, data_dir: str) -> DataFrame:
         "sample_id", "yield", "yield_threshold", "yield_category")
 
 
+def exact_group_quantiles_wide_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact thresholds from single plant weighings, whose groups hold very many distinct
+    yields; a group with a null or NaN yield gets none."""
+    weighed = read_table(spark, data_dir, "plant_yields").withColumn("yield", F.nanvl("yield", F.lit(None)))
+    return group_quantile(weighed, GROUP_KEYS, "yield", THRESHOLD_Q, out="yield_threshold", method="buckets")
+
+
 def sample_key_violations_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample_key_violations(metadata(spark, data_dir))
 

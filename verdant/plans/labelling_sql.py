@@ -77,3 +77,12 @@ SAMPLE_KEY_VIOLATIONS = """
 SELECT sample_id, sum(c) AS rows, count(*) AS versions
 FROM (SELECT *, count(*) AS c FROM sample_metadata GROUP BY ALL)
 GROUP BY sample_id HAVING sum(c) >= 2 OR sample_id IS NULL"""
+
+EXACT_GROUP_QUANTILES_WIDE = """
+SELECT sample_type, system_type, customer_type, count(*) AS rows,
+       CASE WHEN count(*) = count(yield) FILTER (NOT isnan(yield))
+            THEN quantile_cont(yield, 0.8) END AS yield_threshold
+FROM plant_yields
+WHERE sample_type IS NOT NULL AND system_type IS NOT NULL AND customer_type IS NOT NULL
+GROUP BY ALL
+"""
