@@ -3,7 +3,7 @@
 Equal vectors are joined into one first, so a vector that fills a third of the
 table is searched once. The vectors of a label are dealt into shards of bounded
 size, and each shard gets its own graph. All vectors query every shard of their
-label. A query whose beam holds nothing but links is repeated with a wider beam.
+label. A query whose beam holds nothing but links is compared with the whole shard.
 Some vectors of each shard are also compared with all of it, and all beams widen
 until the search finds at least ``MIN_RECALL`` of what this audit finds. Each
 link is verified by its cosine in double precision.
@@ -62,20 +62,20 @@ def _graphs(packed: DataFrame) -> DataFrame:
 
 
 def _close(graph: SmallWorld, indexed: np.ndarray, queries: np.ndarray, cosine: float, beam: int):
-    """Pairs (query, indexed) at or above ``cosine``; a beam full of links is widened and tried again."""
-    slack, waiting = cosine - 1e-4, np.arange(len(queries))
-    while len(waiting):
-        full = []
-        for low in range(0, len(waiting), BATCH):
-            at = waiting[low:low + BATCH]
-            ids, near = graph.search(queries[at], beam)
-            more = (near[:, -1] >= slack) & (beam < len(indexed))
-            full.append(at[more])
-            row, column = np.nonzero((near >= slack) & ~more[:, None])
-            query, found = at[row], ids[row, column]
-            true = np.einsum("nd,nd->n", queries[query], indexed[found]) >= cosine
-            yield query[true], found[true]
-        waiting, beam = np.concatenate(full), 4 * beam
+    """Pairs (query, indexed) at or above ``cosine``. A beam full of links is widened to the whole
+    shard, which needs no walk: the query is compared with every vector of it."""
+    slack = cosine - 1e-4
+    for low in range(0, len(queries), BATCH):
+        at = np.arange(low, min(low + BATCH, len(queries)))
+        ids, near = graph.search(queries[at], beam)
+        full = (near[:, -1] >= slack) & (beam < len(indexed))
+        row, column = np.nonzero((near >= slack) & ~full[:, None])
+        query, found = at[row], ids[row, column]
+        true = np.einsum("nd,nd->n", queries[query], indexed[found]) >= cosine
+        yield query[true], found[true]
+        if full.any():
+            row, found = np.nonzero(queries[at[full]] @ indexed.T >= cosine)
+            yield at[full][row], found
 
 
 def _searched(graph: SmallWorld, indexed: np.ndarray, queries: np.ndarray, cosine: float, beam: int):
