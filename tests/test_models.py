@@ -9,8 +9,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from verdant.operators.linear import fit_elastic_net, regression_metrics
-from verdant.operators.treeshap import (expected_value, leaf_paths, nodes_from_mllib,
-                                        shap_matrix, tree_shap)
+from verdant.operators.treeshap import (expected_value, leaf_paths, mean_attribution,
+                                        nodes_from_mllib, shap_matrix, tree_shap)
 from verdant.plans import features as FT
 from verdant.plans import models as M
 
@@ -65,7 +65,7 @@ def test_constant_label_r2(spark):
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_elastic_net_matches_exact_minimiser(spark, scale):
     import os
-    md = FT.prepare_modelling_data(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale))
+    md = FT.read_modelling_data(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale))
     fit, data = M.fit_yield_elastic_net(md)
     rows = data.where(~F.col("is_test")).select("z", "yield").collect()
     z = np.array([r.z for r in rows])
@@ -103,8 +103,10 @@ def test_fixed_tree_attributions(spark):
     assert np.allclose(phi, [[-7.5, -2.5], [-12.5, 2.5], [7.5, -7.5], [12.5, 7.5]])
     df = spark.createDataFrame([(f"r{i}", [float(v) for v in row]) for i, row in enumerate(x)],
                                "sample_id string, x array<double>")
-    long = tree_shap(df, "x", ["a", "b"], paths)
-    means = {r.feature: (r.shap_avg, r.shap_abs_avg) for r in M.mean_attribution(long).collect()}
+    assert {(r.sample_id, r.feature): r.shap for r in tree_shap(df, "x", ["a", "b"], paths).collect()} == \
+        pytest.approx({(f"r{i}", f): phi[i, j] for i in range(4) for j, f in enumerate("ab")})
+    means = {r.feature: (r.shap_avg, r.shap_abs_avg)
+             for r in mean_attribution(df, "x", ["a", "b"], paths).collect()}
     assert means["a"] == pytest.approx((0.0, 10.0)) and means["b"] == pytest.approx((0.0, 5.0))
 
 
@@ -144,3 +146,53 @@ def test_fitted_ensemble_matches_brute_force(spark, tmp_path):
     for row, ph in zip(sample, phi):
         assert np.allclose(ph, brute_force_shap(value, row, 4), atol=1e-10)
     assert np.allclose(phi.sum(axis=1) + expected_value(paths), pred, atol=1e-10)
+
+
+def test_elastic_net_on_more_features_than_a_gram_matrix_could_hold(spark):
+    rng = np.random.default_rng(3)
+    z = rng.normal(size=(60, 9000))
+    y = 3 * z[:, 17] - 2 * z[:, 8500] + rng.normal(0, 0.1, 60)
+    df = spark.createDataFrame([(r.tolist(), float(t)) for r, t in zip(z, y)], "z array<double>, yield double")
+    fit = fit_elastic_net(df, "z", "yield", 9000, alpha=1.0)
+    w = np.array(fit.coefficients)
+    grad = (z - z.mean(axis=0)).T @ (y - fit.intercept - z @ w) / 60 - 0.5 * w
+    used = w != 0
+    assert used[17] and used[8500] and not used.all()
+    assert np.allclose(grad[used], 0.5 * np.sign(w[used]), atol=1e-7)
+    assert np.abs(grad[~used]).max() <= 0.5 + 1e-7
+    first = df.limit(1).select(fit.predict(F.col("z")).alias("p"), "z").first()
+    assert first.p == pytest.approx(fit.intercept + np.array(first.z) @ w)
+
+
+def test_boosted_trees_and_their_attributions(spark, data_dir):
+    md, bt = M._fitted(spark, data_dir)
+    trees = M.tree_summary(spark, bt).collect()
+    assert len(trees) == 100 and {t.weight for t in trees} == {0.1}
+    used = {f for t in trees for f in t.split_features}
+    samples = {}
+    for r in M.attributions(md, bt).collect():
+        samples.setdefault(r.sample_id, []).append(r)
+        assert r.feature in used or r.shap == 0
+    for rows in samples.values():
+        assert rows[0].base_value + sum(r.shap for r in rows) == pytest.approx(rows[0].prediction, rel=1e-9)
+    lowest = M.lowest_attribution(M.mean_attributions(md, bt)).orderBy("rank").collect()
+    assert [r.shap_avg for r in lowest] == sorted(r.shap_avg for r in lowest)
+
+
+def test_candidates_from_two_csv_files(spark, tmp_path):
+    # Made-up samples: yield falls with the first species and ignores the second.
+    from verdant.sources.readers import read_csv
+    from verdant.sources.schemas import BY_TABLE
+    names = BY_TABLE["sample_metadata"].fieldNames()
+    ids = [f"S{i}" for i in range(40)]
+    value = lambda c, i: {"sample_id": ids[i], "yield_location": f'"{90 - 10 * (i % 4)},L1"',
+                          "location_lat": "1.5", "location_lng": "2.5"}.get(c, "a")
+    (tmp_path / "meta.csv").write_text("\n".join(
+        [",".join(names)] + [",".join(value(c, i) for c in names) for i in range(40)]))
+    (tmp_path / "counts.csv").write_text("\n".join([
+        ",".join(["", *ids]), ",".join(["BACT_low", *(str(i % 4) for i in range(40))]),
+        ",".join(["BACT_none", *["7"] * 40])]))
+    meta = read_csv(spark, str(tmp_path / "meta.csv"), BY_TABLE["sample_metadata"])
+    cells = FT.wide_matrix_cells(spark.read.option("header", True).csv(str(tmp_path / "counts.csv")))
+    rows = M.candidate_list_job(meta, cells).collect()
+    assert {r.feature for r in rows} == {"BACT_low", "BACT_none"} and rows[0].en_r2 > 0.9

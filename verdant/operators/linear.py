@@ -6,14 +6,13 @@ The objective is
 
 (Zou and Hastie, 2005), with ``r`` the L1 ratio and an unpenalised intercept.
 
-One pass over the data computes, per partition in an Arrow batch, the partial
-sums ``X'X``, ``X'y``, ``sum x``, ``sum y`` and ``n``; Spark adds the partials
-row by row of the Gram matrix. Only that p-by-p summary reaches the driver,
-where accelerated proximal gradient finds the active set and an exact
-linear solve on it polishes the weights until the optimality conditions
-hold to rounding error. This is the layout of MLlib's normal-equation solver,
-but converged to the exact minimiser, which MLlib's quasi-Newton stop does not
-reach on wide, short data.
+The species that carry weight are found step by step. A distributed pass
+computes every feature's gradient at the current weights; features that break
+the optimality conditions join the active set, and the problem is solved exactly
+on that set from its Gram matrix, which a second pass sums. The fit ends when no
+feature breaks the conditions. The driver holds vectors of the model's length and
+the Gram matrix of active features only, however wide the data is. MLlib's
+quasi-Newton stop does not reach the exact minimiser on wide, short data.
 """
 
 from __future__ import annotations
@@ -29,7 +28,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_FEATURES = 8192  # the p-by-p summary held on the driver
+ADDED = 1024   # features that join the active set at a time
+SLICE = 4096   # sums sent in one row
 
 
 @dataclass
@@ -49,16 +49,43 @@ class ElasticNetFit:
 
     def predict(self, x: Column) -> Column:
         """Prediction for an array<double> column of features in fit order."""
-        w = F.array(*[F.lit(float(c)) for c in self.coefficients]) if self.coefficients \
-            else F.array().cast("array<double>")
+        w = F.lit(np.array(self.coefficients, dtype=float))
         terms = F.zip_with(x, w, lambda a, b: a * b)
         return F.lit(self.intercept) + F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t)
 
 
-def gram_statistics(df: DataFrame, x_col: str, y_col: str, p: int) -> GramStats:
-    """Moments of an array<double> feature column and a label, in one distributed pass."""
-    if p > MAX_FEATURES:
-        raise ValueError(f"{p} features exceed the {MAX_FEATURES} the exact solver holds")
+def _matrix(pdf: pd.DataFrame, x_col: str) -> np.ndarray:
+    return np.vstack([np.asarray(v, dtype=float) for v in pdf[x_col]])
+
+
+def gradient(df: DataFrame, x_col: str, y_col: str, fit: ElasticNetFit) -> np.ndarray:
+    """Covariance of every feature with the residual of ``fit``, in one distributed pass."""
+    w, p = np.array(fit.coefficients), len(fit.coefficients)
+    used = np.flatnonzero(w)
+
+    def partial(batches):
+        sums = np.zeros(2 * p + 2)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = _matrix(pdf, x_col)
+            r = pdf[y_col].to_numpy(dtype=float) - fit.intercept - x[:, used] @ w[used]
+            sums += np.concatenate([x.T @ r, x.sum(axis=0), [r.sum(), len(r)]])
+        starts = range(0, len(sums), SLICE)
+        yield pd.DataFrame({"i": list(starts), "v": [sums[i:i + SLICE].tolist() for i in starts]})
+
+    parts = (df.select(x_col, y_col).mapInPandas(partial, "i int, v array<double>")
+               .groupBy("i").agg(Summarizer.sum(array_to_vector("v")).alias("s")).orderBy("i").collect())
+    s = np.concatenate([r.s.toArray() for r in parts]) if parts else np.zeros(2 * p + 2)
+    n = s[-1]
+    if n == 0:
+        raise ValueError("no training rows")
+    return s[:p] / n - s[p:2 * p] / n * s[-2] / n
+
+
+def gram_statistics(df: DataFrame, x_col: str, y_col: str, columns: np.ndarray) -> GramStats:
+    """Moments of a label and some columns of an array<double>, in one distributed pass."""
+    p = len(columns)
 
     def partial(batches):
         xtx = np.zeros((p, p))
@@ -68,7 +95,7 @@ def gram_statistics(df: DataFrame, x_col: str, y_col: str, p: int) -> GramStats:
         for pdf in batches:
             if pdf.empty:
                 continue
-            x = np.vstack([np.asarray(v, dtype=float) for v in pdf[x_col]]) if p else np.zeros((len(pdf), 0))
+            x = _matrix(pdf, x_col)[:, columns] if p else np.zeros((len(pdf), 0))
             y = pdf[y_col].to_numpy(dtype=float)
             xtx += x.T @ x
             xty += x.T @ y
@@ -103,7 +130,7 @@ def solve_elastic_net(s: GramStats, alpha: float, l1_ratio: float, *,
     Accelerated proximal gradient (one p-by-p product per step, momentum set by
     the L2 term's strong convexity) finds the active set and signs; an exact
     linear solve on that set then gives the weights, accepted once the
-    optimality conditions hold to rounding error.
+    optimality conditions hold to rounding error. Raises when they never do.
     """
     p = len(s.mean_x)
     if p == 0:
@@ -128,11 +155,11 @@ def solve_elastic_net(s: GramStats, alpha: float, l1_ratio: float, *,
             prev = nxt
         return prev
 
-    def kkt_ok(w: np.ndarray) -> bool:
+    def kkt_ok(w: np.ndarray, tol: float = 1e-11) -> bool:
         g = c @ w - r + l2 * w
         act = w != 0
-        return bool(np.all(np.abs(g[act] + l1 * np.sign(w[act])) <= 1e-11 * scale)
-                    and np.all(np.abs(g[~act]) <= l1 * (1 + 1e-12)))
+        return bool(np.all(np.abs(g[act] + l1 * np.sign(w[act])) <= tol * scale)
+                    and np.all(np.abs(g[~act]) <= l1 + tol * scale))
 
     w = np.zeros(p)
     for tol in (1e-10, 1e-13, 1e-15):
@@ -149,6 +176,8 @@ def solve_elastic_net(s: GramStats, alpha: float, l1_ratio: float, *,
                     break
         elif kkt_ok(w):
             break
+    if not kkt_ok(w, 1e-8):
+        raise ArithmeticError("the elastic net did not converge")
     b = s.mean_y - s.mean_x @ w
     return ElasticNetFit(float(b), [float(v) for v in w])
 
@@ -156,7 +185,22 @@ def solve_elastic_net(s: GramStats, alpha: float, l1_ratio: float, *,
 def fit_elastic_net(train: DataFrame, x_col: str, y_col: str, p: int, *,
                     alpha: float = 0.1, l1_ratio: float = 0.5) -> ElasticNetFit:
     """Fit on ``train`` whose ``x_col`` is an array<double> of ``p`` features."""
-    return solve_elastic_net(gram_statistics(train, x_col, y_col, p), alpha, l1_ratio)
+    active = np.array([], dtype=int)
+    fit = solve_elastic_net(gram_statistics(train, x_col, y_col, active), alpha, l1_ratio)
+    fit.coefficients = [0.0] * p
+    while p:
+        g = np.abs(gradient(train, x_col, y_col, fit))
+        g[active] = 0.0
+        broken = np.flatnonzero(g > alpha * l1_ratio + 1e-9 * max(1.0, g.max()))
+        if not len(broken):
+            break
+        strongest = broken[np.argsort(-g[broken], kind="stable")[:ADDED]]
+        active = np.sort(np.concatenate([active, strongest]))
+        solved = solve_elastic_net(gram_statistics(train, x_col, y_col, active), alpha, l1_ratio)
+        weights = np.zeros(p)
+        weights[active] = solved.coefficients
+        fit = ElasticNetFit(solved.intercept, weights.tolist())
+    return fit
 
 
 def regression_metrics(pred: DataFrame, label_col: str = "yield",

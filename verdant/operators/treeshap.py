@@ -111,6 +111,19 @@ def shap_matrix(x: np.ndarray, paths: list[LeafPath], n_features: int,
     return phi, pred
 
 
+CELLS = 1 << 18  # attributions computed and sent at a time
+
+
+def _explained(batches, x_col: str, paths: list[LeafPath], n: int, offset: float):
+    """Slices of the batches with their SHAP matrix and predictions, of bounded size."""
+    rows = max(1, CELLS // max(1, n))
+    for pdf in batches:
+        for low in range(0, len(pdf), rows):
+            part = pdf.iloc[low:low + rows]
+            x = np.vstack([np.asarray(v, dtype=float) for v in part[x_col]])
+            yield part, *shap_matrix(x, paths, n, offset)
+
+
 SHAP_SCHEMA = T.StructType([
     T.StructField("sample_id", T.StringType()),
     T.StructField("feature", T.StringType()),
@@ -129,11 +142,7 @@ def tree_shap(samples: DataFrame, x_col: str, features: list[str], paths: list[L
     n = len(features)
 
     def explain(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.vstack([np.asarray(v, dtype=float) for v in pdf[x_col]])
-            phi, pred = shap_matrix(x, paths, n, offset)
+        for pdf, phi, pred in _explained(batches, x_col, paths, n, offset):
             m = len(pdf)
             yield pd.DataFrame({
                 "sample_id": np.repeat(pdf[key].to_numpy(), n),
@@ -159,10 +168,28 @@ def nodes_from_mllib(spark, model_path: str) -> pd.DataFrame:
     return d.toPandas()
 
 
-def mean_attribution(shap: DataFrame) -> DataFrame:
-    """Signed and absolute mean attribution per feature over all explained rows."""
-    return shap.groupBy("feature").agg(F.avg("shap").alias("shap_avg"),
-                                       F.avg(F.abs("shap")).alias("shap_abs_avg"))
+def mean_attribution(samples: DataFrame, x_col: str, features: list[str],
+                     paths: list[LeafPath]) -> DataFrame:
+    """Signed and absolute mean attribution per feature over all rows of ``samples``.
+
+    Each task adds up its own rows, so one row per task and feature is shuffled
+    instead of one per sample and feature.
+    """
+    names, n = np.array(features, dtype=object), len(features)
+
+    def add_up(batches):
+        total, absolute, rows = np.zeros(n), np.zeros(n), 0
+        for part, phi, _ in _explained(batches, x_col, paths, n, 0.0):
+            total += phi.sum(axis=0)
+            absolute += np.abs(phi).sum(axis=0)
+            rows += len(part)
+        if rows:
+            yield pd.DataFrame({"feature": names, "total": total, "absolute": absolute, "n": rows})
+
+    sums = samples.select(x_col).mapInPandas(
+        add_up, "feature string, total double, absolute double, n long")
+    return sums.groupBy("feature").agg((F.sum("total") / F.sum("n")).alias("shap_avg"),
+                                       (F.sum("absolute") / F.sum("n")).alias("shap_abs_avg"))
 
 
 # Executors need not have this package installed: tasks carry this module's code.

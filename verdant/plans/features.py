@@ -5,7 +5,7 @@ species named with the exact prefix ``BACT_`` are modelled. A sample's counts
 are held as a map over the whole species vocabulary F, 0 where the sample has
 no cell. The vocabulary is the width of every modelling row, so it is small
 next to the data; it is gathered once as a sorted array (a scalar subquery)
-or, for models, as a list on the driver with a size check.
+or, for models, as a list on the driver.
 
 Cells are grouped per (sample, species) and per sample; those aggregates are
 partial before the shuffle and all keyed by sample_id, so the joins between
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,6 @@ from verdant.sources.readers import read_table
 from verdant.workspace import run_folder
 
 PREFIX = "BACT_"
-MAX_FEATURES = 1_000_000  # a guard: each modelling row holds one value per species
 
 
 def count_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,19 +181,31 @@ def long_counts(table: DataFrame) -> DataFrame:
 
 
 def standardization_stats(table: DataFrame, seed: int = SEED, share: float = TEST_SHARE) -> DataFrame:
-    """Per species: mean and population deviation over training samples (deviation 0 becomes 1)."""
+    """Per species seen in training samples: mean and population deviation over all of them
+    (deviation 0 becomes 1).
+
+    Only non-zero counts are gathered; the zeros enter by their number.
+    """
     train = table.where(~is_test(F.col("sample_id"), seed, share))
-    return (long_counts(train).groupBy("feature")
-            .agg(F.avg("count").alias("mean"), F.stddev_pop("count").alias("sd"))
-            .withColumn("sd", F.when(F.col("sd") == 0, F.lit(1.0)).otherwise(F.col("sd"))))
+    n = train.select(F.count(F.lit(1)).cast("double")).scalar()
+    seen = (long_counts(train).where(F.col("count") != 0).groupBy("feature")
+            .agg(F.count(F.lit(1)).alias("m"), F.avg("count").alias("avg"), F.var_pop("count").alias("var"))
+            .withColumn("n", n))
+    sd = F.sqrt((F.col("var") + F.col("avg") ** 2 * (F.col("n") - F.col("m")) / F.col("n")) * F.col("m") / F.col("n"))
+    return seen.select("feature", (F.col("avg") * F.col("m") / F.col("n")).alias("mean"),
+                       F.when(sd == 0, F.lit(1.0)).otherwise(sd).alias("sd"))
 
 
 def standardize(table: DataFrame, seed: int = SEED, share: float = TEST_SHARE) -> DataFrame:
-    """z = (count - mean) / sd for every sample and species, statistics from training rows only."""
+    """z = (count - mean) / sd for every sample and species, statistics from training rows only.
+
+    Reads ``table`` three times, so pass one that is written. A species that no
+    training sample holds has mean 0 and deviation 1.
+    """
     stats = standardization_stats(table, seed, share)
-    return (long_counts(table).join(stats, "feature")
-            .select("sample_id", "feature",
-                    ((F.col("count") - F.col("mean")) / F.col("sd")).alias("z")))
+    mean, sd = F.coalesce("mean", F.lit(0.0)), F.coalesce("sd", F.lit(1.0))
+    return (long_counts(table).join(stats, "feature", "left")
+            .select("sample_id", "feature", ((F.col("count") - mean) / sd).alias("z")))
 
 
 @dataclass
@@ -214,35 +226,37 @@ class ModellingData:
         return self.with_split().where(F.col("is_test"))
 
 
-def prepare_modelling_data(spark: SparkSession, data_dir: str, out_dir: str | None = None, *,
+def prepare_modelling_data(meta: DataFrame, cells: DataFrame, out_dir: str | None = None, *,
                            seed: int = SEED, share: float = TEST_SHARE,
                            labelled: DataFrame | None = None) -> ModellingData:
-    """Build, write and re-read the feature table; record dropped samples beside it.
+    """Build, write and re-read the feature table of sample metadata and count cells;
+    record dropped samples beside it.
 
     Models scan the table many times, so it is written once to shared storage
     and every later step reads the written copy.
     """
-    out = out_dir or run_folder(spark, "features")
-    cells = count_cells(spark, data_dir)
-    status = write_parquet(sample_status(metadata(spark, data_dir), cells, labelled=labelled),
-                           f"{out}/sample_status")
+    out = out_dir or run_folder(meta.sparkSession, "features")
+    status = write_parquet(sample_status(meta, cells, labelled=labelled), f"{out}/sample_status")
     write_parquet(dropped_samples(status), f"{out}/dropped_samples")
     table = write_parquet(feature_rows(status, cells), f"{out}/feature_table")
     features = feature_order(table)
     return ModellingData(table, features, seed, share)
 
 
-def feature_order(table: DataFrame, limit: int = MAX_FEATURES) -> list[str]:
-    """The species of the written feature table in byte order, checked against ``limit``."""
+def read_modelling_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> ModellingData:
+    """``prepare_modelling_data`` on the raw tables of a data folder."""
+    return prepare_modelling_data(metadata(spark, data_dir), count_cells(spark, data_dir), out_dir)
+
+
+def feature_order(table: DataFrame) -> list[str]:
+    """The species of the written feature table in byte order."""
     first = table.select(F.map_keys("counts").alias("k")).where(F.size("k") > 0).limit(1).collect()
-    names = sorted(first[0]["k"]) if first else []
-    if len(names) > limit:
-        raise ValueError(f"{len(names)} species exceed the limit of {limit} per modelling row")
-    return names
+    return sorted(first[0]["k"]) if first else []
 
 
-def _names(features: list[str]) -> Column:
-    return F.array(*[F.lit(f) for f in features]) if features else F.array().cast("array<string>")
+def names_array(features: list[str]) -> Column:
+    """The names as one array literal."""
+    return F.lit(np.array(features, dtype=str)) if features else F.array().cast("array<string>")
 
 
 def array_of(counts: Column, features: list[str], mean: list[float] | None = None,
@@ -253,14 +267,13 @@ def array_of(counts: Column, features: list[str], mean: list[float] | None = Non
     map's keys equal ``features`` its values are already the dense row; any
     other map falls back to a lookup per name.
     """
-    names = _names(features)
+    names = names_array(features)
     dense = F.when(F.map_keys(counts) == names, F.map_values(counts)).otherwise(
         F.transform(names, lambda f: F.element_at(counts, f)))
     values = F.transform(dense, lambda v: v.cast("double"))
     if mean is None:
         return values
-    means = F.array(*[F.lit(float(m)) for m in mean])
-    scales = F.array(*[F.lit(float(x)) for x in scale])
+    means, scales = F.lit(np.array(mean, dtype=float)), F.lit(np.array(scale, dtype=float))
     return F.zip_with(F.zip_with(values, means, lambda v, m: v - m), scales, lambda d, s: d / s)
 
 
@@ -286,7 +299,7 @@ def pivot_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_feature_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_modelling_data(spark, data_dir).table
+    return read_modelling_data(spark, data_dir).table
 
 
 def train_test_assignment_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,4 +307,4 @@ def train_test_assignment_query(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def standardize_features_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return standardize(feature_table(metadata(spark, data_dir), count_cells(spark, data_dir)))
+    return standardize(read_modelling_data(spark, data_dir).table)

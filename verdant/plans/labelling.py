@@ -127,11 +127,9 @@ def unreadable_yields(meta: DataFrame) -> DataFrame:
                          .otherwise("not_a_number").alias("reason")))
 
 
-def label_samples_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read the metadata with its declared schema, quarantine unreadable yields,
-    write the labelled table, and return a scan of it."""
-    out = out_dir or run_folder(spark, "label_samples")
-    meta = metadata(spark, data_dir)
+def label_samples_job(meta: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Quarantine unreadable yields, write the labelled table, and return a scan of it."""
+    out = out_dir or run_folder(meta.sparkSession, "label_samples")
     write_parquet(unreadable_yields(meta), f"{out}/quarantine")
     return write_parquet(label_samples(meta), f"{out}/labelled")
 
@@ -193,4 +191,4 @@ def sample_key_violations_query(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def label_samples_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return label_samples_job(spark, data_dir)
+    return label_samples_job(metadata(spark, data_dir))

@@ -18,7 +18,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import (DecisionTreeRegressionModel, DecisionTreeRegressor,
+                                   GBTRegressionModel)
+from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +31,10 @@ from verdant.operators.partitioning import spread
 from verdant.operators.tables import write_parquet
 from verdant.operators.treeshap import (LeafPath, leaf_paths, mean_attribution, nodes_from_mllib,
                                         tree_shap)
-from verdant.plans.features import (ModellingData, array_of, prepare_modelling_data,
+from verdant.plans.features import (ModellingData, array_of, count_cells, names_array,
+                                    prepare_modelling_data, read_modelling_data,
                                     standardization_stats, vector_of)
-from verdant.plans.labelling import label_samples_job
+from verdant.plans.labelling import label_samples_job, metadata
 from verdant.workspace import run_folder
 
 ALPHA = 0.1
@@ -73,11 +76,9 @@ def elastic_net_predictions(md: ModellingData) -> DataFrame:
 
 def elastic_net_metrics(md: ModellingData) -> DataFrame:
     pred = elastic_net_predictions(md)
-    sizes = md.with_split().agg(F.count_if(~F.col("is_test")).alias("n_train"),
-                                F.count_if(F.col("is_test")).alias("n_test"))
-    m = regression_metrics(pred).drop("n")
-    return sizes.join(m, how="cross").select(F.lit("elastic_net").alias("model"),
-                                              "n_train", "n_test", "r2", "mae")
+    n_train = md.train().select(F.count(F.lit(1))).scalar()
+    return regression_metrics(pred).select(F.lit("elastic_net").alias("model"), n_train.alias("n_train"),
+                                           F.col("n").alias("n_test"), "r2", "mae")
 
 
 # ---- boosted trees and attributions ----------------------------------------
@@ -95,25 +96,39 @@ class BoostedTrees:
         return leaf_paths(nodes, weights)
 
 
+def _ensemble(trees: list[DecisionTreeRegressionModel], rate: float) -> GBTRegressionModel:
+    """An MLlib ensemble that adds up ``trees``, each times ``rate``."""
+    jvm = SparkSession.active().sparkContext._gateway.jvm
+    model = GBTRegressionModel(JavaWrapper._new_java_obj(
+        "org.apache.spark.ml.regression.GBTRegressionModel", "boosted_trees",
+        JavaWrapper._new_java_array([t._java_obj for t in trees],
+                                    jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel),
+        JavaWrapper._new_java_array([rate] * len(trees), jvm.double)))
+    return model.setFeaturesCol("x")
+
+
 def fit_boosted_trees(md: ModellingData, out_dir: str, *, trees: int = TREES, depth: int = DEPTH,
                       rate: float = LEARNING_RATE, max_bins: int = MAX_BINS,
                       seed: int = SEED) -> BoostedTrees:
     """Fit on raw training counts, starting from the training mean, and save the model.
 
-    MLlib fits each later tree to twice the residual, so half the learning
-    rate gives the usual shrinkage; its first tree carries weight 1.
+    Each tree is fitted to what the trees before it leave unexplained, and all
+    have weight ``rate`` (``GBTRegressor`` would give its first tree weight 1).
+    Residuals are computed from the training rows and the trees so far, so the
+    plan doesn't grow with the number of trees.
     """
-    spark = md.table.sparkSession
     train = md.train()
     offset = float(train.agg(F.avg("yield")).first()[0] or 0.0)
     data = train.select(vector_of(F.col("counts"), md.features).alias("x"),
-                        (F.col("yield") - F.lit(offset)).alias("label"))
-    gbt = GBTRegressor(featuresCol="x", labelCol="label", maxIter=trees, maxDepth=depth,
-                       stepSize=rate / 2.0, maxBins=max_bins, lossType="squared",
-                       subsamplingRate=1.0, featureSubsetStrategy="all", seed=seed,
-                       cacheNodeIds=True)
-    model = gbt.fit(data)
-    path = f"{out_dir}/boosted_trees"
+                        (F.col("yield") - F.lit(offset)).alias("label")).persist()
+    learner = DecisionTreeRegressor(featuresCol="x", labelCol="residual", maxDepth=depth,
+                                    maxBins=max_bins, seed=seed)
+    fitted = [learner.fit(data.withColumnRenamed("label", "residual"))]
+    while len(fitted) < trees:
+        left = F.col("label") - F.col("prediction")
+        fitted.append(learner.fit(_ensemble(fitted, rate).transform(data).select("x", left.alias("residual"))))
+    data.unpersist()
+    model, path = _ensemble(fitted, rate), f"{out_dir}/boosted_trees"
     model.write().overwrite().save(path)
     return BoostedTrees(model, path, offset, list(md.features))
 
@@ -122,7 +137,7 @@ def tree_summary(spark: SparkSession, bt: BoostedTrees) -> DataFrame:
     """One row per tree: weight, node count and the species it splits on."""
     nodes = (spark.read.parquet(f"{bt.path}/data")
              .select(F.col("treeID").alias("tree"), F.col("nodeData.split.featureIndex").alias("f")))
-    names = F.array(*[F.lit(f) for f in bt.features]) if bt.features else F.array().cast("array<string>")
+    names = names_array(bt.features)
     weights = spark.createDataFrame(list(enumerate(bt.model.treeWeights)), "tree int, weight double")
     return (nodes.groupBy("tree")
             .agg(F.count(F.lit(1)).alias("nodes"),
@@ -132,11 +147,19 @@ def tree_summary(spark: SparkSession, bt: BoostedTrees) -> DataFrame:
             .select("tree", "weight", "nodes", "split_features", F.lit(bt.offset).alias("offset")))
 
 
+def _explained_samples(md: ModellingData, bt: BoostedTrees) -> DataFrame:
+    return spread(md.test().select("sample_id", array_of(F.col("counts"), bt.features).alias("x")))
+
+
 def attributions(md: ModellingData, bt: BoostedTrees) -> DataFrame:
     """Tree SHAP per (test sample, species) with base value and prediction."""
-    spark = md.table.sparkSession
-    test = spread(md.test().select("sample_id", array_of(F.col("counts"), bt.features).alias("x")))
-    return tree_shap(test, "x", bt.features, bt.paths(spark), offset=bt.offset)
+    paths = bt.paths(md.table.sparkSession)
+    return tree_shap(_explained_samples(md, bt), "x", bt.features, paths, offset=bt.offset)
+
+
+def mean_attributions(md: ModellingData, bt: BoostedTrees) -> DataFrame:
+    """Signed and absolute mean attribution per species over all test samples."""
+    return mean_attribution(_explained_samples(md, bt), "x", bt.features, bt.paths(md.table.sparkSession))
 
 
 def lowest_attribution(mean_attr: DataFrame, k: int = CANDIDATES) -> DataFrame:
@@ -145,19 +168,19 @@ def lowest_attribution(mean_attr: DataFrame, k: int = CANDIDATES) -> DataFrame:
         "rank", "feature", "shap_avg", "shap_abs_avg")
 
 
-def candidate_list_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The whole job from both raw tables to the ranked candidate species.
+def candidate_list_job(meta: DataFrame, cells: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """The whole job from sample metadata and count cells to the ranked candidate species.
 
     Writes the labelled samples and their quarantine, the feature table with its
-    dropped samples, the boosted-tree model, the attribution table and the list.
+    dropped samples, the boosted-tree model, the mean attributions and the list.
     """
-    out = out_dir or run_folder(spark, "candidate_list")
-    labelled = label_samples_job(spark, data_dir, f"{out}/labels")
-    md = prepare_modelling_data(spark, data_dir, f"{out}/features", labelled=labelled)
+    out = out_dir or run_folder(meta.sparkSession, "candidate_list")
+    labelled = label_samples_job(meta, f"{out}/labels")
+    md = prepare_modelling_data(meta, cells, f"{out}/features", labelled=labelled)
     metrics = elastic_net_metrics(md).first()
     bt = fit_boosted_trees(md, out)
-    shap = write_parquet(attributions(md, bt), f"{out}/attributions")
-    ranked = write_parquet(lowest_attribution(mean_attribution(shap)), f"{out}/candidates")
+    means = write_parquet(mean_attributions(md, bt), f"{out}/mean_attributions")
+    ranked = write_parquet(lowest_attribution(means), f"{out}/candidates")
     return ranked.select("rank", "feature", "shap_avg", "shap_abs_avg",
                          F.lit(metrics.r2).cast("double").alias("en_r2"),
                          F.lit(metrics.mae).cast("double").alias("en_mae")).orderBy("rank")
@@ -166,30 +189,30 @@ def candidate_list_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 # Query entry points.
 
 def elastic_net_fit_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    md = prepare_modelling_data(spark, data_dir)
+    md = read_modelling_data(spark, data_dir)
     fit, _ = fit_yield_elastic_net(md)
     return coefficient_table(spark, fit, md.features)
 
 
 def elastic_net_predict_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return elastic_net_predictions(prepare_modelling_data(spark, data_dir))
+    return elastic_net_predictions(read_modelling_data(spark, data_dir))
 
 
 def elastic_net_r2_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regression_metrics(elastic_net_predictions(prepare_modelling_data(spark, data_dir))).select("r2")
+    return regression_metrics(elastic_net_predictions(read_modelling_data(spark, data_dir))).select("r2")
 
 
 def elastic_net_mae_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regression_metrics(elastic_net_predictions(prepare_modelling_data(spark, data_dir))).select("mae")
+    return regression_metrics(elastic_net_predictions(read_modelling_data(spark, data_dir))).select("mae")
 
 
 def elastic_net_metrics_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return elastic_net_metrics(prepare_modelling_data(spark, data_dir))
+    return elastic_net_metrics(read_modelling_data(spark, data_dir))
 
 
 def _fitted(spark: SparkSession, data_dir: str) -> tuple[ModellingData, BoostedTrees]:
     out = run_folder(spark, "boosted_trees")
-    md = prepare_modelling_data(spark, data_dir, f"{out}/features")
+    md = read_modelling_data(spark, data_dir, f"{out}/features")
     return md, fit_boosted_trees(md, out)
 
 
@@ -205,13 +228,13 @@ def tree_shap_values_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_attribution_query(spark: SparkSession, data_dir: str) -> DataFrame:
     md, bt = _fitted(spark, data_dir)
-    return mean_attribution(attributions(md, bt))
+    return mean_attributions(md, bt)
 
 
 def lowest_attribution_features_query(spark: SparkSession, data_dir: str) -> DataFrame:
     md, bt = _fitted(spark, data_dir)
-    return lowest_attribution(mean_attribution(attributions(md, bt)))
+    return lowest_attribution(mean_attributions(md, bt))
 
 
 def candidate_list_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return candidate_list_job(spark, data_dir)
+    return candidate_list_job(metadata(spark, data_dir), count_cells(spark, data_dir))
