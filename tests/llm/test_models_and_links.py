@@ -39,6 +39,15 @@ def test_mixing_meets_its_targets(spark):
     assert len(rows) == docs.count()
 
 
+def test_copies_meet_small_targets(spark):
+    docs = labelled(spark, 8000)
+    domains = docs.dropna().selectExpr("doc_id", "if(bad = 1, 'bad', 'good') as domain")
+    rows = mix_domains(docs, domains, {"good": 0.99, "bad": 0.01}, "good").collect()
+    good, bad = (sum(r.tokens * r.copies * r.posteriors[i] for r in rows) for i in (0, 1))
+    assert abs(bad / (good + bad) - 0.01) < 0.003
+    assert 20 < sum(r.copies for r in rows if r.bad) < 80  # of 2,000; the fit asks for about 43
+
+
 def test_longest_rule_decides(spark):
     rules = [UrlRule("block", "org"), UrlRule("allow", "a.org", "/x/")]
     urls = {"http://A.org/x/1?q": ("a.org/x/", "allow"), "http://b.a.org/y": ("org/", "block"),

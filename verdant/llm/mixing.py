@@ -108,22 +108,21 @@ def fit_rates(scored: DataFrame, weights: Mapping[str, float], keep: str) -> tup
 
 
 def mix_domains(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, float], keep: str, *,
-                id: str = "doc_id", text: str = "text", drop: tuple[str, ...] = (), snap: float = 0.05) -> DataFrame:
+                id: str = "doc_id", text: str = "text", drop: tuple[str, ...] = ()) -> DataFrame:
     """``docs`` with ``tokens``, ``posteriors``, ``rate`` and ``copies``.
 
     ``labelled`` holds ids and the ``domain`` of some documents. ``copies`` is
     the rate rounded up or down by a hash of the text, so that it is right on
-    average; a rate within ``snap`` of a whole number becomes that number. Equal
-    texts get equal rates and copies. Null and blank texts have no tokens and
-    the rate of a text without features. Columns named like a result are replaced.
+    average, also for domains of which little may stay. Equal texts get equal
+    rates and copies. Null and blank texts have no tokens and the rate of a text
+    without features. Columns named like a result are replaced.
     """
     draw = (F.shiftrightunsigned(F.xxhash64(text), 11) / float(1 << 53)).alias("_draw")
     names = without(docs, ["tokens", "posteriors", "rate", "copies", "_draw"])
     drawn = docs.select(*names, draw)
     scored = written(add_posteriors(drawn, labelled, list(weights), id=id, text=text, drop=drop), "domain-posteriors")
     rate, _ = fit_rates(scored, weights, keep)
-    near = F.abs(F.col("rate") - F.round("rate")) <= snap
-    copies = F.when(near, F.round("rate")).otherwise(F.floor(F.col("rate") + F.col("_draw"))).cast("int")
+    copies = F.floor(F.col("rate") + F.col("_draw")).cast("int")
     return scored.withColumn("rate", rate).withColumn("copies", copies).drop("_draw")
 
 
