@@ -67,6 +67,12 @@ def test_line_cleaning_counts(docs):
         assert not (r.base_failed and r.kept)
 
 
+def test_repeated_lines_next_to_blank_ones_count(spark):
+    texts = {"a b\n \na b": 1, "a b\r\n\r\na b\r\nc\r\n": 1, " \t\na b\n\n \n\t\na b\n  \na b": 2, "a b\n \na b ": 0}
+    found = clean_lines(spark.createDataFrame([(t,) for t in texts], "raw string").withColumn("text", F.col("raw")))
+    assert {r.raw: r.n_dup_lines for r in found.collect()} == texts
+
+
 def test_failing_lines_go(spark):
     one, two = ("This is a whole sentence about nothing much, and it ends here.\n",
                 "Another paragraph follows with different words, so that enough of them remain.\n")

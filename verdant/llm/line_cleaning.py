@@ -127,11 +127,12 @@ def _judge(rules: LineRules, text: str):
         repeated = _repeated_words(words, hashes)
 
         start, end = runs((data != 10).astype(np.uint8), rows)
+        own = line_hasher(data, start, end)  # of blank lines too: only line breaks may lie between hashed spans
         first, last = np.searchsorted(words.start, start), np.searchsorted(words.start, end)
         full = last > first
-        start, end, first, last = start[full], end[full], first[full], last[full]
+        start, end, first, last, own = start[full], end[full], first[full], last[full], own[full]
         row = np.searchsorted(rows, start, "right") - 1
-        own = line_hasher(data, start, end) + mix(row.astype(np.uint64) + np.uint64(1))
+        own += mix(row.astype(np.uint64) + np.uint64(1))
         distinct = np.bincount(row[np.unique(own, return_index=True)[1]], minlength=len(n))
         lines = np.bincount(row, minlength=len(n))
 
