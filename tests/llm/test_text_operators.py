@@ -115,6 +115,13 @@ def test_shards_are_near_equal(spark):
     assert shard_by_bytes(spark.createDataFrame([], "doc_id long, text string"), 5).count() == 0
 
 
+def test_long_words_stay_out_of_the_lexicon(spark):
+    from verdant.llm.bpe import frequent_words
+    texts = ["x" * 100_000 + " ab", "x" * 100_000 + " ab", "é" * 16 + " ab", "é" * 16 + " " + "é" * 16, " " + "é" * 16]
+    found = frequent_words(spark.createDataFrame([(t,) for t in texts], "text string"), [], 10)
+    assert found == [" ab", "é" * 16]
+
+
 def test_ids_equal_the_tokenizer_library(docs):
     from tokenizers import Tokenizer
 

@@ -4,8 +4,8 @@ A text is cut into words, each with the space before it. The most frequent words
 of the corpus are encoded once and compiled into a minimal acyclic automaton:
 words share their beginnings and endings, and the numbers along a word's path
 add up to its place in a table of ids. Executors fetch the automaton as a file
-and map it into memory. Words that it lacks are merged pair by pair. Either way
-the ids are exactly those of the vocabulary's merge rules.
+and map it into memory. Words that it lacks, such as long ones, are merged pair
+by pair. Either way the ids are exactly those of the vocabulary's merge rules.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from verdant.llm.texts import flat_text, map_text, slices
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 LEXICON_WORDS = 100_000
+LEXICON_BYTES = 32  # of a word; compiling takes memory on the driver for each byte
 SLICE_BYTES = 2 << 20  # of text that shares one list of distinct words
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # Unicode's White_Space
 _WORDS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
@@ -297,7 +298,7 @@ class Encoder:
 
 
 def frequent_words(docs: DataFrame, special: Sequence[str], most: int, *, text: str = "text") -> list[str]:
-    """The ``most`` words that occur most often in the whole corpus."""
+    """The ``most`` words of up to ``LEXICON_BYTES`` bytes that occur most often in the whole corpus."""
 
     def run(batches):
         for column in (b.column(0).slice(low, high - low) for b in batches
@@ -308,7 +309,8 @@ def frequent_words(docs: DataFrame, special: Sequence[str], most: int, *, text:
             yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()),
                                               pa.array(counts.values(), pa.int64())], names=["word", "n"])
 
-    counted = docs.select(text).mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    short = docs.select(text).mapInArrow(run, "word string, n long").where(F.octet_length("word") <= LEXICON_BYTES)
+    counted = short.groupBy("word").agg(F.sum("n").alias("n"))
     return [r.word for r in counted.where("n > 1").orderBy(F.desc("n"), "word").limit(most).collect()]
 
 
