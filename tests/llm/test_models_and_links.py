@@ -30,6 +30,14 @@ def test_classifier_on_held_out_texts(spark):
     assert {r.scores[0] for r in score(docs, nothing).collect()} == {0.5}
 
 
+def test_labels_of_absent_texts_take_no_place_in_the_sample(spark):
+    docs = labelled(spark, 2000)
+    present, labels = docs.where("doc_id < 200"), docs.select("doc_id", "bad")
+    found = train(present, labels, ["bad"], sample=150)
+    expected = train(present, labels.where("doc_id < 200"), ["bad"], sample=150)
+    assert all(np.array_equal(a, b) for a, b in zip(found, expected))
+
+
 def test_mixing_meets_its_targets(spark):
     docs = labelled(spark)
     domains = docs.dropna().selectExpr("doc_id", "if(bad = 1, 'bad', 'good') as domain")

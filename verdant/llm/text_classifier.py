@@ -118,11 +118,11 @@ def train(docs: DataFrame, labels: DataFrame, classes: Sequence[str], *, id: str
           sample: int = SAMPLE) -> tuple[np.ndarray, np.ndarray]:
     """Learn the 0/1 columns ``classes`` of ``labels`` from at most ``sample`` of its rows.
 
-    The rows are those with the smallest hash of their id, so a run can be
-    repeated. Rows with a null label are left out, and so are those whose id is
-    in no row of ``docs``. Without any example every score is a half.
+    Rows with a null label are left out, and so are those whose id is in no row
+    of ``docs``. Of the others, those with the smallest hash of their id are
+    taken, so a run can be repeated. Without any example every score is a half.
     """
-    chosen = (labels.dropna(subset=[id, *classes])
+    chosen = (labels.dropna(subset=[id, *classes]).join(docs.select(id), id, "left_semi")
               .select(F.col(id).alias("_id"), F.array(*[F.col(c).cast("double") for c in classes]).alias("_labels"),
                       F.xxhash64(id).alias("_place"))
               .orderBy("_place", "_labels").limit(sample))  # so few that every task can hold them
