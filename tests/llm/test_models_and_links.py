@@ -4,8 +4,10 @@ import random
 
 import numpy as np
 
+from verdant.llm import embedding_links
 from verdant.llm.embedding_links import link_embeddings
 from verdant.llm.mixing import mix_domains
+from verdant.llm.small_world import SmallWorld
 from verdant.llm.text_classifier import score, train
 from verdant.llm.url_rules import UrlRule, judge_urls
 
@@ -81,3 +83,21 @@ def test_embedding_links_equal_brute_force(spark):
     for i in range(len(unit)):
         assert (found[i].n_links, found[i].component_id, found[i].kept) == (near[i].sum() - 1, group[i], group[i] == i)
     assert all((found[i].n_links, found[i].component_id) == (0, i) for i in range(500, 506))
+
+
+def test_rare_links_are_audited(spark, monkeypatch):
+    search = SmallWorld.search
+
+    def near_sighted(graph, queries, beam):  # narrow beams meet no vector but the query's own
+        ids, near = search(graph, queries, beam)
+        met = (near > 0.999999) | (beam >= 64)
+        return np.where(met, ids, -1), np.where(met, near, -2)
+
+    monkeypatch.setattr(SmallWorld, "search", near_sighted)
+    monkeypatch.setattr(embedding_links, "SHARD_ROWS", 500)
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(1000, 16))
+    vectors[996:] = vectors[:4] + 0.05 * rng.normal(size=(4, 16))
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
+    found = link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r.vec_id: r.component_id for r in found if r.n_links} == {i: i % 996 for i in [*range(4), *range(996, 1000)]}

@@ -4,9 +4,10 @@ Equal vectors are joined into one first, so a vector that fills a third of the
 table is searched once. The vectors of a label are dealt into shards of bounded
 size, and each shard gets its own graph. All vectors query every shard of their
 label. A query whose beam holds nothing but links is compared with the whole shard.
-Some vectors of each shard are also compared with all of it, and all beams widen
-until the search finds at least ``MIN_RECALL`` of what this audit finds. Each
-link is verified by its cosine in double precision.
+For an audit, vectors are also compared with the whole shard until enough links
+to others are known or no vector is left, and all beams widen until the search
+finds at least ``MIN_RECALL`` of these links. Each link is verified by its cosine
+in double precision.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ from verdant.llm.texts import without
 COSINE = 0.98
 SHARD_ROWS = 8192
 BEAM = 32
-AUDITED = 64  # queries of each search
+AUDITED = 64  # queries that an audit adds at once
+AUDITED_LINKS = 500
 MIN_RECALL = 0.99
 _KEYS = ["label", "dims"]
 
@@ -78,16 +80,37 @@ def _close(graph: SmallWorld, indexed: np.ndarray, queries: np.ndarray, cosine:
             yield at[full][row], found
 
 
-def _searched(graph: SmallWorld, indexed: np.ndarray, queries: np.ndarray, cosine: float, beam: int):
-    """All such pairs, with beams as wide as the audit asks for."""
-    audited = np.random.default_rng(len(queries)).permutation(len(queries))[:AUDITED]
-    expected = int((queries[audited] @ indexed.T >= cosine).sum())
-    while beam < len(indexed):
-        found = sum(len(query) for query, _ in _close(graph, indexed, queries[audited], cosine, beam))
-        if found >= MIN_RECALL * expected:
+def _audit(indexed: np.ndarray, queries: np.ndarray, cosine: float, same: bool) -> np.ndarray:
+    """Links of some queries to other vectors, by comparison with the whole shard: ``AUDITED_LINKS`` or more,
+    or all there are. A link is ``query * len(indexed) + found``."""
+    order = np.random.default_rng(len(queries)).permutation(len(queries))
+    links, count = [], 0
+    for low in range(0, len(order), AUDITED):
+        at = order[low:low + AUDITED]
+        row, found = np.nonzero(queries[at] @ indexed.T >= cosine)
+        other = at[row] != found if same else np.ones(len(found), bool)
+        links.append(at[row[other]] * len(indexed) + found[other])
+        count += len(links[-1])
+        if count >= AUDITED_LINKS:
+            break
+    return np.concatenate(links)
+
+
+def _searched(graph: SmallWorld, indexed: np.ndarray, queries: np.ndarray, cosine: float, beam: int, same: bool):
+    """All such pairs, with beams as wide as the audit asks for, and the links that only the audit found.
+    ``same`` tells that the queries are the indexed vectors."""
+    links = _audit(indexed, queries, cosine, same)
+    asked = np.unique(links // len(indexed))
+    while len(asked) and beam < len(indexed):
+        found = [asked[query] * len(indexed) + other
+                 for query, other in _close(graph, indexed, queries[asked], cosine, beam)]
+        if np.isin(links, np.concatenate(found)).mean() >= MIN_RECALL:
             break
         beam *= 2
-    return _close(graph, indexed, queries, cosine, beam)
+    for query, found in _close(graph, indexed, queries, cosine, beam):
+        links = np.setdiff1d(links, query * len(indexed) + found, assume_unique=True)
+        yield query, found
+    yield np.divmod(links, len(indexed))
 
 
 def _links(pairs: DataFrame, cosine: float) -> DataFrame:
@@ -109,7 +132,7 @@ def _links(pairs: DataFrame, cosine: float) -> DataFrame:
                 links = own - 1 if same else np.zeros(len(asked), np.int64)
                 every = asked if same else np.concatenate([asked, nodes])
                 root, shift = np.arange(len(every)), 0 if same else len(asked)
-                for query, found in _searched(graph, indexed, queries, cosine, BEAM):
+                for query, found in _searched(graph, indexed, queries, cosine, BEAM, same):
                     other = asked[query] != nodes[found]
                     query, found = query[other], found[other]
                     np.add.at(links, query, copies[found])
