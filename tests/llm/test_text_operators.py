@@ -1,5 +1,6 @@
 """Operators on texts against plain Python, on small tables with odd rows."""
 
+import glob
 import os
 import random
 import re
@@ -143,3 +144,18 @@ def test_ids_equal_the_tokenizer_library(docs):
         assert r.edits == (2 if r.doc_id == 901 else 0)
     again = count_edited(edited, vocabulary, lambda text: [(0, 1, "Zz")] if text else []).collect()
     assert all(r.tokens_after == len(ids(r.text)) for r in again)
+
+
+def test_masking_starts_from_written_trees(spark, data_dir):
+    from verdant.llm.bpe import VOCABULARY_FILE, Vocabulary
+    from verdant.llm.edited_counts import TokenTree, count_edited, mask_contacts, masked_document_counts
+    from verdant.workspace import shared_root
+    folder = spark._jvm.java.net.URI(shared_root(spark)).getPath() + "/verdant"
+    before = set(glob.glob(f"{folder}/token-trees-*"))
+    found = {r.doc_id: r for r in masked_document_counts(spark, data_dir).collect()}
+    path, = set(glob.glob(f"{folder}/token-trees-*")) - before
+    trees = {r.doc_id: TokenTree.unpacked(bytes(r.token_tree)).tokens for r in spark.read.parquet(path).collect()}
+    assert trees == {i: r.tokens_before for i, r in found.items()}
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    vocabulary = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    assert found == {r.doc_id: r for r in count_edited(docs, vocabulary, mask_contacts).drop("text").collect()}

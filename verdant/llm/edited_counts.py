@@ -20,7 +20,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from verdant.llm.bpe import VOCABULARY_FILE, Encoder, Vocabulary, open_lexicon, share_lexicon, split_words
+from verdant.llm.bpe import (VOCABULARY_FILE, Encoder, Lexicon, Vocabulary, compile_lexicon, open_lexicon,
+                             share_lexicon, split_words)
+from verdant.llm.staging import written
 from verdant.llm.texts import map_text
 
 Edit = tuple[int, int, str]  # replace text[start:end]
@@ -60,6 +62,17 @@ class TokenTree:
             level //= 2
         return cls(nodes)
 
+    @classmethod
+    def unpacked(cls, data: bytes) -> TokenTree:
+        return cls.over(*np.frombuffer(data, f"u{data[0]}", offset=1).reshape(2, -1))
+
+    def packed(self) -> bytes:
+        """The leaves, from which all sums follow: lengths, then token counts, in as few bytes each as hold
+        the largest. The first byte tells how many."""
+        leaves = self.nodes[self.leaves:]
+        kind = np.min_scalar_type(int(leaves.max()))
+        return bytes([kind.itemsize]) + leaves.T.astype(kind).tobytes()
+
     @property
     def tokens(self) -> int:
         return int(self.nodes[1, 1])
@@ -131,19 +144,20 @@ def count_edited(docs: DataFrame, vocabulary: Vocabulary, edits: Callable[[str],
     ``edits`` gives a text's changes in order, without overlaps. ``words_encoded``
     is how many words the edits caused to be encoded again. With ``keep_trees``
     the column ``token_tree`` holds the trees, and a later call on the result
-    starts from them. A null text stays null and counts as empty. Columns named
+    starts from them and encodes only what its edits change. A null text stays null and counts as empty. Columns named
     like a result are replaced.
     """
-    file = share_lexicon(docs, vocabulary, text=text)
-    shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))  # fixed by the vocabulary
     known = "token_tree" in docs.columns
+    file = None if known else share_lexicon(docs, vocabulary, text=text)  # the few words of edits are merged without
+    shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))  # fixed by the vocabulary
     fields = [T.StructField(text, T.StringType())] + [T.StructField(n, T.LongType()) for n in (
         "tokens_before", "tokens_after", "edits", "words_encoded")]
     if keep_trees:
         fields.append(T.StructField("token_tree", T.BinaryType()))
 
     def start():
-        encoder = Encoder(Vocabulary.of(shared.value), open_lexicon(file))
+        lexicon = open_lexicon(file) if file else Lexicon(compile_lexicon({}))
+        encoder = Encoder(Vocabulary.of(shared.value), lexicon)
 
         def built(texts):
             codes, counts, distinct = encoder.words(texts)
@@ -157,8 +171,7 @@ def count_edited(docs: DataFrame, vocabulary: Vocabulary, edits: Callable[[str],
             values = part.column(text).to_pylist()
             texts = [x or "" for x in values]
             if known:
-                trees = [TokenTree(np.frombuffer(x, np.int64).reshape(-1, 2).copy())
-                         for x in part.column("token_tree").to_pylist()]
+                trees = [TokenTree.unpacked(x) for x in part.column("token_tree").to_pylist()]
                 tree, before = trees.__getitem__, np.array([t.tokens for t in trees], np.int64)
             else:
                 tree, before = built(texts)
@@ -180,7 +193,7 @@ def count_edited(docs: DataFrame, vocabulary: Vocabulary, edits: Callable[[str],
                 after[i] = held[i].tokens
             out = [pa.array(values, pa.string()), *[pa.array(x, pa.int64()) for x in (before, after, changes, encoded)]]
             if keep_trees:
-                out.append(pa.array([held[i].nodes.tobytes() for i in range(len(texts))], pa.binary()))
+                out.append(pa.array([held[i].packed() for i in range(len(texts))], pa.binary()))
             return out
 
         return work
@@ -191,12 +204,15 @@ def count_edited(docs: DataFrame, vocabulary: Vocabulary, edits: Callable[[str],
 def masked_document_counts(spark: SparkSession, data_dir: str, vocabulary_dir: str | None = None) -> DataFrame:
     """Token counts of all documents before and after contact data is masked.
 
+    The trees of all documents are written first, and the masks are applied to these.
     ``vocabulary_dir`` is the folder of tokenizer files, by default that in the
     environment variable TOKENIZER_DIR.
     """
     vocabulary = Vocabulary(os.path.join(vocabulary_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
     docs = spark.read.parquet(os.path.join(data_dir, "documents.parquet")).select("doc_id", "text")
-    return count_edited(docs, vocabulary, mask_contacts).drop("text")
+    counted = count_edited(docs, vocabulary, lambda text: [], keep_trees=True)
+    trees = written(counted.select("doc_id", "text", "token_tree"), "token-trees", compression="zstd")
+    return count_edited(trees, vocabulary, mask_contacts).drop("text")
 
 
 # Executors need not have this package installed: tasks carry this module's code.
