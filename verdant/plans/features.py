@@ -180,6 +180,18 @@ def long_counts(table: DataFrame) -> DataFrame:
     return table.select("sample_id", F.explode("counts").alias("feature", "count"))
 
 
+def yield_contrast(meta: DataFrame, cells: DataFrame) -> DataFrame:
+    """Number, mean yield and share of high yields of the samples with and without each species."""
+    samples = feature_table(meta, cells).select("yield", "yield_category", F.explode("counts").alias("feature", "n"))
+    sides = {"present": F.col("n") > 0, "absent": F.col("n") <= 0}
+    found = samples.groupBy("feature").agg(
+        *[F.count_if(has).alias(f"{side}_samples") for side, has in sides.items()],
+        *[F.avg(F.when(has, F.col("yield"))).alias(f"{side}_yield") for side, has in sides.items()],
+        *[F.avg(F.when(has, F.col("yield_category"))).alias(f"{side}_high_share") for side, has in sides.items()])
+    species = bacterial_cells(cells).select("feature").distinct()  # all, even if no sample is left
+    return species.join(found, "feature", "left").fillna(0, ["present_samples", "absent_samples"])
+
+
 def standardization_stats(table: DataFrame, seed: int = SEED, share: float = TEST_SHARE) -> DataFrame:
     """Per species seen in training samples: mean and population deviation over all of them
     (deviation 0 becomes 1).
@@ -294,6 +306,10 @@ def count_cell_violations_query(spark: SparkSession, data_dir: str) -> DataFrame
     return cell_violations(count_cells(spark, data_dir))
 
 
+def species_yield_contrast_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return yield_contrast(read_table(spark, data_dir, "sample_metadata"), count_cells(spark, data_dir))
+
+
 def pivot_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return pivot_counts(count_cells(spark, data_dir))
 

@@ -23,6 +23,12 @@ BACTERIA_COUNTS = T.StructType([
     T.StructField("n", T.LongType()),
 ])
 
+COUNT_MATRICES = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("line", T.StringType()),
+])
+
 TRIP_COLUMNS = T.StructType([
     T.StructField("trip_id", T.LongType()),
     T.StructField("vendor_id", T.IntegerType()),
@@ -112,6 +118,7 @@ PLANT_YIELDS = T.StructType([
 BY_TABLE = {
     "sample_metadata": SAMPLE_METADATA,
     "bacteria_counts": BACTERIA_COUNTS,
+    "count_matrices": COUNT_MATRICES,
     "trip_files": TRIP_FILES,
     "trip_redeliveries": TRIP_FILES,
     "trip_store": TRIP_STORE,
