@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows
-from verdant.operators.ordering import row_number_by
+from verdant.operators.ordering import numbered_within, row_number_by, written_in_order
 from verdant.plans import people as P
 from verdant.plans import people_sql as S
 
@@ -49,6 +49,21 @@ def test_balanced_row_number_with_hot_key(spark):
     assert j.count() == 3000 and j.where("rn != rn2").count() == 0
 
 
+def test_numbers_from_one_order_with_hot_key_and_sparse_ids(spark):
+    df = spark.range(0, 4000).select(
+        F.when(F.col("id") % 10 < 8, "hot").when(F.col("id") % 10 == 9, "cold").alias("k"),
+        (F.col("id") * 7919 % 50).alias("v"), (F.col("id") * 10_000_019).alias("id"), F.lit("kept").alias("rn2"))
+    order = [F.col("v").desc_nulls_first(), F.col("id").asc()]
+    got = numbered_within(df, ["k"], order, name="rn")
+    want = df.select("id", F.row_number().over(Window.partitionBy("k").orderBy(*order)).alias("expected"))
+    j = got.join(want, ["id"])
+    assert got.columns == ["k", "v", "id", "rn2", "rn"]
+    assert j.count() == 4000 and j.where("rn != expected").count() == 0
+    assert numbered_within(df.limit(0), ["k"], order).count() == 0
+    placed = written_in_order(df.repartition(7), [F.col("id").desc()])
+    assert [r.position for r in placed.orderBy(F.col("id").desc()).collect()] == list(range(4000))
+
+
 def test_approx_median_within_rank_error(spark, data_dir):
     df = P.people(spark, data_dir)
     ages = {}

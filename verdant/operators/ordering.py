@@ -8,6 +8,10 @@ in one hash-partitioned window, each block's offset is the number of rows of
 its key in earlier blocks (a small aggregate with one row per block), and one
 join adds the offset. Every step depends only on row values, so re-running a
 lost task reproduces exactly the same numbers.
+
+``written_in_order`` needs no such expressions: Spark cuts the table at
+quantiles of its own values, each task writes its part in order, and a row's
+position is its line in the written file plus the lines of the files before.
 """
 
 from __future__ import annotations
@@ -17,6 +21,44 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from verdant.workspace import run_folder
+
+
+def written_in_order(df: DataFrame, order_by: Sequence[Column], *, name: str = "position") -> DataFrame:
+    """``df`` with ``name``, each row's 0-based position in ``order_by`` order, scanned from a new shared folder.
+
+    Rows tied on every ordering column are placed arbitrarily, but keep their
+    place from then on. A column called ``name`` is replaced.
+    """
+    rows = df.drop(name)
+    path = run_folder(df.sparkSession, "ordered")
+    rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by).write.parquet(path)
+    stored = df.sparkSession.read.schema(rows.schema).parquet(path)
+    lines = stored.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_line"))
+    part = lambda i: F.regexp_extract("_file", r"^part-(\d+)-.*-c(\d+)", i).cast("long")
+    earlier = Window.orderBy(part(1), part(2)).rowsBetween(Window.unboundedPreceding, -1)  # a row for each file
+    starts = lines.groupBy("_file").agg(F.count(F.lit(1)).alias("_lines")).select(
+        F.col("_file").alias("_of"), F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_start"))
+    return (lines.join(F.broadcast(starts), F.col("_file") == F.col("_of"))
+            .select(*rows.columns, (F.col("_start") + F.col("_line")).alias(name)))
+
+
+def numbered_within(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column], *,
+                    name: str = "row_number") -> DataFrame:
+    """``df`` with ``name``: the 1-based row number within ``partition_by`` in ``order_by`` order.
+
+    Null keys form one partition, as in SQL. However many rows share a key, they
+    are ordered by as many tasks as their number asks for.
+    """
+    keys = list(partition_by)
+    placed = written_in_order(df, [*[F.col(k).asc_nulls_first() for k in keys], *order_by], name="_position")
+    firsts = placed.groupBy(*[F.col(k).alias(f"_of_{k}") for k in keys]).agg(F.min("_position").alias("_first"))
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    number = (F.col("_position") - F.col("_first") + 1).cast("long")
+    return placed.join(firsts, same).select(*df.drop(name).columns, number.alias(name))
+
 
 def row_number_by(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column], *,
                   blocks: Sequence[Column] = (), name: str = "row_number") -> DataFrame:

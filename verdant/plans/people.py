@@ -1,6 +1,6 @@
 """People table: replace-and-read loading, bound-parameter lookups, ranks and medians.
 
-Ranks within a name use the balanced ``row_number_by``, so a name that holds
+Ranks within a name come from places in one global order, so a name that holds
 most of the table does not land in one task; the top-50 list lets Spark cut
 every name to 50 rows per task before any shuffle. Medians use the exact,
 partially aggregated ``percentile`` (ages have few distinct values), or a
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.operators.ordering import first_k, row_number_by, top_k_per_group
+from verdant.operators.ordering import first_k, numbered_within, top_k_per_group
 from verdant.operators.quantiles import approx_group_quantile
 from verdant.operators.tables import ensure_namespace, replace_table
 from verdant.sources.readers import read_table
@@ -20,7 +20,6 @@ from verdant.workspace import run_folder, unique_name
 
 NAME = "Alva"
 TOP = 50
-IDS_PER_BLOCK = 1 << 16  # people of one (name, age) numbered by one task
 
 
 def _rank_order():
@@ -38,8 +37,7 @@ def named(df: DataFrame, name: str) -> DataFrame:
 
 def age_rank(df: DataFrame) -> DataFrame:
     """``rno``: 1-based position within the name, oldest first, null ages first, then by id."""
-    blocks = [-F.col("age"), F.floor(F.col("id") / IDS_PER_BLOCK)]
-    return row_number_by(df, ["name"], _rank_order(), blocks=blocks, name="rno")
+    return numbered_within(df, ["name"], _rank_order(), name="rno")
 
 
 def top_ranked(df: DataFrame, k: int = TOP) -> DataFrame:
