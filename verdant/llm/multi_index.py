@@ -205,11 +205,9 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, *, id: str = "vec_id
     cut = length // 2
     index = MultiIndex(_centroids(points[:, :cut], count), _centroids(points[:, cut:], count))
 
-    held = spark.sparkContext.broadcast(index)
-
     def locate(batches):
         for batch in batches:
-            cells = held.value.cells(_unit(_matrix(batch.column(1)))) if len(batch) else []
+            cells = index.cells(_unit(_matrix(batch.column(1)))) if len(batch) else []
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells, pa.int32())],
                                              names=[*batch.schema.names, "cell"])
 
@@ -228,11 +226,9 @@ def _searched(rows: DataFrame, asking: DataFrame, index: MultiIndex, enough: int
     parts = np.maximum(1, -(-index.sizes // BLOCK_ROWS))  # a crowded cell is dealt over blocks of its own
     before = np.cumsum(index.sizes) - index.sizes
     first = before // BLOCK_ROWS + np.cumsum(parts - 1) - (parts - 1)
-    held = spark.sparkContext.broadcast((index, first, parts))
     kind = rows.schema["vector"].dataType.simpleString()
 
     def visit(batches):
-        index, first, parts = held.value
         for batch in batches:
             if not len(batch):
                 continue
