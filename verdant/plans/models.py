@@ -18,22 +18,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.regression import (DecisionTreeRegressionModel, DecisionTreeRegressor,
-                                   GBTRegressionModel)
-from pyspark.ml.wrapper import JavaWrapper
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.functions.split import SEED
+from verdant.operators.boosting import boost, fit_bins, to_cells
 from verdant.operators.linear import ElasticNetFit, fit_elastic_net, regression_metrics
 from verdant.operators.ordering import first_k
 from verdant.operators.partitioning import spread
 from verdant.operators.tables import write_parquet
-from verdant.operators.treeshap import (LeafPath, leaf_paths, mean_attribution, nodes_from_mllib,
-                                        tree_shap)
-from verdant.plans.features import (ModellingData, array_of, count_cells, names_array,
-                                    prepare_modelling_data, read_modelling_data,
-                                    standardization_stats, vector_of)
+from verdant.operators.treeshap import LeafPath, leaf_paths, mean_attribution, tree_shap
+from verdant.plans.features import (ModellingData, array_of, count_cells, long_counts, names_array,
+                                    prepare_modelling_data, read_modelling_data, standardization_stats)
 from verdant.plans.labelling import label_samples_job, metadata
 from verdant.workspace import run_folder
 
@@ -42,7 +38,6 @@ L1_RATIO = 0.5
 TREES = 100
 DEPTH = 3
 LEARNING_RATE = 0.1
-MAX_BINS = 256
 CANDIDATES = 5
 
 
@@ -85,66 +80,43 @@ def elastic_net_metrics(md: ModellingData) -> DataFrame:
 
 @dataclass
 class BoostedTrees:
-    model: GBTRegressionModel
+    """A node table, as written to ``path``, whose trees all have weight ``rate``."""
+    nodes: pd.DataFrame
     path: str
     offset: float
+    rate: float
     features: list[str]
 
-    def paths(self, spark: SparkSession) -> list[LeafPath]:
-        nodes = nodes_from_mllib(spark, self.path)
-        weights = dict(enumerate(self.model.treeWeights))
-        return leaf_paths(nodes, weights)
-
-
-def _ensemble(trees: list[DecisionTreeRegressionModel], rate: float) -> GBTRegressionModel:
-    """An MLlib ensemble that adds up ``trees``, each times ``rate``."""
-    jvm = SparkSession.active().sparkContext._gateway.jvm
-    model = GBTRegressionModel(JavaWrapper._new_java_obj(
-        "org.apache.spark.ml.regression.GBTRegressionModel", "boosted_trees",
-        JavaWrapper._new_java_array([t._java_obj for t in trees],
-                                    jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel),
-        JavaWrapper._new_java_array([rate] * len(trees), jvm.double)))
-    return model.setFeaturesCol("x")
+    def paths(self) -> list[LeafPath]:
+        return leaf_paths(self.nodes, dict.fromkeys(self.nodes["tree"].unique().tolist(), self.rate))
 
 
 def fit_boosted_trees(md: ModellingData, out_dir: str, *, trees: int = TREES, depth: int = DEPTH,
-                      rate: float = LEARNING_RATE, max_bins: int = MAX_BINS,
-                      seed: int = SEED) -> BoostedTrees:
-    """Fit on raw training counts, starting from the training mean, and save the model.
-
-    Each tree is fitted to what the trees before it leave unexplained, and all
-    have weight ``rate`` (``GBTRegressor`` would give its first tree weight 1).
-    Residuals are computed from the training rows and the trees so far, so the
-    plan doesn't grow with the number of trees.
-    """
-    train = md.train()
-    offset = float(train.agg(F.avg("yield")).first()[0] or 0.0)
-    data = train.select(vector_of(F.col("counts"), md.features).alias("x"),
-                        (F.col("yield") - F.lit(offset)).alias("label")).persist()
-    learner = DecisionTreeRegressor(featuresCol="x", labelCol="residual", maxDepth=depth,
-                                    maxBins=max_bins, seed=seed)
-    fitted = [learner.fit(data.withColumnRenamed("label", "residual"))]
-    while len(fitted) < trees:
-        left = F.col("label") - F.col("prediction")
-        fitted.append(learner.fit(_ensemble(fitted, rate).transform(data).select("x", left.alias("residual"))))
-    data.unpersist()
-    model, path = _ensemble(fitted, rate), f"{out_dir}/boosted_trees"
-    model.write().overwrite().save(path)
-    return BoostedTrees(model, path, offset, list(md.features))
+                      rate: float = LEARNING_RATE) -> BoostedTrees:
+    """Fit on raw training counts, starting from the training mean, and write the trees' nodes."""
+    spark, train = md.table.sparkSession, md.train()
+    rows, mean = train.agg(F.count(F.lit(1)), F.avg("yield")).first()
+    offset = float(mean or 0.0)
+    place = spark.createDataFrame(list(enumerate(md.features)), "place int, feature string")
+    values = (long_counts(train).where(F.col("count") != 0).join(place, "feature")
+              .select(F.col("place").alias("feature"), F.col("count").cast("double").alias("value")))
+    binning = fit_bins(values, rows, len(md.features))
+    data = train.select(array_of(F.col("counts"), md.features).alias("x"), (F.col("yield") - F.lit(offset)).alias("y"))
+    nodes = boost(to_cells(data, binning, "x", "y"), binning, trees=trees, depth=depth, rate=rate,
+                  write=lambda df, name: write_parquet(df, f"{out_dir}/boosting/{name}"))
+    path = f"{out_dir}/boosted_trees"
+    write_parquet(spark.createDataFrame(nodes, "tree int, id int, value double, cover double, left int, right int, "
+                                               "feature int, threshold double"), path)
+    return BoostedTrees(nodes, path, offset, rate, list(md.features))
 
 
 def tree_summary(spark: SparkSession, bt: BoostedTrees) -> DataFrame:
     """One row per tree: weight, node count and the species it splits on."""
-    nodes = (spark.read.parquet(f"{bt.path}/data")
-             .select(F.col("treeID").alias("tree"), F.col("nodeData.split.featureIndex").alias("f")))
-    names = names_array(bt.features)
-    weights = spark.createDataFrame(list(enumerate(bt.model.treeWeights)), "tree int, weight double")
-    return (nodes.groupBy("tree")
-            .agg(F.count(F.lit(1)).alias("nodes"),
-                 F.array_sort(F.array_distinct(F.collect_list(
-                     F.when(F.col("f") >= 0, F.element_at(names, F.col("f") + 1))))).alias("split_features"))
-            .join(weights, "tree")
-            .select("tree", "weight", "nodes", "split_features", F.lit(bt.offset).alias("offset")))
+    name = F.when(F.col("feature") >= 0, F.element_at(names_array(bt.features), F.col("feature") + 1))
+    return (spark.read.parquet(bt.path).groupBy("tree")
+            .agg(F.lit(bt.rate).alias("weight"), F.count(F.lit(1)).alias("nodes"),
+                 F.array_sort(F.collect_set(name)).alias("split_features"))
+            .withColumn("offset", F.lit(bt.offset)))
 
 
 def _explained_samples(md: ModellingData, bt: BoostedTrees) -> DataFrame:
@@ -153,13 +125,12 @@ def _explained_samples(md: ModellingData, bt: BoostedTrees) -> DataFrame:
 
 def attributions(md: ModellingData, bt: BoostedTrees) -> DataFrame:
     """Tree SHAP per (test sample, species) with base value and prediction."""
-    paths = bt.paths(md.table.sparkSession)
-    return tree_shap(_explained_samples(md, bt), "x", bt.features, paths, offset=bt.offset)
+    return tree_shap(_explained_samples(md, bt), "x", bt.features, bt.paths(), offset=bt.offset)
 
 
 def mean_attributions(md: ModellingData, bt: BoostedTrees) -> DataFrame:
     """Signed and absolute mean attribution per species over all test samples."""
-    return mean_attribution(_explained_samples(md, bt), "x", bt.features, bt.paths(md.table.sparkSession))
+    return mean_attribution(_explained_samples(md, bt), "x", bt.features, bt.paths())
 
 
 def lowest_attribution(mean_attr: DataFrame, k: int = CANDIDATES) -> DataFrame:
