@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from verdant.llm.staging import written
 from verdant.llm.texts import flat_text, map_text, slices
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -298,7 +299,11 @@ class Encoder:
 
 
 def frequent_words(docs: DataFrame, special: Sequence[str], most: int, *, text: str = "text") -> list[str]:
-    """The ``most`` words of up to ``LEXICON_BYTES`` bytes that occur most often in the whole corpus."""
+    """The words of up to ``LEXICON_BYTES`` bytes that occur most often in the whole corpus, at most ``most``.
+
+    Words of about the same frequency are taken together or not at all, so that
+    no more than the result reaches the driver.
+    """
 
     def run(batches):
         for column in (b.column(0).slice(low, high - low) for b in batches
@@ -310,8 +315,15 @@ def frequent_words(docs: DataFrame, special: Sequence[str], most: int, *, text:
                                               pa.array(counts.values(), pa.int64())], names=["word", "n"])
 
     short = docs.select(text).mapInArrow(run, "word string, n long").where(F.octet_length("word") <= LEXICON_BYTES)
-    counted = short.groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in counted.where("n > 1").orderBy(F.desc("n"), "word").limit(most).collect()]
+    counted = written(short.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"), "word-counts")
+    level = F.floor(8 * F.log2("n")).cast("int")  # of at most 512; low frequencies have levels of their own
+    lowest, held = 512, 0
+    for r in sorted(counted.groupBy(level.alias("level")).count().collect(), key=lambda r: -r.level):
+        held += r["count"]
+        if held > most:
+            break
+        lowest = r.level
+    return [r.word for r in counted.where(level >= lowest).orderBy("word").collect()]
 
 
 def share_lexicon(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text", words: int = LEXICON_WORDS) -> str:

@@ -24,7 +24,10 @@ from verdant.llm.texts import SpanHasher, Words, flat_text, map_text, mix, runs,
 
 SYMBOLS = b"#*$%&|<>"
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-SENTENCE_ENDS = (".", "!", "?", ":", ";", '"', "'", ")", "…", "”", "’", "»", "。", "！", "？", "」")
+#: Marks after which a sentence may end, in European and East Asian scripts, Hindi and other scripts of India,
+#: Arabic and Urdu, Armenian, Tibetan, Burmese, Khmer and Ethiopic.
+SENTENCE_ENDS = (".", "!", "?", ":", ";", '"', "'", ")", "…", "”", "’", "»", "。", "！", "？", "」", "।", "॥",
+                 "؟", "؛", "۔", "։", "།", "၊", "။", "។", "៕", "።", "፧", "፨")
 LINKS_BETWEEN = ("|", "»", "›", "•", "·", ">")
 STOCK_PHRASES = (
     "accept cookies", "all rights reserved", "back to top", "click here", "cookie policy",

@@ -26,8 +26,9 @@ from verdant.llm.text_classifier import score, train
 from verdant.llm.texts import Words, flat_text, map_text, without
 
 DIGITS = 3  # of a probability; documents with equal ones share a rate
-TOLERANCE = 1e-3  # of the corpus: how little a step may still change
-MOST_STEPS = 500
+MET = 1e-3  # of each domain's target: how far off it may stay
+STILL = 1e-4  # of the squared error: if no step lowers it by more, no rates come closer
+MOST_STEPS = 200
 
 #: Share of the tokens that each domain of the labelled documents should have.
 DOMAIN_WEIGHTS = {"clean": 0.97, "junk": 0.02, "toxic": 0.01}
@@ -64,11 +65,14 @@ def _rate(steps: list[np.ndarray]) -> Column:
     return F.aggregate(rows, F.lit(1.0), lambda rate, step: F.greatest(F.lit(0.0), rate - dot(step)))
 
 
-def fit_rates(scored: DataFrame, weights: Mapping[str, float], keep: str) -> tuple[Column, dict[str, float]]:
-    """The rate of a row as an expression of its ``posteriors``, and the tokens that each domain should have.
+def fit_rates(scored: DataFrame, weights: Mapping[str, float],
+              keep: str) -> tuple[Column, dict[str, float], dict[str, float]]:
+    """The rate of a row as an expression of its ``posteriors``, and each domain's tokens as wanted and as reached.
 
     ``keep`` names the domain that keeps its present number of tokens; the
-    others are set in proportion to it.
+    others are set in proportion to it. Errors count in relation to a domain's
+    own target, so a small domain is met as closely as a large one. Both totals
+    differ only where no rates meet the targets.
     """
     domains = list(weights)
     alike = written(scored.groupBy("posteriors").agg(F.sum("tokens").alias("tokens")), "posteriors")
@@ -83,28 +87,27 @@ def fit_rates(scored: DataFrame, weights: Mapping[str, float], keep: str) -> tup
         found = np.array([x or 0.0 for x in found], float)
         return found[:len(p)], found[len(p):].reshape(len(p), len(p))
 
-    inverse = lambda gram: np.linalg.pinv(gram, rcond=1e-9, hermitian=True)
     now, gram = state([])
     if not gram.any():
-        return F.lit(1.0), dict.fromkeys(domains, 0.0)
-    total = np.trace(gram)
+        return F.lit(1.0), dict.fromkeys(domains, 0.0), dict.fromkeys(domains, 0.0)
     share = np.array([weights[d] for d in domains])
     wanted = share / weights[keep] * now[domains.index(keep)]
-    safe = inverse(gram)  # with this metric a step of length one never overshoots
-    miss = lambda at: (at - wanted) @ safe @ (at - wanted)
+    scale = np.maximum(wanted, MET * now.sum() / len(domains))
+    miss = lambda at: (((at - wanted) / scale) ** 2).sum()
+    short = np.diag(scale ** -2.0) / np.linalg.eigvalsh(gram / np.outer(scale, scale))[-1]  # never overshoots
     steps: list[np.ndarray] = []
-    while len(steps) < MOST_STEPS:
-        for metric in (inverse(gram), safe):
+    while len(steps) < MOST_STEPS and (np.abs(now - wanted) > MET * scale).any():
+        straight = np.linalg.pinv(gram, rcond=1e-9, hermitian=True)  # meets the targets if no further rate drops to zero
+        for metric in (straight, straight / 4, straight / 16, short):
             step = metric @ (now - wanted)
             after, active = state([*steps, step])
-            if miss(after) < miss(now) / 2:
+            if miss(after) < 0.9 * miss(now):
                 break
+        if miss(after) > (1 - STILL) * miss(now):
+            break
         steps.append(step)
-        still = np.abs(after - now).sum() <= TOLERANCE * total
         now, gram = after, active
-        if still:
-            return _rate(steps), dict(zip(domains, wanted.tolist()))
-    raise RuntimeError(f"the rates still change after {MOST_STEPS} steps")
+    return _rate(steps), dict(zip(domains, wanted.tolist())), dict(zip(domains, now.tolist()))
 
 
 def mix_domains(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, float], keep: str, *,
@@ -121,7 +124,7 @@ def mix_domains(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, floa
     names = without(docs, ["tokens", "posteriors", "rate", "copies", "_draw"])
     drawn = docs.select(*names, draw)
     scored = written(add_posteriors(drawn, labelled, list(weights), id=id, text=text, drop=drop), "domain-posteriors")
-    rate, _ = fit_rates(scored, weights, keep)
+    rate, _, _ = fit_rates(scored, weights, keep)
     copies = F.floor(F.col("rate") + F.col("_draw")).cast("int")
     return scored.withColumn("rate", rate).withColumn("copies", copies).drop("_draw")
 
