@@ -80,6 +80,20 @@ def test_strict_mode_loads_a_new_delivery_with_the_same_state(spark):
         assert _ids(spark, name) == [4, 5, 13, 20, 30, 40]
 
 
+def test_strict_mode_loads_a_value_moved_between_nullable_columns(spark):
+    store, files = _frames(spark)
+    loc, ns = run_folder(spark, "reload_case"), unique_name("trips")
+    name = T.create_store(spark, ns, "s", loc)
+    T.seed_store(store, name)
+    moved = lambda tip, tolls: files.withColumns({"tip_amount": F.lit(tip).cast("double"), "tolls_amount": F.lit(tolls).cast("double")})
+    for delivered in (moved(5, None), moved(None, 5), moved(None, 5)):
+        T.reload_year_strict(spark, delivered, ns, "s", 2023, f"{loc}/state", location=loc)
+    loaded = spark.table(name).where(F.col("trip_id").isin(10, 20)).select("tip_amount", "tolls_amount").collect()
+    assert [tuple(r) for r in loaded] == [(None, 5.0)] * 2
+    assert spark.read.json(f"{loc}/state/published").count() == 4  # two months, each loaded twice
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
+
+
 def test_strict_mode_without_a_first_month_changes_nothing(spark):
     store, files = _frames(spark)
     loc, ns = run_folder(spark, "reload_case"), unique_name("trips")

@@ -55,22 +55,22 @@ def append_rows(df: DataFrame, table: str) -> None:
     df.select(*target).write.insertInto(table, overwrite=False)
 
 
-def overwrite_partition(df: DataFrame, table: str, spec: dict[str, int]) -> None:
-    """Replace exactly the partition ``spec`` of ``table`` with ``df``'s rows.
+def overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Replace, in one write, those partitions of ``table`` that ``df`` has rows for; others stay.
 
-    A static partition spec replaces that one partition whatever the session's
-    overwrite mode, so no other partition can be touched by accident.
+    New files are moved into place together when the write ends. The overwrite
+    mode is set in a session of its own, so that the caller's keeps its settings.
     """
-    spark = df.sparkSession
-    data_cols = [c for c in spark.table(table).columns if c not in spec]
     view = f"_verdant_src_{uuid.uuid4().hex[:12]}"
-    df.select(*data_cols).createOrReplaceTempView(view)
+    df.select(*df.sparkSession.table(table).columns).createGlobalTempView(view)
+    session = df.sparkSession.newSession()
+    session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    shared = session.conf.get("spark.sql.globalTempDatabase")
     try:
-        parts = ", ".join(f"{quote_ident(k)} = {int(v)}" for k, v in spec.items())
-        cols = ", ".join(quote_ident(c) for c in data_cols)
-        spark.sql(f"INSERT OVERWRITE {quote_ident(table)} PARTITION ({parts}) SELECT {cols} FROM {view}")
+        session.table(f"{shared}.{view}").write.insertInto(table, overwrite=True)
     finally:
-        spark.catalog.dropTempView(view)
+        session.catalog.dropGlobalTempView(view)
+    df.sparkSession.catalog.refreshTable(table)
 
 
 def drop_partitions(spark: SparkSession, table: str, specs: Sequence[dict]) -> None:

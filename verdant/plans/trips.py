@@ -15,12 +15,12 @@ stopping at the first month without one. Two modes:
   outside the loaded months (or undated) are appended. A rerun appends those
   again, as a sequential delete-then-append would.
 * ``strict`` diverts every line not dated in its file's month to a
-  quarantine, stages and checks the rest, then publishes month by month,
-  recording each published month; it is idempotent and resumes after a stop.
+  quarantine, stages and checks the rest, then publishes and records all new or
+  changed months; it is idempotent and resumes after a stop.
 
-Months are replaced with static partition overwrites (one month each), so a
-stray row can never wipe a partition it happens to land in, and a loaded month
-left without rows is dropped rather than left stale.
+All loaded months are replaced in one write that holds no rows of other months,
+so a stray row can never wipe a partition it happens to land in, and a loaded
+month left without rows is dropped rather than left stale.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from verdant.functions.calendar import file_month, file_year, in_year, month_index
 from verdant.operators.ordering import row_number_by
 from verdant.operators.tables import (append_rows, create_if_missing, drop_partitions,
-                                      ensure_namespace, overwrite_partition, replace_table,
+                                      ensure_namespace, overwrite_partitions, replace_table,
                                       write_parquet)
 from verdant.sources.readers import read_table
 from verdant.sources.schemas import TRIP_COLUMNS
@@ -257,24 +257,13 @@ def _stage_incoming(files: DataFrame, year: int, months: list[int], path: str) -
     return staged
 
 
-def _publish_months(spark: SparkSession, staged: DataFrame, name: str, year: int,
-                    months: list[int], done=None, limit: int | None = None) -> list[int]:
-    """Replace each month's partition with its staged rows, dropping months left empty."""
-    counts = {r.pickup_mm: r.n for r in staged.where(F.col("pickup_yy") == year)
-              .groupBy("pickup_mm").agg(F.count(F.lit(1)).alias("n")).collect()}
-    published = []
-    for m in months:
-        if limit is not None and len(published) >= limit:
-            break
-        if counts.get(m, 0) > 0:
-            part = staged.where((F.col("pickup_yy") == year) & (F.col("pickup_mm") == m))
-            overwrite_partition(part, name, {"pickup_yy": year, "pickup_mm": m})
-        else:
-            drop_partitions(spark, name, [{"pickup_yy": year, "pickup_mm": m}])
-        published.append(m)
-        if done is not None:
-            done(m)
-    return published
+def _publish_months(spark: SparkSession, staged: DataFrame, name: str, year: int, months: list[int]) -> None:
+    """Replace all months with their staged rows in one write, and drop months left empty."""
+    rows = staged.where((F.col("pickup_yy") == year) & F.col("pickup_mm").isin(months))
+    full = {r.pickup_mm for r in rows.select("pickup_mm").distinct().collect()}
+    if full:
+        overwrite_partitions(rows, name)
+    drop_partitions(spark, name, [{"pickup_yy": year, "pickup_mm": m} for m in months if m not in full])
 
 
 def _progress_path(state_dir: str) -> str:
@@ -298,8 +287,12 @@ def published_months(spark: SparkSession, state_dir: str, year: int) -> dict[int
 
 
 def _deliveries(staged: DataFrame, months: list[int]) -> dict[int, str]:
-    """A digest of each month's delivered lines: their number and the sum of their hashes."""
-    line = F.xxhash64("file_name", "file_row", *TRIP_COLS).cast("decimal(20,0)")
+    """A digest of each month's delivered lines: their number and the sum of their hashes.
+
+    The hash passes over nulls, so it also takes whether each value is null.
+    """
+    values = [F.col(c) for c in ("file_name", "file_row", *TRIP_COLS)]
+    line = F.xxhash64(*values, *[v.isNull() for v in values]).cast("decimal(20,0)")
     rows = staged.groupBy("file_mm").agg(F.count(F.lit(1)).alias("n"), F.sum(line).alias("h")).collect()
     return {m: "0" for m in months} | {r.file_mm: f"{r.n}:{r.h}" for r in rows}
 
@@ -309,8 +302,8 @@ def reload_year_strict(spark: SparkSession, files: DataFrame, namespace: str, ta
                        max_months: int | None = None, months: list[int] | None = None) -> ReloadResult:
     """Idempotent, resumable reload that diverts lines not dated in their file's month.
 
-    Lines are staged and checked before anything is published; each published
-    month is recorded under ``state_dir`` with a digest of its delivered lines. A
+    Lines are staged and checked before anything is published, and all months are
+    published in one write. Each is then recorded under ``state_dir`` with a digest of its delivered lines. A
     later run with the same ``state_dir`` skips months whose delivery is the
     recorded one, so a stopped run resumes without loss or duplicates, and loads
     corrected and late files. ``max_months`` publishes at most that many months
@@ -335,11 +328,12 @@ def reload_year_strict(spark: SparkSession, files: DataFrame, namespace: str, ta
     done_before = published_months(spark, state_dir, year)
     todo = [m for m in months if done_before.get(m) != delivered[m]]
 
-    def record(m: int) -> None:
-        row = spark.createDataFrame([(year, m, delivered[m], dt.datetime.now())], PROGRESS)
-        row.coalesce(1).write.mode("append").json(_progress_path(state_dir))
-
-    _publish_months(spark, staged, name, year, todo, done=record, limit=max_months)
+    todo = todo[:max_months]
+    if todo:
+        _publish_months(spark, staged, name, year, todo)
+        now = dt.datetime.now()
+        rows = spark.createDataFrame([(year, m, delivered[m], now) for m in todo], PROGRESS)
+        rows.coalesce(1).write.mode("append").json(_progress_path(state_dir))
     return ReloadResult(months, store_counts(spark, name, year), quarantine)
 
 
