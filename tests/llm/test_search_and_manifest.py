@@ -143,3 +143,21 @@ def test_frequent_words_are_bounded_and_the_most_frequent(spark):
 def test_sentences_of_other_scripts_are_kept(spark, mark):
     line = " ".join(f"शब्द{i}" for i in range(30)) + mark
     assert clean_lines(spark.createDataFrame([(line,)], "text string")).first().kept
+
+
+def test_columns_named_like_a_step_pass_through(spark):
+    from verdant.llm.shards import shard_by_bytes
+    from verdant.llm.simhash import add_fingerprints, group_fingerprints
+    extra = ["block", "place", "offset", "text_place", "id_place", "_print", "_own", "root"]
+    docs = spark.range(40).select(F.col("id").alias("doc_id"), F.concat(F.lit("text no "), "id").alias("text"),
+                                  *[F.lit(c).alias(c) for c in extra])
+    for found in (shard_by_bytes(docs, 3), group_fingerprints(add_fingerprints(docs))):
+        assert found.count() == 40 and found.select(*extra).distinct().collect() == [tuple(extra)]
+        assert found.where("text = concat('text no ', doc_id)").count() == 40
+
+
+def test_stages_take_an_empty_table(spark, data_dir):
+    import corpus_pipeline
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, data_dir).count() == 0

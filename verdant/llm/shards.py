@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verdant.llm.staging import written
-from verdant.llm.texts import without
+from verdant.llm.texts import set_aside, without
 
 SHARDS = 24
 STEP_BITS = 12  # each round splits an open range into 2 ** 12
@@ -101,8 +101,8 @@ def shard_by_bytes(docs: DataFrame, shards: int = SHARDS, *, id: str = "doc_id",
     repeat whole share a place, so they stay together. With fewer rows than
     shards some shards are empty. Columns named like a result are replaced.
     """
-    names = without(docs, ["size", "shard", "slot", "text_place", "id_place"])
-    sized = docs.select(*[docs[c] for c in names], _text_place(text).alias("text_place"),
+    aside, back = set_aside(docs, without(docs, ["size", "shard", "slot"]))
+    sized = docs.select(*aside, _text_place(text).alias("text_place"),
                         _id_place(id).alias("id_place"),
                         (F.coalesce(F.octet_length(text), F.lit(0)) + ROW_BYTES).cast("long").alias("size"))
     places = written(sized.select("text_place", "id_place", "size"), "shard-places")
@@ -116,7 +116,7 @@ def shard_by_bytes(docs: DataFrame, shards: int = SHARDS, *, id: str = "doc_id",
     return (sized.withColumns({"shard": shard, "block": block})
             .withColumn("place", F.row_number().over(inside))
             .join(offsets, ["shard", "block"])
-            .select(*names, "size", "shard", (F.col("offset") + F.col("place") - 1).alias("slot")))
+            .select(*back, "size", "shard", (F.col("offset") + F.col("place") - 1).alias("slot")))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

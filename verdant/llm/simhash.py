@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from verdant.llm.components import connected_components
 from verdant.llm.staging import written
-from verdant.llm.texts import Words, flat_text, join_spans, map_text, without
+from verdant.llm.texts import Words, flat_text, join_spans, map_text, set_aside, without
 
 SHINGLE_WORDS = 4
 MOST_BITS = 4
@@ -134,14 +134,15 @@ def group_fingerprints(prints: DataFrame, *, id: str = "doc_id", most_bits: int
     null id counts only where a component has no other. An input column named
     ``component_id`` is replaced.
     """
-    names = without(prints, ["component_id"])
+    aside, back = set_aside(prints, without(prints, ["component_id"]))
     distinct = written(prints.groupBy("fingerprint").agg(F.min(id).alias("least_id")), "fingerprints")
     roots = connected_components(close_links(distinct, most_bits))
     rooted = (distinct.join(roots, distinct.fingerprint == roots.node, "left")
               .select("fingerprint", "least_id", F.coalesce("root", "fingerprint").alias("root")))
     least = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
     known = rooted.join(least, "root").select(F.col("fingerprint").alias("_print"), "component_id")
-    return prints.select(*names).join(known, prints.fingerprint == F.col("_print")).select(*names, "component_id")
+    return (prints.select(*aside, F.col("fingerprint").alias("_own")).join(known, F.col("_own") == F.col("_print"))
+            .select(*back, "component_id"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

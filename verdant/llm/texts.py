@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
@@ -172,6 +173,12 @@ def without(df: DataFrame, names: Sequence[str]) -> list[str]:
     return [c for c in df.columns if c.lower() not in taken]
 
 
+def set_aside(df: DataFrame, names: Sequence[str]) -> tuple[list, list]:
+    """Columns under names of their own, so that they can't clash with a job's, and the same named as before."""
+    return ([df[f"`{c}`"].alias(f"_in{i}") for i, c in enumerate(names)],
+            [F.col(f"_in{i}").alias(c) for i, c in enumerate(names)])
+
+
 def map_text(df: DataFrame, text: str, fields: Sequence[T.StructField],
              start: Callable[[], Callable[[pa.RecordBatch], list]], *,
              drop: Sequence[str] = (), slice_bytes: int = SLICE_BYTES) -> DataFrame:
