@@ -2,7 +2,10 @@
 
 Each stage is a function of (spark, docs, data_dir). ``run`` writes what a stage
 returns to a new shared folder, and the next stage reads it from there. All but
-the last return the columns of the documents table.
+the last return the columns of the documents table. A null or blank text fails
+the quality rules, so later stages meet one only in documents given to them
+directly: near copies of each other there, left as they are by the others, and
+without token ids at the end. An empty table passes through all stages.
 """
 
 from __future__ import annotations
