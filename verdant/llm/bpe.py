@@ -34,7 +34,7 @@ from verdant.llm.texts import flat_text, map_text, slices
 VOCABULARY_FILE = "byte_bpe_50k.json"
 LEXICON_WORDS = 100_000
 LEXICON_BYTES = 32  # of a word; compiling takes memory on the driver for each byte
-SLICE_BYTES = 2 << 20  # of text that shares one list of distinct words
+SLICE_BYTES = 1 << 20  # of text that shares one list of distinct words
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # Unicode's White_Space
 _WORDS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: The split that byte-level BPE vocabularies of this kind are trained with.

@@ -15,15 +15,13 @@ import sys
 from collections.abc import Mapping
 
 import numpy as np
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from verdant.llm.staging import written
 from verdant.llm.text_classifier import score, train
-from verdant.llm.texts import Words, flat_text, map_text, without
+from verdant.llm.texts import without
 
 DIGITS = 3  # of a probability; documents with equal ones share a rate
 MET = 1e-3  # of each domain's target: how far off it may stay
@@ -47,11 +45,8 @@ def add_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str], *,
     flags = labelled.select(id, *[(F.col("domain") == d).cast("int").alias(f"_{i}") for i, d in enumerate(domains)])
     model = train(docs, flags, [f"_{i}" for i in range(len(domains))], id=id, text=text)
 
-    def count():
-        return lambda part: [pa.array(Words(*flat_text(part.column(text))).counts, pa.int64())]
-
-    scored = score(docs, model, text=text, name="posteriors")
-    counted = map_text(scored, text, [T.StructField("tokens", T.LongType())], count, drop=drop)
+    words = F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    counted = score(docs.withColumn("tokens", words), model, text=text, name="posteriors", drop=drop)
     total = F.aggregate("posteriors", F.lit(0.0), lambda a, x: a + x)
     return counted.withColumn("posteriors", F.transform("posteriors", lambda x: F.round(x / total, DIGITS)))
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 _WINDOW_BASES = (0xC2B2AE3D27D4EB4F, 0xA0761D6478BD642F)
 
@@ -199,6 +199,7 @@ def map_text(df: DataFrame, text: str, fields: Sequence[T.StructField],
                 part = batch.slice(low, high - low)
                 yield pa.RecordBatch.from_arrays([part.column(c) for c in passed] + work(part),
                                                  names=passed + names)
+        pa.default_memory_pool().release_unused()  # the worker process lives on
 
     needed = list(dict.fromkeys([*passed, *drop, text]))
     return df.select(*[df[c] for c in needed]).mapInArrow(run, schema)
