@@ -23,6 +23,7 @@ CASES = [
     ("reload_year_strict_query", S.RELOAD_YEAR_STRICT),
     ("reload_year_resume_query", S.RELOAD_YEAR_RESUME),
     ("reload_year_preview_query", S.RELOAD_YEAR_PREVIEW),
+    ("redelivery_changes_query", S.REDELIVERY_CHANGES),
 ]
 
 

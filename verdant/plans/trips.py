@@ -343,6 +343,27 @@ def with_redeliveries(files: DataFrame, late: DataFrame) -> DataFrame:
     return files.join(late.select("file_name").distinct(), "file_name", "left_anti").unionByName(late)
 
 
+def redelivery_changes(files: DataFrame, late: DataFrame) -> DataFrame:
+    """Trips whose lines differ between a redelivered file and the earlier file of its name.
+
+    ``changed_columns`` names the columns whose distinct values differ. Repeated
+    lines are counted per distinct line first, so only those meet in one place.
+    """
+    earlier = files.join(late.select("file_name").distinct(), "file_name", "left_semi")
+    sides = (earlier.select("file_name", *TRIP_COLS, F.lit(1).alias("old"), F.lit(0).alias("new"))
+             .unionByName(late.select("file_name", *TRIP_COLS, F.lit(0).alias("old"), F.lit(1).alias("new"))))
+    lines = sides.groupBy("file_name", *TRIP_COLS).agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+    others = [c for c in TRIP_COLS if c != "trip_id"]
+    values = lambda side, c: F.array_sort(F.collect_set(F.when(F.col(side) > 0, F.struct(c))))
+    trips = lines.groupBy("file_name", "trip_id").agg(
+        F.sum("old").alias("old_lines"), F.sum("new").alias("new_lines"), F.max(F.col("old") != F.col("new")).alias("differs"),
+        F.array_compact(F.array(*[F.when(values("old", c) != values("new", c), c) for c in others])).alias("columns"))
+    change = (F.when(F.col("old_lines") == 0, "added").when(F.col("new_lines") == 0, "withdrawn").otherwise("changed"))
+    return trips.where("differs").select(
+        "file_name", "trip_id", change.alias("change"), "old_lines", "new_lines",
+        F.when(change == "changed", F.col("columns")).otherwise(F.array().cast("array<string>")).alias("changed_columns"))
+
+
 def _after_reload(store: DataFrame, files: DataFrame, year: int) -> DataFrame:
     """Pickup, origin and file month of every record a ``keep``-mode reload would leave."""
     months = available_months(files, year)
@@ -462,6 +483,10 @@ def trip_store_month_audit_query(spark: SparkSession, data_dir: str) -> DataFram
     return store_month_audit(trip_store(spark, data_dir), trip_files(spark, data_dir), YEAR)
 
 
+def redelivery_changes_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return redelivery_changes(trip_files(spark, data_dir), read_table(spark, data_dir, "trip_redeliveries"))
+
+
 def reload_year_redelivery_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after a strict reload and a second one over corrected and late files."""
     ns, table, location = _seeded_store(spark, data_dir, "reload_year_redelivery")

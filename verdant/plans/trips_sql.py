@@ -114,3 +114,24 @@ SELECT coalesce(b.yy, a.yy) AS yy, coalesce(b.mm, a.mm) AS mm,
        coalesce(b.n, 0) AS records_before, coalesce(a.n, 0) AS records_after
 FROM b FULL OUTER JOIN a ON b.yy IS NOT DISTINCT FROM a.yy AND b.mm IS NOT DISTINCT FROM a.mm
 WHERE coalesce(b.n, 0) <> coalesce(a.n, 0)"""
+
+_VALUES = "list_sort(list(DISTINCT {{'v': {c}}}) FILTER (side = '{side}'))"
+_CHANGED = ", ".join(
+    f"CASE WHEN {_VALUES.format(c=c, side='old')} IS DISTINCT FROM {_VALUES.format(c=c, side='new')} THEN '{c}' END"
+    for c in _COLS.replace(" ", "").split(",") if c != "trip_id")
+
+REDELIVERY_CHANGES = f"""
+WITH v AS (
+  SELECT 'old' AS side, file_name, {_COLS} FROM trip_files
+  WHERE file_name IN (SELECT file_name FROM trip_redeliveries)
+  UNION ALL SELECT 'new', file_name, {_COLS} FROM trip_redeliveries),
+t AS (
+  SELECT file_name, trip_id, count(*) FILTER (side = 'old') AS old_lines, count(*) FILTER (side = 'new') AS new_lines,
+         list_sort(list(row({_COLS})) FILTER (side = 'old')) AS old_rows,
+         list_sort(list(row({_COLS})) FILTER (side = 'new')) AS new_rows, [{_CHANGED}] AS changed
+  FROM v GROUP BY file_name, trip_id)
+SELECT file_name, trip_id,
+       CASE WHEN old_lines = 0 THEN 'added' WHEN new_lines = 0 THEN 'withdrawn' ELSE 'changed' END AS change,
+       old_lines, new_lines,
+       CASE WHEN old_lines = 0 OR new_lines = 0 THEN [] ELSE list_filter(changed, lambda c: c IS NOT NULL) END AS changed_columns
+FROM t WHERE old_rows IS DISTINCT FROM new_rows"""
