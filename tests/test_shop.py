@@ -16,6 +16,7 @@ CASES = [
     ("typed_product_insert_query", S.TYPED_PRODUCT_INSERT),
     ("load_shop_tables_query", S.LOAD_SHOP_TABLES),
     ("customer_order_summary_query", S.CUSTOMER_ORDER_SUMMARY),
+    ("customer_cohort_orders_query", S.CUSTOMER_COHORT_ORDERS),
     ("shop_key_violations_query", S.SHOP_KEY_VIOLATIONS),
     ("orders_unknown_customer_query", S.ORDERS_UNKNOWN_CUSTOMER),
     ("declared_type_violations_query", S.DECLARED_TYPE_VIOLATIONS),

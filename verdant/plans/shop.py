@@ -251,6 +251,32 @@ def customer_order_summary_query(spark: SparkSession, data_dir: str) -> DataFram
     return order_summary(spark.table(loaded["customers"].table), spark.table(loaded["orders"].table))
 
 
+def cohort_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Orders of the customers registered in each month, by months since then.
+
+    Orders are added up per customer and month first, so one customer with very
+    many orders costs no task more than others.
+    """
+    month = lambda date: 12 * F.year(date) + F.month(date)
+    dated = customers.where(F.col("registration_date").isNotNull()).select(
+        "customer_id", F.trunc("registration_date", "month").alias("cohort_month"))
+    sizes = dated.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("customers"))
+    monthly = (orders.where(F.col("order_date").isNotNull()).groupBy("customer_id", month("order_date").alias("month"))
+               .agg(F.count(F.lit(1)).alias("orders"), F.sum("order_amount").alias("amount")))
+    since = (F.col("month") - month("cohort_month")).cast("int")
+    active = (monthly.join(dated, "customer_id").withColumn("months_since", since).where("months_since >= 0")
+              .groupBy("cohort_month", "months_since")
+              .agg(F.count(F.lit(1)).alias("active_customers"), F.sum("orders").alias("orders"),
+                   F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(20,2)").alias("total_amount")))
+    return active.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "customers", "active_customers", "orders", "total_amount")
+
+
+def customer_cohort_orders_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    loaded = load_shop(spark, data_dir, unique_name("shop"), run_folder(spark, "customer_cohort_orders"))
+    return cohort_orders(spark.table(loaded["customers"].table), spark.table(loaded["orders"].table))
+
+
 def shop_key_violations_query(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = [key_violations(read_table(spark, data_dir, s.raw), s) for s in SPECS]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])

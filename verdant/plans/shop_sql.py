@@ -128,3 +128,15 @@ SELECT c.customer_id, count(o.order_id) AS orders,
 FROM c LEFT JOIN o ON o.customer_id = c.customer_id
 GROUP BY c.customer_id
 """
+
+CUSTOMER_COHORT_ORDERS = f"""
+WITH c AS ({TYPED_CUSTOMER_INSERT}), o AS ({TYPED_ORDER_INSERT}),
+k AS (SELECT customer_id, date_trunc('month', registration_date)::DATE AS cohort_month
+      FROM c WHERE registration_date IS NOT NULL),
+j AS (SELECT k.cohort_month, datediff('month', k.cohort_month, o.order_date) AS months_since, o.*
+      FROM k JOIN o ON o.customer_id = k.customer_id WHERE o.order_date >= k.cohort_month)
+SELECT cohort_month, months_since, (SELECT count(*) FROM k WHERE k.cohort_month = j.cohort_month) AS customers,
+       count(DISTINCT customer_id) AS active_customers, count(*) AS orders,
+       coalesce(sum(order_amount), 0)::DECIMAL(20, 2) AS total_amount
+FROM j GROUP BY cohort_month, months_since
+"""
