@@ -1,11 +1,10 @@
 """Exact and approximate quantiles, whole-table or per group.
 
-Exact quantiles use Spark's ``percentile`` aggregate, which interpolates
-linearly at position ``(n - 1) * q`` of the sorted values. Its buffer is a
-value-to-count map that is merged map-side before the shuffle, so a hot group
-costs memory in proportion to its *distinct* values, not its rows. Where a
-group may hold very many distinct values, the approximate variant keeps a
-fixed-size sketch per group with a stated rank error instead.
+Exact quantiles interpolate linearly at position ``(n - 1) * q`` of the sorted
+values. A small sketch first names a narrow range of values around each
+quantile. One more pass counts the rows per distinct value inside these ranges
+and only the rows between them, so no task holds all distinct values of a
+table or of a hot group. The approximate variant stops after the sketch.
 """
 
 from __future__ import annotations
@@ -15,6 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+ACCURACY = 10_000  # a sketch's ranks are off by at most 1/ACCURACY of the rows
+MARGIN = 4 / ACCURACY  # half the width of a range: the sketch's error, and rounded positions
+# Up to this many rows a rounded position can lie outside the range, so every value is counted.
+FEW_ROWS = ACCURACY
+
 
 def not_null(cols: Sequence[str]) -> Column:
     """True when none of ``cols`` is null."""
@@ -24,56 +28,91 @@ def not_null(cols: Sequence[str]) -> Column:
     return cond
 
 
+def _ranges(qs: Sequence[float]) -> Column:
+    """Of the column ``_v``: rows, filled rows, and the bounds of a range around each quantile."""
+    edges = [min(max(q + side, 0.0), 1.0) for q in qs for side in (-MARGIN, MARGIN)]
+    return F.struct(F.count(F.lit(1)).alias("rows"), F.count("_v").alias("n"),
+                    F.percentile_approx("_v", F.array(*[F.lit(e) for e in edges]), ACCURACY).alias("edges"))
+
+
+def _selected(values: DataFrame, keys: Sequence[str], qs: Sequence[float]) -> DataFrame:
+    """Exact quantiles ``_q0``, ``_q1``, ... per group, from values ``_v`` with their group's ``_s``."""
+    above_low = sum((F.when(F.col("_v") >= F.col("_s.edges")[2 * i], 1).otherwise(0)
+                     for i in range(len(qs))), F.lit(0))
+    above_high = sum((F.when(F.col("_v") > F.col("_s.edges")[2 * i + 1], 1).otherwise(0)
+                      for i in range(len(qs))), F.lit(0))
+    # A value lies in a range when it has passed more lower than upper bounds.
+    counted = F.when((F.col("_s.n") <= FEW_ROWS) | (above_low > above_high), F.col("_v"))
+    runs = (values.where(F.col("_v").isNotNull())
+            .select(*keys, F.col("_s.n").alias("_n"), (above_low + above_high).alias("_part"),
+                    counted.alias("_v"))
+            .groupBy(*keys, "_n", "_part", "_v").agg(F.count(F.lit(1)).alias("_c")))
+    order = Window.partitionBy(*keys).orderBy("_part", "_v").rowsBetween(Window.unboundedPreceding, 0)
+    runs = runs.withColumn("_end", F.sum("_c").over(order))
+
+    def value_at(rank: Column) -> Column:
+        found = (rank >= F.col("_end") - F.col("_c")) & (rank < F.col("_end"))
+        return F.max(F.when(found, F.col("_v")))
+
+    picked = []
+    for i, q in enumerate(qs):
+        position = (F.col("_n") - 1) * F.lit(float(q))
+        picked += [value_at(F.floor(position)).alias(f"_lo{i}"), value_at(F.ceil(position)).alias(f"_hi{i}"),
+                   F.max(position - F.floor(position)).alias(f"_part{i}")]
+    found = runs.groupBy(*keys).agg(*picked)
+
+    def between(i: int) -> Column:
+        low, high, part = F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col(f"_part{i}")
+        outside = F.raise_error(F.lit("a quantile lies outside the range of its sketch"))
+        # Interpolating between equal values can land just beside them.
+        return (F.when(part.isNull(), F.lit(None))
+                 .when(low.isNull() | high.isNull(), outside.cast("double"))
+                 .when((part == 0) | (low == high), low)
+                 .otherwise((F.lit(1.0) - part) * low + part * high).cast("double"))
+
+    return found.select(*keys, *[between(i).alias(f"_q{i}") for i in range(len(qs))])
+
+
 def quantiles(df: DataFrame, value: str, qs: Sequence[float], names: Sequence[str]) -> DataFrame:
-    """One row of exact, interpolated quantiles of ``value`` over all non-null values."""
-    arr = F.percentile(F.col(value), F.array(*[F.lit(float(q)) for q in qs]))
-    return df.agg(arr.alias("_q")).select(*[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+    """One row of exact, interpolated quantiles of ``value`` over all non-null values.
+
+    All are null when there is no value. ``qs`` ascend.
+    """
+    values = df.select(F.col(value).alias("_v"))
+    ranges = values.select(_ranges(qs).alias("_s")).scalar()
+    found = _selected(values.withColumn("_s", ranges), [], qs)
+    return found.select(*[F.col(f"_q{i}").alias(n) for i, n in enumerate(names)])
 
 
 def quantile_scalar(df: DataFrame, value: str, q: float) -> Column:
     """The exact quantile of ``value`` as a scalar subquery column (evaluated once, lazily)."""
-    return df.select(F.percentile(F.col(value), F.lit(float(q)))).scalar()
+    return quantiles(df, value, [q], ["quantile"]).scalar()
 
 
 def group_quantile(df: DataFrame, keys: Sequence[str], value: str, q: float, *,
                    out: str = "quantile", null_if_any_missing: bool = True,
-                   count_name: str = "rows", method: str = "percentile") -> DataFrame:
+                   count_name: str = "rows") -> DataFrame:
     """Exact quantile of ``value`` per group of ``keys``.
 
     Rows with a null key belong to no group. With ``null_if_any_missing`` a
     group that holds a null value gets a null quantile, and ``count_name``
-    counts all its rows; otherwise only non-null values are counted and used.
-    ``method="buckets"`` computes the same values with ``bucketed_group_quantile``
-    for groups with very many distinct values.
+    counts all its rows; otherwise only non-null values are counted and used,
+    and groups without any are left out.
     """
-    if method == "buckets":
-        keyed = df.where(not_null(keys))
-        counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"),
-                                          F.count(F.col(value)).alias("_filled"))
-        exact = bucketed_group_quantile(keyed, keys, value, q, out="_q")
-        both = counts.join(exact, list(keys), "left")
-        if null_if_any_missing:
-            return both.select(*keys, F.col("_rows").alias(count_name),
-                               F.when(F.col("_filled") == F.col("_rows"), F.col("_q")).alias(out))
-        return both.where(F.col("_filled") > 0).select(*keys, F.col("_filled").alias(count_name),
-                                                       F.col("_q").alias(out))
-    if method != "percentile":
-        raise ValueError(f"unknown quantile method {method!r}")
-    pct = F.percentile(F.col(value), F.lit(float(q)))
+    keys = list(keys)
+    values = df.where(not_null(keys)).select(*keys, F.col(value).alias("_v"))
+    groups = values.groupBy(*keys).agg(_ranges([q]).alias("_s"))
+    complete = F.col("_s.n") == F.col("_s.rows") if null_if_any_missing else F.col("_s.n") > 0
+    found = _selected(values.join(groups.where(complete), keys), keys, [q])
     if null_if_any_missing:
-        rows = F.count(F.lit(1))
-        pct = F.when(F.count(F.col(value)) == rows, pct)
-    else:
-        rows = F.count(F.col(value))
-    grouped = df.where(not_null(keys)).groupBy(*keys).agg(rows.alias(count_name), pct.alias(out))
-    if not null_if_any_missing:
-        grouped = grouped.where(F.col(count_name) > 0)
-    return grouped
+        return groups.join(found, keys, "left").select(*keys, F.col("_s.rows").alias(count_name),
+                                                       F.col("_q0").alias(out))
+    return groups.join(found, keys).select(*keys, F.col("_s.n").alias(count_name), F.col("_q0").alias(out))
 
 
 def approx_group_quantile(df: DataFrame, keys: Sequence[str], value: str, q: float, *,
                           out: str = "quantile", count_name: str = "rows",
-                          accuracy: int = 10_000, keep_null_keys: bool = False) -> DataFrame:
+                          accuracy: int = ACCURACY, keep_null_keys: bool = False) -> DataFrame:
     """Approximate quantile per group with rank error at most ``1/accuracy`` of the group size.
 
     The result is always one of the group's values. Only non-null values count;
@@ -84,52 +123,3 @@ def approx_group_quantile(df: DataFrame, keys: Sequence[str], value: str, q: flo
                 .groupBy(*keys)
                 .agg(F.count(F.col(value)).alias(count_name),
                      F.percentile_approx(F.col(value), float(q), accuracy).alias(out)))
-
-
-def _holds(rank: str, first: str, count: str) -> Column:
-    """True when 0-based ``rank`` falls in the run of ``count`` ranks starting at ``first``."""
-    return (F.col(rank) >= F.col(first)) & (F.col(rank) < F.col(first) + F.col(count))
-
-
-def bucketed_group_quantile(df: DataFrame, keys: Sequence[str], value: str, q: float, *,
-                            out: str = "quantile", buckets: int = 1024,
-                            accuracy: int = 10_000) -> DataFrame:
-    """Exact, interpolated ``q`` quantile per group of the non-null values, for groups
-    whose distinct values are too many for one task.
-
-    Each group's values are cut into about ``buckets`` ranges at approximate
-    quantiles; bucket sizes and their running offsets are small aggregates. Only
-    the one or two buckets holding the target ranks are then examined, counted
-    per distinct value, so neither a hot group nor a value repeated a billion
-    times is ever gathered row by row in one task. Rows with a null key are left out.
-    """
-    fractions = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
-    base = df.where(not_null(keys) & F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
-    stats = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
-                                    F.percentile_approx("_v", fractions, accuracy).alias("_bounds"))
-    tagged = base.join(stats, list(keys)).withColumn(
-        "_b", F.size(F.filter("_bounds", lambda x: x < F.col("_v"))))
-
-    sizes = tagged.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.withColumn("_start", F.coalesce(F.sum("_c").over(earlier), F.lit(0)))
-    pos = (F.col("_n") - 1) * F.lit(float(q))
-    ranks = stats.select(*keys, pos.alias("_pos"), F.floor(pos).cast("long").alias("_lo"),
-                         F.ceil(pos).cast("long").alias("_hi"))
-    targets = sizes.join(ranks, list(keys)).where(
-        _holds("_lo", "_start", "_c") | _holds("_hi", "_start", "_c"))
-
-    values = (tagged.join(targets.select(*keys, "_b", "_start", "_lo", "_hi", "_pos"), list(keys) + ["_b"])
-                    .groupBy(*keys, "_b", "_start", "_lo", "_hi", "_pos", "_v")
-                    .agg(F.count(F.lit(1)).alias("_cv")))
-    within = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    values = values.withColumn("_from", F.col("_start") + F.coalesce(F.sum("_cv").over(within), F.lit(0)))
-    picked = values.groupBy(*keys).agg(
-        F.max(F.when(_holds("_lo", "_from", "_cv"), F.col("_v"))).alias("_vlo"),
-        F.max(F.when(_holds("_hi", "_from", "_cv"), F.col("_v"))).alias("_vhi"),
-        F.first("_pos").alias("_pos"), F.first("_lo").alias("_lo"))
-    frac = F.col("_pos") - F.col("_lo")
-    # Interpolating between equal values can land just beside them.
-    result = F.when((frac == 0) | (F.col("_vlo") == F.col("_vhi")), F.col("_vlo")).otherwise(
-        (F.lit(1.0) - frac) * F.col("_vlo") + frac * F.col("_vhi"))
-    return picked.select(*keys, result.alias(out))

@@ -7,10 +7,10 @@ has an unreadable yield, or that have a null grouping value, fall back to the
 0.8 quantile of every readable yield in the table. A sample is labelled 1 when
 its yield is at or above its threshold.
 
-Plan shape: one scan; the group quantiles are a partially aggregated
-``percentile`` (one row per group), joined back by plain equality so null keys
-match nothing; the table-wide quantile is a scalar subquery. Adaptive
-execution broadcasts the group table when its measured size is small.
+Plan shape: the group quantiles (one row per group) are joined back by plain
+equality, so null keys match nothing; the table-wide quantile is a scalar
+subquery. Adaptive execution broadcasts the group table when its measured size
+is small.
 """
 
 from __future__ import annotations
@@ -59,9 +59,9 @@ def global_yield_quantiles(meta: DataFrame) -> DataFrame:
     return quantiles(with_yield(meta), "yield", REPORT_QS, ("q50", "q80", "q90"))
 
 
-def group_thresholds(meta: DataFrame, q: float = THRESHOLD_Q, method: str = "percentile") -> DataFrame:
+def group_thresholds(meta: DataFrame, q: float = THRESHOLD_Q) -> DataFrame:
     """Exact ``q`` quantile of yield per group; null when the group has an unreadable yield."""
-    return group_quantile(with_yield(meta), GROUP_KEYS, "yield", q, out="yield_threshold", method=method)
+    return group_quantile(with_yield(meta), GROUP_KEYS, "yield", q, out="yield_threshold")
 
 
 def approx_group_thresholds(meta: DataFrame, q: float = THRESHOLD_Q, accuracy: int = 10_000) -> DataFrame:
@@ -71,32 +71,26 @@ def approx_group_thresholds(meta: DataFrame, q: float = THRESHOLD_Q, accuracy: i
                                  out="yield_threshold", accuracy=accuracy)
 
 
-def join_group_thresholds(meta: DataFrame, q: float = THRESHOLD_Q,
-                          method: str = "percentile") -> DataFrame:
-    """Each row with its group's threshold; plain equality, so null keys get none.
-
-    ``method="buckets"`` switches the exact group quantile to the bucketed
-    computation, for groups with very many distinct yields.
-    """
+def join_group_thresholds(meta: DataFrame, q: float = THRESHOLD_Q) -> DataFrame:
+    """Each row with its group's threshold; plain equality, so null keys get none."""
     y = with_yield(meta)
-    thr = group_quantile(y, GROUP_KEYS, "yield", q, out="group_threshold", method=method).drop("rows")
+    thr = group_quantile(y, GROUP_KEYS, "yield", q, out="group_threshold").drop("rows")
     return y.join(thr, list(GROUP_KEYS), "left")
 
 
-def fill_group_thresholds(meta: DataFrame, q: float = THRESHOLD_Q,
-                          method: str = "percentile") -> DataFrame:
+def fill_group_thresholds(meta: DataFrame, q: float = THRESHOLD_Q) -> DataFrame:
     """Group threshold, or the whole-table quantile where the group gives none."""
-    joined = join_group_thresholds(meta, q, method)
+    joined = join_group_thresholds(meta, q)
     overall = quantile_scalar(with_yield(meta), "yield", q)
     return joined.withColumn("yield_threshold", F.coalesce(F.col("group_threshold"), overall))
 
 
-def label_samples(meta: DataFrame, q: float = THRESHOLD_Q, method: str = "percentile") -> DataFrame:
+def label_samples(meta: DataFrame, q: float = THRESHOLD_Q) -> DataFrame:
     """Every metadata row with ``yield``, ``yield_threshold`` and ``yield_category``.
 
     ``yield_location`` comes out with its separators normalised to commas.
     """
-    filled = fill_group_thresholds(meta, q, method)
+    filled = fill_group_thresholds(meta, q)
     category = F.when(F.col("yield") >= F.col("yield_threshold"), 1).otherwise(0).cast("int")
     return filled.select(
         "sample_id", "sample_type", "customer_id", "system_type", "location_lat", "location_lng",
@@ -183,7 +177,7 @@ def exact_group_quantiles_wide_query(spark: SparkSession, data_dir: str) -> Data
     """Exact thresholds from single plant weighings, whose groups hold very many distinct
     yields; a group with a null or NaN yield gets none."""
     weighed = read_table(spark, data_dir, "plant_yields").withColumn("yield", F.nanvl("yield", F.lit(None)))
-    return group_quantile(weighed, GROUP_KEYS, "yield", THRESHOLD_Q, out="yield_threshold", method="buckets")
+    return group_quantile(weighed, GROUP_KEYS, "yield", THRESHOLD_Q, out="yield_threshold")
 
 
 def sample_key_violations_query(spark: SparkSession, data_dir: str) -> DataFrame:
