@@ -14,6 +14,7 @@ CASES = [
     ("build_feature_table_query", S.BUILD_FEATURE_TABLE),
     ("train_test_assignment_query", S.TRAIN_TEST_ASSIGNMENT),
     ("standardize_features_query", S.STANDARDIZE_FEATURES),
+    ("species_pair_yields_query", S.SPECIES_PAIR_YIELDS),
 ]
 
 

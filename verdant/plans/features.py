@@ -192,6 +192,39 @@ def yield_contrast(meta: DataFrame, cells: DataFrame) -> DataFrame:
     return species.join(found, "feature", "left").fillna(0, ["present_samples", "absent_samples"])
 
 
+def pair_yields(meta: DataFrame, cells: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Samples and mean yields of each two species found together, and of each without the other.
+
+    A sample's species are paired inside its own row and summed per pair before
+    the shuffle, so that grows with the pairs of species, not with the samples.
+    Each species is also paired with itself, which gives its total; what is
+    left of that without the other species follows by subtraction.
+    """
+    samples = sample_status(meta, cells).where(F.size("reasons") == 0)
+    found = F.sort_array(F.map_keys(F.map_filter("m", lambda name, count: count["v"] > 0)))
+    first = samples.select("yield", found.alias("found")).select(
+        "yield", "found", F.posexplode("found").alias("at", "feature_a"))
+    pairs = (first.select("yield", "feature_a",
+                          F.explode(F.slice("found", F.col("at") + 1, F.size("found"))).alias("feature_b"))
+             .groupBy("feature_a", "feature_b")
+             .agg(F.count(F.lit(1)).alias("samples"), F.sum("yield").alias("yields")))
+    pairs = write_parquet(pairs, f"{out_dir or run_folder(meta.sparkSession, 'pair_yields')}/pairs")
+
+    joined = pairs.where(F.col("feature_a") < F.col("feature_b"))
+    for side in ("a", "b"):
+        total = pairs.where(F.col("feature_a") == F.col("feature_b")).select(
+            F.col("feature_a").alias(f"feature_{side}"), F.col("samples").alias(f"samples_{side}"),
+            F.col("yields").alias(f"yields_{side}"))
+        joined = joined.join(total, f"feature_{side}")
+    alone = {side: F.col(f"samples_{side}") - F.col("samples") for side in ("a", "b")}
+    return joined.select(
+        "feature_a", "feature_b", F.col("samples").alias("both_samples"),
+        *[n.alias(f"{side}_only_samples") for side, n in alone.items()],
+        (F.col("yields") / F.col("samples")).alias("both_yield"),
+        *[F.when(n > 0, (F.col(f"yields_{side}") - F.col("yields")) / n).alias(f"{side}_only_yield")
+          for side, n in alone.items()])
+
+
 def standardization_stats(table: DataFrame, seed: int = SEED, share: float = TEST_SHARE) -> DataFrame:
     """Per species seen in training samples: mean and population deviation over all of them
     (deviation 0 becomes 1).
@@ -310,6 +343,10 @@ def species_yield_contrast_query(spark: SparkSession, data_dir: str) -> DataFram
     return yield_contrast(read_table(spark, data_dir, "sample_metadata"), count_cells(spark, data_dir))
 
 
+def species_pair_yields_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pair_yields(read_table(spark, data_dir, "sample_metadata"), count_cells(spark, data_dir))
+
+
 def pivot_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return pivot_counts(count_cells(spark, data_dir))
 

@@ -65,3 +65,16 @@ stats AS (SELECT feature, avg(n) AS mean,
                  CASE WHEN stddev_pop(n) = 0 THEN 1.0 ELSE stddev_pop(n) END AS sd
           FROM ft JOIN split USING (sample_id) WHERE NOT is_test GROUP BY feature)
 SELECT sample_id, feature, (n - mean) / sd AS z FROM ft JOIN stats USING (feature)"""
+
+SPECIES_PAIR_YIELDS = f"""
+WITH {_FEATURE_TABLE},
+present AS (SELECT sample_id, feature, yield FROM ft WHERE n > 0),
+one AS (SELECT feature, count(*) AS n, sum(yield) AS y FROM present GROUP BY feature),
+two AS (SELECT a.feature AS feature_a, b.feature AS feature_b, count(*) AS n, sum(a.yield) AS y
+        FROM present a JOIN present b ON a.sample_id = b.sample_id AND a.feature < b.feature
+        GROUP BY ALL)
+SELECT feature_a, feature_b, two.n AS both_samples, a.n - two.n AS a_only_samples,
+       b.n - two.n AS b_only_samples, two.y / two.n AS both_yield,
+       CASE WHEN a.n > two.n THEN (a.y - two.y) / (a.n - two.n) END AS a_only_yield,
+       CASE WHEN b.n > two.n THEN (b.y - two.y) / (b.n - two.n) END AS b_only_yield
+FROM two JOIN one a ON a.feature = feature_a JOIN one b ON b.feature = feature_b"""

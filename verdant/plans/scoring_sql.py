@@ -97,3 +97,29 @@ SELECT ride_id, sin(2 * pi() * dow / 7) AS dow_sin, cos(2 * pi() * dow / 7) AS d
 FLAG_TO_INT = """
 SELECT ride_id, CAST(is_registered AS INTEGER) AS is_registered, CAST(has_trace AS INTEGER) AS has_trace
 FROM ride_log"""
+
+_FIELD_NAMES = ("avg_duration_prev_7days", "HPCP", "dow", "is_registered", "has_trace")
+
+
+def _long(values: dict[str, str]) -> str:
+    pairs = ", ".join(f"struct_pack(feature := '{f}', value := CAST({v} AS DOUBLE))" for f, v in values.items())
+    return f"unnest([{pairs}], recursive := true)"
+
+
+REQUEST_DRIFT_REPORT = f"""
+WITH {_VALIDATED},
+r AS (SELECT CAST(date_trunc('week', received_at) AS DATE) AS week_start,
+             {_long({f: f"({_V[f][0]})" for f in _FIELD_NAMES})} FROM s WHERE status = 'valid'),
+t AS (SELECT {_long({f: f for f in _FIELD_NAMES})} FROM ride_log
+      WHERE {" AND ".join(f"{f} IS NOT NULL" for f in _FIELD_NAMES)}
+        AND ('0x' || substr(md5('78239:' || ride_id), 1, 8))::UBIGINT >= 1288490188.8),
+w AS (SELECT week_start, feature, count(*) AS requests, avg(value) AS request_mean FROM r GROUP BY ALL),
+k AS (SELECT feature, count(*) AS rides, avg(value) AS training_mean FROM t GROUP BY ALL),
+x AS (SELECT week_start, feature, value, 1 AS asked, 0 AS known FROM r
+      UNION ALL SELECT week_start, feature, value, 0, 1 FROM w JOIN t USING (feature)),
+c AS (SELECT week_start, feature, sum(sum(asked)) OVER upto AS asked, sum(sum(known)) OVER upto AS known
+      FROM x GROUP BY week_start, feature, value
+      WINDOW upto AS (PARTITION BY week_start, feature ORDER BY value))
+SELECT week_start, feature, requests, request_mean, training_mean,
+       max(abs(asked / requests - known / rides)) AS distance
+FROM w LEFT JOIN k USING (feature) JOIN c USING (week_start, feature) GROUP BY ALL"""
