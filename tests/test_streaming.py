@@ -55,6 +55,20 @@ def test_stream_scores_equal_batch(spark, data_dir, tmp_path):
     assert _rows(stream) == _rows(batch)
 
 
+def test_each_body_is_parsed_by_one_query_only(spark, data_dir, tmp_path):
+    out = R.start_validation(spark, data_dir, str(tmp_path / "v"), pattern="duration_requests.parquet",
+                             until_done=False)
+    try:
+        for q in out.queries:
+            q.processAllAvailable()
+        plans = [q._jsq.explainInternal(False) for q in out.queries]
+        assert ["parseJson" in p or "parse_json" in p for p in plans] == [True, False, False]
+        assert R.validated_so_far(spark, out).count() == SC.requests(spark, data_dir).count()
+    finally:
+        for q in out.queries:
+            q.stop()
+
+
 def test_month_counts_survive_restart(spark, data_dir, tmp_path):
     files = read_table(spark, data_dir, "trip_files")
     parts = _deliver(files, str(tmp_path / "staged"), 4, "trip_id")

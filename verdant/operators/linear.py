@@ -28,7 +28,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ADDED = 1024   # features that join the active set at a time
+ADDED = 256    # features that join the active set at a time
 SLICE = 4096   # sums sent in one row
 
 
@@ -58,6 +58,15 @@ def _matrix(pdf: pd.DataFrame, x_col: str) -> np.ndarray:
     return np.vstack([np.asarray(v, dtype=float) for v in pdf[x_col]])
 
 
+def few_tasks(df: DataFrame) -> DataFrame:
+    """``df`` in no more tasks than run at once.
+
+    Each task sends one set of sums, so what is shuffled grows with the
+    cluster's cores and not with the number of partitions.
+    """
+    return df.coalesce(df.sparkSession.sparkContext.defaultParallelism)
+
+
 def gradient(df: DataFrame, x_col: str, y_col: str, fit: ElasticNetFit) -> np.ndarray:
     """Covariance of every feature with the residual of ``fit``, in one distributed pass."""
     w, p = np.array(fit.coefficients), len(fit.coefficients)
@@ -74,7 +83,7 @@ def gradient(df: DataFrame, x_col: str, y_col: str, fit: ElasticNetFit) -> np.nd
         starts = range(0, len(sums), SLICE)
         yield pd.DataFrame({"i": list(starts), "v": [sums[i:i + SLICE].tolist() for i in starts]})
 
-    parts = (df.select(x_col, y_col).mapInPandas(partial, "i int, v array<double>")
+    parts = (few_tasks(df.select(x_col, y_col)).mapInPandas(partial, "i int, v array<double>")
                .groupBy("i").agg(Summarizer.sum(array_to_vector("v")).alias("s")).orderBy("i").collect())
     s = np.concatenate([r.s.toArray() for r in parts]) if parts else np.zeros(2 * p + 2)
     n = s[-1]
@@ -107,7 +116,7 @@ def gram_statistics(df: DataFrame, x_col: str, y_col: str, columns: np.ndarray)
         rows.append((p, np.concatenate([sx, [sy, syy, n]]).tolist()))
         yield pd.DataFrame(rows, columns=["i", "v"])
 
-    sums = (df.select(x_col, y_col)
+    sums = (few_tasks(df.select(x_col, y_col))
               .mapInPandas(partial, "i int, v array<double>")
               .groupBy("i").agg(Summarizer.sum(array_to_vector("v")).alias("s"))
               .collect())

@@ -1,14 +1,16 @@
 """Validate and score scoring requests as they arrive.
 
 Validation and scoring are the batch rules applied to each micro-batch, so
-streaming and batch results are the same rows. Each output (scores, accepted
-requests, quarantine) is its own query with its own checkpoint, writing
-through the Parquet file sink, whose commit log makes every file exactly-once
-across restarts.
+streaming and batch results are the same rows. One query parses each body and
+writes the checked request; the queries behind it (scores, accepted requests,
+quarantine) read that copy. Each has its own checkpoint and writes through the
+Parquet file sink, whose commit log makes every file exactly-once across
+restarts. The queries behind also read only files in the first one's log.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -21,6 +23,8 @@ from verdant.plans.scoring import encoded_requests, score, validate
 from verdant.sources.schemas import DURATION_REQUESTS
 from verdant.streaming.sources import file_stream, table_files
 
+REQUEST_COLUMNS = ("request_id", "received_at", "source", "body", "status", "errors")
+
 
 @dataclass
 class StreamOutputs:
@@ -32,13 +36,39 @@ class StreamOutputs:
             q.awaitTermination()
 
 
-def _sink(df: DataFrame, path: str, checkpoint: str, until_done: bool) -> StreamingQuery:
-    w = (df.writeStream.format("parquet").outputMode("append")
-         .option("path", path).option("checkpointLocation", checkpoint))
+def _sink(df: DataFrame, out_dir: str, name: str, until_done: bool) -> StreamingQuery:
+    w = (df.writeStream.format("parquet").outputMode("append").option("path", f"{out_dir}/{name}")
+         .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}"))
     w = w.trigger(availableNow=True) if until_done else w.trigger(processingTime="10 seconds")
     return w.start()
 
 
+def _route(arriving: DataFrame, out_dir: str, until_done: bool,
+           routes: dict[str, Callable[[DataFrame], DataFrame]]) -> StreamOutputs:
+    """Write checked requests once and start a query per route that reads them.
+
+    What has arrived is checked before the routes start: they need the folder,
+    and a run until done must find all its rows there.
+    """
+    validated = validate(arriving)
+    checked = _sink(validated, out_dir, "checked", until_done)
+    if until_done:
+        checked.awaitTermination()
+    else:
+        checked.processAllAvailable()
+    copy = file_stream(arriving.sparkSession, f"{out_dir}/checked", validated.schema)
+    return StreamOutputs([checked, *[_sink(route(copy), out_dir, name, until_done) for name, route in routes.items()]],
+                         {name: f"{out_dir}/{name}" for name in routes})
+
+
+def _accepted(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("status") == "valid").select(*REQUEST_COLUMNS)
+
+
+def _rejected(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("status") != "valid").select(*REQUEST_COLUMNS)
+
+
 def request_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> DataFrame:
     return file_stream(spark, folder, DURATION_REQUESTS, pattern=pattern)
 
@@ -46,28 +76,16 @@ def request_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet")
 def start_validation(spark: SparkSession, folder: str, out_dir: str, *, pattern: str = "*.parquet",
                      until_done: bool = True) -> StreamOutputs:
     """Route arriving requests: valid ones to ``accepted``, the rest to ``quarantine`` with reasons."""
-    validated = validate(request_stream(spark, folder, pattern)).select(
-        "request_id", "received_at", "source", "body", "status", "errors")
-    paths = {"accepted": f"{out_dir}/accepted", "quarantine": f"{out_dir}/quarantine"}
-    qs = [_sink(validated.where(F.col("status") == "valid"), paths["accepted"],
-                f"{out_dir}/_checkpoints/accepted", until_done),
-          _sink(validated.where(F.col("status") != "valid"), paths["quarantine"],
-                f"{out_dir}/_checkpoints/quarantine", until_done)]
-    return StreamOutputs(qs, paths)
+    return _route(request_stream(spark, folder, pattern), out_dir, until_done,
+                  {"accepted": _accepted, "quarantine": _rejected})
 
 
 def start_scoring(spark: SparkSession, folder: str, model_path: str, out_dir: str, *,
                   pattern: str = "*.parquet", until_done: bool = True) -> StreamOutputs:
     """Score arriving valid requests with the saved model; quarantine the others."""
     model = PipelineModel.load(model_path)
-    validated = validate(request_stream(spark, folder, pattern))
-    scores = score(encoded_requests(validated), model)
-    rejected = validated.where(F.col("status") != "valid").select(
-        "request_id", "received_at", "source", "body", "status", "errors")
-    paths = {"scores": f"{out_dir}/scores", "quarantine": f"{out_dir}/quarantine"}
-    qs = [_sink(scores, paths["scores"], f"{out_dir}/_checkpoints/scores", until_done),
-          _sink(rejected, paths["quarantine"], f"{out_dir}/_checkpoints/quarantine", until_done)]
-    return StreamOutputs(qs, paths)
+    return _route(request_stream(spark, folder, pattern), out_dir, until_done,
+                  {"scores": lambda checked: score(encoded_requests(checked), model), "quarantine": _rejected})
 
 
 def read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
