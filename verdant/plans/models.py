@@ -16,16 +16,19 @@ names reach the driver; every per-sample step runs on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verdant.functions.split import split_hash
 from verdant.operators.boosting import boost, fit_bins, to_cells
 from verdant.operators.linear import ElasticNetFit, fit_elastic_net, regression_metrics
 from verdant.operators.ordering import first_k
 from verdant.operators.partitioning import spread
+from verdant.operators.penalty_search import cross_validated_errors, fold_scales
 from verdant.operators.tables import write_parquet
 from verdant.operators.treeshap import LeafPath, leaf_paths, mean_attribution, tree_shap
 from verdant.plans.features import (ModellingData, array_of, count_cells, long_counts, names_array,
@@ -35,6 +38,8 @@ from verdant.workspace import run_folder
 
 ALPHA = 0.1
 L1_RATIO = 0.5
+SEARCHED = tuple((alpha, ratio) for alpha in (0.01, 0.1, 1.0) for ratio in (0.1, 0.5, 0.9))
+FOLDS = 5
 TREES = 100
 DEPTH = 3
 LEARNING_RATE = 0.1
@@ -76,6 +81,37 @@ def elastic_net_metrics(md: ModellingData) -> DataFrame:
                                            F.col("n").alias("n_test"), "r2", "mae")
 
 
+def search_elastic_net(md: ModellingData, out_dir: str, penalties: Sequence[tuple[float, float]] = SEARCHED,
+                       folds: int = FOLDS) -> DataFrame:
+    """Cross-validated error of each (alpha, L1 ratio) on the training samples, and the best pair's test fit.
+
+    Errors equal to 6 decimals count as a tie, which the larger alpha wins, then
+    the larger ratio. The chosen model is written to ``out_dir`` in feature
+    order. There are no rows when fewer than two folds hold samples.
+    """
+    spark = md.table.sparkSession
+    train = md.train().withColumn("fold", (split_hash(F.col("sample_id"), md.seed) % folds).cast("int"))
+    found = {r.fold: r["count"] for r in train.groupBy("fold").count().collect()}
+    schema = "alpha double, l1_ratio double, cv_mae double, chosen boolean, test_r2 double, test_mae double"
+    if len(found) < 2:
+        return spark.createDataFrame([], schema)
+    counts = (train.select("fold", F.explode("counts").alias("feature", "count")).where(F.col("count") != 0))
+    scales = fold_scales(counts, [found.get(k, 0) for k in range(folds)], md.features)
+    data = train.select(array_of(F.col("counts"), md.features).alias("x"), F.col("yield").alias("y"), "fold")
+    errors = dict(zip(penalties, cross_validated_errors(data, scales, penalties)))
+    best = min(penalties, key=lambda pair: (round(errors[pair], 6), -pair[0], -pair[1]))
+
+    fit, standard = fit_yield_elastic_net(md, *best)
+    model = coefficient_table(spark, fit, md.features).withColumn("place", F.monotonically_increasing_id())
+    scale = standardization_stats(md.table, md.seed, md.share).withColumnRenamed("feature", "term")
+    write_parquet(model.join(scale, "term", "left"), f"{out_dir}/chosen_elastic_net")
+    test = standard.where(F.col("is_test")).select("yield", fit.predict(F.col("z")).alias("prediction"))
+    quality = regression_metrics(test).first()
+    return spark.createDataFrame(
+        [(*pair, error, pair == best, *((quality.r2, quality.mae) if pair == best else (None, None)))
+         for pair, error in errors.items()], schema)
+
+
 # ---- boosted trees and attributions ----------------------------------------
 
 @dataclass
@@ -187,6 +223,10 @@ def _fitted(spark: SparkSession, data_dir: str) -> tuple[ModellingData, BoostedT
     return md, fit_boosted_trees(md, out)
 
 
+def elastic_net_search_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search_elastic_net(read_modelling_data(spark, data_dir), run_folder(spark, "elastic_net_search"))
+
+
 def boosted_trees_fit_query(spark: SparkSession, data_dir: str) -> DataFrame:
     _, bt = _fitted(spark, data_dir)
     return tree_summary(spark, bt)
