@@ -28,7 +28,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ADDED = 256    # features that join the active set at a time
+ADDED = 512    # features that join the active set at a time
 SLICE = 4096   # sums sent in one row
 
 

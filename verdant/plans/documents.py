@@ -15,8 +15,13 @@ _SYMBOL = r"!-/:-@\[-`{-~"
 TOKEN = rf"[{_SYMBOL}]|[^{_SYMBOL}\p{{IsWhite_Space}}]++"
 
 
-def matches(text: Column, pattern: str) -> Column:
-    return F.regexp_count(text, F.lit(pattern)).cast("long")
+def matches(text: Column, pattern: str, sign: str = "") -> Column:
+    """Matches of a pattern; texts without the sign that each match holds aren't searched."""
+    return F.when(~F.contains(text, F.lit(sign)), 0).otherwise(F.regexp_count(text, F.lit(pattern))).cast("long")
+
+
+def masked(text: Column, pattern: str, sign: str, name: str) -> Column:
+    return F.when(F.contains(text, F.lit(sign)), F.regexp_replace(text, pattern, name)).otherwise(text)
 
 
 def masked_token_counts(docs: DataFrame) -> DataFrame:
@@ -26,12 +31,13 @@ def masked_token_counts(docs: DataFrame) -> DataFrame:
     is one ASCII punctuation mark or symbol, or a longest run of other
     characters without white space. A null text has null counts.
     """
-    without_emails = docs.select("doc_id", "text", F.regexp_replace("text", EMAIL, "[EMAIL]").alias("named"))
-    masked = without_emails.withColumn("masked", F.regexp_replace("named", PHONE, "[PHONE]"))
-    return masked.select("doc_id", matches(F.col("text"), EMAIL).alias("emails"),
-                         matches(F.col("named"), PHONE).alias("phones"),
-                         matches(F.col("text"), TOKEN).alias("tokens_before"),
-                         matches(F.col("masked"), TOKEN).alias("tokens_after"))
+    text, named = F.col("text"), masked(F.col("text"), EMAIL, "@", "[EMAIL]")
+    found = docs.select("doc_id", "text", matches(text, EMAIL, "@").alias("emails"),
+                        matches(named, PHONE, "+").alias("phones"), matches(text, TOKEN).alias("tokens_before"))
+    unchanged = F.col("emails") + F.col("phones") == 0
+    after = F.when(unchanged, F.col("tokens_before")).otherwise(
+        matches(masked(named, PHONE, "+", "[PHONE]"), TOKEN))
+    return found.select("doc_id", "emails", "phones", "tokens_before", after.alias("tokens_after"))
 
 
 def masked_token_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
