@@ -1,12 +1,13 @@
 """Matrix files, yields by species and station histories against plain Python."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from verdant.plans.features import count_cells, feature_table, species_yield_contrast_query
 from verdant.plans.matrices import matrix_cells, misfit_lines
-from verdant.plans.scoring import rides, station_duration_history_query
+from verdant.plans.scoring import rides, station_duration_history_query, station_history
 from verdant.sources.readers import read_table
 
 
@@ -46,3 +47,29 @@ def test_history_of_a_station(spark, data_dir):
         assert found[r.ride_id].rides == len(past)
         mean = found[r.ride_id].avg_duration_prev_7days
         assert mean == pytest.approx(sum(past) / len(past)) if past else mean is None
+
+
+def test_history_at_its_borders(spark):
+    week, tick, start = timedelta(days=7), timedelta(microseconds=1), datetime(1969, 12, 20, 5)
+    times = [start, start, start + tick, start + week - tick, start + week, start + week + tick, start + 2 * week,
+             start + 3 * week + 2 * tick, None]
+    durations = [1e300, 1.0, None, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0]
+    log = spark.createDataFrame([(i, 1, t, d) for i, (t, d) in enumerate(zip(times, durations))] + [(9, None, start, 8.0)],
+                                "ride_id long, station_id int, started_at timestamp_ntz, duration double")
+    found = {r.ride_id: (r.rides, r.avg_duration_prev_7days) for r in station_history(log).collect()}
+    assert found == {0: (0, None), 1: (0, None), 2: (2, 5e299), 3: (3, 5e299), 4: (4, pytest.approx(1e300 / 3)),
+                     5: (3, 2.5), 6: (2, 3.5), 7: (0, None), 8: (0, None), 9: (0, None)}
+
+
+def test_rides_of_one_station_are_shared_among_tasks(spark):
+    log = spark.range(2000).select(
+        F.col("id").alias("ride_id"), F.lit(1).alias("station_id"), F.lit(1.0).alias("duration"),
+        F.expr("timestamp_ntz'2023-01-01' + make_dt_interval(0, id)").alias("started_at"))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        tasks = station_history(log).groupBy(F.spark_partition_id()).agg(F.max("rides").alias("rides")).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert len(tasks) > 1 and max(t.rides for t in tasks) == 168
