@@ -159,3 +159,22 @@ def test_masking_starts_from_written_trees(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     vocabulary = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
     assert found == {r.doc_id: r for r in count_edited(docs, vocabulary, mask_contacts).drop("text").collect()}
+
+
+def test_sizes_of_words_outlast_forgetting():
+    from verdant.llm import bpe
+    from verdant.llm.edited_counts import WordSizes
+
+    vocabulary = bpe.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY_FILE))
+    encoder = bpe.Encoder(vocabulary, bpe.Lexicon(bpe.compile_lexicon({})))
+    encoded, encode = [], encoder.encode
+    encoder.encode = lambda words: encoded.extend(words) or encode(words)
+    sizes_of = WordSizes(encoder, most=40)
+    for i in range(6):
+        texts = ["often seen often", "", f"{'rare' * 9}{i} seen"]
+        sizes, cut = sizes_of(texts)
+        for text, a, b in zip(texts, cut, cut[1:]):
+            words = bpe.split_words(text, encoder.special)
+            assert sizes[a:b, 0].tolist() == [len(w) for w in words]
+            assert sizes[a:b, 1].tolist() == [int(encode([w])[2][0]) for w in words]
+    assert encoded.count(" seen") == 1 and len(sizes_of.places) < 8

@@ -19,6 +19,7 @@ import tempfile
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -275,15 +276,20 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon):
         self.merge, self.lexicon, self.special = Merger(vocabulary), lexicon, list(vocabulary.special)
 
-    def words(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
-        """Number of each word of the texts in a list of distinct words, how many words each text has, and the list."""
-        places: dict[str, int] = {}
+    def words(self, texts: Iterable[str],
+              known: dict[str, int] | None = None) -> tuple[np.ndarray, np.ndarray, list[str]]:
+        """Number of each word of the texts in a list of distinct words, how many words each text has, and the list.
+
+        Words in ``known`` keep their numbers there; the others are added to it, and only they are listed.
+        """
+        places = {} if known is None else known
+        before = len(places)
         codes, counts = [], []
         for text in texts:
             found = split_words(text, self.special)
             codes += [places.setdefault(w, len(places)) for w in found]
             counts.append(len(found))
-        return np.array(codes, np.int64), np.array(counts, np.int64), list(places)
+        return np.array(codes, np.int64), np.array(counts, np.int64), list(islice(places, before, None))
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of distinct words: one flat array, and where each word's ids start and how many they are."""

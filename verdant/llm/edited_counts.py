@@ -20,12 +20,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from verdant.llm.bpe import (VOCABULARY_FILE, Encoder, Lexicon, Vocabulary, compile_lexicon, open_lexicon,
-                             share_lexicon, split_words)
+from verdant.llm.bpe import VOCABULARY_FILE, Encoder, Lexicon, Vocabulary, compile_lexicon, split_words
 from verdant.llm.staging import written
 from verdant.llm.texts import map_text
 
 Edit = tuple[int, int, str]  # replace text[start:end]
+REMEMBERED = 1 << 21  # characters of distinct words whose sizes a task remembers
 
 _EMAIL = re.compile(r"[^\s@]{1,64}@[\w.-]+\.\w+")
 _PHONE = re.compile(r"\+\d[\d ()-]{7,16}\d")
@@ -44,6 +44,35 @@ def mask_contacts(text: str) -> list[Edit]:
     return kept
 
 
+class WordSizes:
+    """Characters and tokens of words, each encoded when a task first meets it.
+
+    When the words grow too many, the most used half stays.
+    """
+
+    def __init__(self, encoder: Encoder, most: int = REMEMBERED):
+        self.encoder, self.most = encoder, most
+        self.places: dict[str, int] = {}
+        self.sizes, self.uses = np.zeros((0, 2), np.int64), np.zeros(0, np.int64)
+
+    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Characters and tokens of all words of the texts in order, and where each text's words start and end."""
+        if self.sizes[:, 0].sum() > self.most:
+            self._forget()
+        codes, counts, new = self.encoder.words(texts, self.places)
+        chars = np.array([len(w) for w in new], np.int64)
+        self.sizes = np.concatenate([self.sizes, np.stack([chars, self.encoder.encode(new)[2]], axis=1)])
+        self.uses = np.bincount(codes, minlength=len(self.sizes)) + np.pad(self.uses, (0, len(new)))
+        return self.sizes[codes], np.concatenate([[0], np.cumsum(counts)])
+
+    def _forget(self) -> None:
+        order = np.argsort(-self.uses, kind="stable")
+        kept = np.sort(order[np.cumsum(self.sizes[order, 0]) <= self.most // 2])
+        words = list(self.places)
+        self.places = {words[i]: place for place, i in enumerate(kept.tolist())}
+        self.sizes, self.uses = self.sizes[kept], self.uses[kept]
+
+
 class TokenTree:
     """Sums of word lengths and token counts; node ``i`` has the halves ``2 * i`` and ``2 * i + 1``."""
 
@@ -148,7 +177,6 @@ def count_edited(docs: DataFrame, vocabulary: Vocabulary, edits: Callable[[str],
     like a result are replaced.
     """
     known = "token_tree" in docs.columns
-    file = None if known else share_lexicon(docs, vocabulary, text=text)  # the few words of edits are merged without
     shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))  # fixed by the vocabulary
     fields = [T.StructField(text, T.StringType())] + [T.StructField(n, T.LongType()) for n in (
         "tokens_before", "tokens_after", "edits", "words_encoded")]
@@ -156,16 +184,13 @@ def count_edited(docs: DataFrame, vocabulary: Vocabulary, edits: Callable[[str],
         fields.append(T.StructField("token_tree", T.BinaryType()))
 
     def start():
-        lexicon = open_lexicon(file) if file else Lexicon(compile_lexicon({}))
-        encoder = Encoder(Vocabulary.of(shared.value), lexicon)
+        encoder = Encoder(Vocabulary.of(shared.value), Lexicon(compile_lexicon({})))
+        sizes_of = WordSizes(encoder)
 
         def built(texts):
-            codes, counts, distinct = encoder.words(texts)
-            sizes = encoder.encode(distinct)[2]
-            chars = np.array([len(w) for w in distinct], np.int64)
-            cut = np.concatenate([[0], np.cumsum(counts)])
-            return lambda i: TokenTree.over(chars[codes[cut[i]:cut[i + 1]]], sizes[codes[cut[i]:cut[i + 1]]]), \
-                np.diff(np.concatenate([[0], np.cumsum(sizes[codes])])[cut])
+            sizes, cut = sizes_of(texts)
+            return lambda i: TokenTree.over(*sizes[cut[i]:cut[i + 1]].T), \
+                np.diff(np.concatenate([[0], np.cumsum(sizes[:, 1])])[cut])
 
         def work(part):
             values = part.column(text).to_pylist()
