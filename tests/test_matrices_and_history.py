@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from verdant.plans.features import count_cells, feature_table, species_yield_contrast_query
-from verdant.plans.matrices import matrix_cells, misfit_lines
+from verdant.plans.matrices import load_matrices_job, matrix_cells, misfit_lines
 from verdant.plans.scoring import rides, station_duration_history_query, station_history
 from verdant.sources.readers import read_table
 
@@ -21,6 +21,13 @@ def test_cells_of_matrix_lines(spark):
         ("a", 1, "too_few_fields"), ("a", 4, "too_many_fields"), ("b", 1, "no_header")}
 
 
+def test_lines_read_by_one_task_are_shared_among_tasks(spark, tmp_path):
+    lines = spark.range(200).coalesce(1).selectExpr(
+        "'a' as file_name", "id as line_no", "if(id = 0, ',s1,s2', concat('x', id, ',1,2')) as line")
+    assert load_matrices_job(lines, str(tmp_path)).count() == 398
+    assert len(list((tmp_path / "cells").glob("part-*"))) > 1
+
+
 def test_yields_with_and_without_a_species(spark, data_dir):
     samples = feature_table(read_table(spark, data_dir, "sample_metadata"), count_cells(spark, data_dir)).collect()
     found = species_yield_contrast_query(spark, data_dir).collect()

@@ -46,8 +46,18 @@ def misfit_lines(lines: DataFrame) -> DataFrame:
     return found.select("file_name", "line_no", problem.alias("problem")).where("problem is not null")
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` dealt out evenly to at least as many tasks as run at once.
+
+    A line makes a cell for each sample, so few lines are much work, and a Parquet
+    file often holds them in one row group, which one task reads however many are planned.
+    """
+    return lines.repartition(max(lines.rdd.getNumPartitions(), 4 * lines.sparkSession.sparkContext.defaultParallelism))
+
+
 def load_matrices_job(lines: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Write the cells and the lines that don't fit their header; returns the written cells."""
+    lines = spread_lines(lines)
     out = out_dir or run_folder(lines.sparkSession, "count_matrices")
     write_parquet(misfit_lines(lines), f"{out}/misfit_lines")
     return write_parquet(matrix_cells(lines), f"{out}/cells")
