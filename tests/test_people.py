@@ -1,5 +1,6 @@
 import math
 import os
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -49,6 +50,20 @@ def test_balanced_row_number_with_hot_key(spark):
     assert j.count() == 3000 and j.where("rn != rn2").count() == 0
 
 
+def test_balanced_row_number_shuffles_rows_once(spark, capsys):
+    df = spark.range(0, 100).select((F.col("id") % 3).alias("k"), "id", F.rand(1).alias("load"))
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = row_number_by(df, ["k"], [F.col("id")], blocks=[F.floor(F.col("id") / 10)], name="rn")
+        got.explain("formatted")
+        shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+        assert sum("load#" in columns for columns in shuffled) == 1
+        assert {r.id: r.rn for r in got.collect()} == {i: i // 3 + 1 for i in range(100)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
 def test_numbers_from_one_order_with_hot_key_and_sparse_ids(spark):
     df = spark.range(0, 4000).select(
         F.when(F.col("id") % 10 < 8, "hot").when(F.col("id") % 10 == 9, "cold").alias("k"),

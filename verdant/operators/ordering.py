@@ -72,25 +72,23 @@ def row_number_by(df: DataFrame, partition_by: Sequence[str], order_by: Sequence
     """
     keys = list(partition_by)
     bcols = [f"_blk{i}" for i in range(len(blocks))]
-    data = df
-    for c, expr in zip(bcols, blocks):
-        data = data.withColumn(c, expr)
-    local = Window.partitionBy(*keys, *bcols).orderBy(*order_by)
-    numbered = data.withColumn("_local", F.row_number().over(local))
     if not bcols:
+        numbered = df.withColumn("_local", F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by)))
         return numbered.withColumnRenamed("_local", name).select(*df.columns, F.col(name).cast("long"))
 
-    sizes = data.groupBy(*keys, *bcols).agg(F.count(F.lit(1)).alias("_size"))
-    earlier = (Window.partitionBy(*keys)
-               .orderBy(*[F.col(c).asc_nulls_first() for c in bcols])
+    # One struct names a row's key and block: structs are equal where their nulls are, so a plain join
+    # on it finds null keys too and takes the rows where the window has left them.
+    data = df.withColumn("_block", F.struct(*keys, *[b.alias(c) for c, b in zip(bcols, blocks)]))
+    held = {k: F.col("_block")[k].alias(k) for k in keys}
+    numbered = data.withColumn("_local", F.row_number().over(Window.partitionBy("_block").orderBy(*order_by))).drop(*keys)
+
+    sizes = data.groupBy("_block").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = (Window.partitionBy(*[F.col("_block")[k] for k in keys])
+               .orderBy(*[F.col("_block")[c].asc_nulls_first() for c in bcols])
                .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = sizes.select(*[F.col(c).alias(f"_o{c}") for c in keys + bcols],
-                           F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
-    cond = F.lit(True)
-    for c in keys + bcols:
-        cond = cond & F.col(c).eqNullSafe(F.col(f"_o{c}"))
-    joined = numbered.join(offsets, cond, "inner")
-    return joined.select(*df.columns, (F.col("_local") + F.col("_offset")).cast("long").alias(name))
+    offsets = sizes.select(F.col("_block").alias("_of"), F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    joined = numbered.join(offsets, F.col("_block") == F.col("_of"))
+    return joined.select(*[held.get(c, c) for c in df.columns], (F.col("_local") + F.col("_offset")).cast("long").alias(name))
 
 
 def top_k_per_group(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column],

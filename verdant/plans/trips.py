@@ -243,15 +243,15 @@ FILE_INFO = ("file_name", "file_row", "file_yy", "file_mm")
 
 
 def _stage_incoming(files: DataFrame, year: int, months: list[int], path: str) -> DataFrame:
-    """Write the loaded months' lines once, in store layout with their file and batch
-    position, partitioned by pickup month, and check nothing was lost on the way.
+    """Write the loaded months' lines once, with the store's columns, their file and batch
+    position, and check nothing was lost on the way.
 
     Every later step (publishing, appending, quarantining) reads this copy, so
-    the files are read and numbered once per run.
+    the files are read and numbered once per run. It has no partitions: their
+    sort would need its memory in the same task as the sort for the numbers.
     """
     chosen = files_of_months(files, year, months)
-    staged = write_parquet(store_rows(batch_positions(chosen), "file", FILE_INFO), path,
-                           partition_by=PARTITIONS)
+    staged = write_parquet(store_rows(batch_positions(chosen), "file", FILE_INFO), path)
     if staged.count() != chosen.count():
         raise RuntimeError("staged lines differ from the incoming lines; nothing was published")
     return staged
