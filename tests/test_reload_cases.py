@@ -65,6 +65,18 @@ def test_strict_mode_is_idempotent_and_resumes(spark):
     assert _ids(spark, name) == [3, 4, 5, 10, 20]
 
 
+def test_strict_mode_stages_only_the_months_it_publishes(spark):
+    store, files = _frames(spark)
+    loc, ns = run_folder(spark, "reload_case"), unique_name("trips")
+    name = T.create_store(spark, ns, "s", loc)
+    T.seed_store(store, name)
+    state = f"{loc}/state"
+    for max_months, staged in ((1, [10, 11, 12]), (None, [10, 11, 12, 20, 21]), (None, [10, 11, 12, 20, 21])):
+        result = T.reload_year_strict(spark, files, ns, "s", 2023, state, location=loc, max_months=max_months)
+        assert sorted(r.trip_id for r in spark.read.parquet(f"{state}/staging/*").collect()) == staged
+        assert sorted(r.trip_id for r in result.quarantine.collect()) == [11, 12, 21]
+
+
 def test_strict_mode_loads_a_new_delivery_with_the_same_state(spark):
     store, files = _frames(spark)
     loc, ns = run_folder(spark, "reload_case"), unique_name("trips")

reload_year_resume: stage only the months that a run publishes

Symptom: A stopped and resumed strict reload staged, numbered and shuffled the lines of all months in both runs, whatever each run published.
Evidence: At 0.079 GB of trips reload_year_resume read 22.3 million rows and shuffled 302 MB; both runs shuffled and wrote all 1.13 million lines.
Fix: The digests of the deliveries now come from the pass that writes the quarantine, before anything is staged. Only new or changed months are then numbered and staged. Recorded digests keep their form, so existing progress stays valid.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 878 -> 677 s, shuffle 3.80 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 2.47 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 302 -> 218 MB; at 6 GB of input CPU 3263 -> 2467 s, shuffle 22.91 -> 7.33 GB, spill 0.00 -> 0.00 GB, read 21.77 -> 14.91 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 570 -> 738 MB; with hot keys, at 1 GB of input CPU 850 -> 728 s, shuffle 3.77 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 2.46 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 302 -> 218 MB.

@@ -15,8 +15,8 @@ stopping at the first month without one. Two modes:
   outside the loaded months (or undated) are appended. A rerun appends those
   again, as a sequential delete-then-append would.
 * ``strict`` diverts every line not dated in its file's month to a
-  quarantine, stages and checks the rest, then publishes and records all new or
-  changed months; it is idempotent and resumes after a stop.
+  quarantine, stages and checks the new or changed months, then publishes and
+  records them all; it is idempotent and resumes after a stop.
 
 All loaded months are replaced in one write that holds no rows of other months,
 so a stray row can never wipe a partition it happens to land in, and a loaded
@@ -29,7 +29,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.functions.calendar import file_month, file_year, in_year, month_index
@@ -246,9 +246,9 @@ def _stage_incoming(files: DataFrame, year: int, months: list[int], path: str) -
     """Write the loaded months' lines once, with the store's columns, their file and batch
     position, and check nothing was lost on the way.
 
-    Every later step (publishing, appending, quarantining) reads this copy, so
-    the files are read and numbered once per run. It has no partitions: their
-    sort would need its memory in the same task as the sort for the numbers.
+    Publishing and appending read this copy, so lines are numbered once per run.
+    It has no partitions: their sort would need its memory in the same task as the
+    sort for the numbers.
     """
     chosen = files_of_months(files, year, months)
     staged = write_parquet(store_rows(batch_positions(chosen), "file", FILE_INFO), path)
@@ -286,15 +286,19 @@ def published_months(spark: SparkSession, state_dir: str, year: int) -> dict[int
     return {r.mm: r.delivery for r in last.collect()}
 
 
-def _deliveries(staged: DataFrame, months: list[int]) -> dict[int, str]:
-    """A digest of each month's delivered lines: their number and the sum of their hashes.
+def _deliveries(lines: DataFrame, months: list[int]) -> tuple[DataFrame, Observation]:
+    """``lines``, observed for a digest of each month's delivered lines: their number and the sum of their hashes.
 
-    The hash passes over nulls, so it also takes whether each value is null.
+    The digests are there once the returned lines were written, under the month's
+    number. The hash passes over nulls, so it also takes whether each value is null.
     """
     values = [F.col(c) for c in ("file_name", "file_row", *TRIP_COLS)]
     line = F.xxhash64(*values, *[v.isNull() for v in values]).cast("decimal(20,0)")
-    rows = staged.groupBy("file_mm").agg(F.count(F.lit(1)).alias("n"), F.sum(line).alias("h")).collect()
-    return {m: "0" for m in months} | {r.file_mm: f"{r.n}:{r.h}" for r in rows}
+    of_month = {m: F.when(F.col("file_mm") == m, F.col("_line")) for m in months}
+    digests = [F.when(F.count(h) == 0, "0").otherwise(F.concat_ws(":", F.count(h), F.sum(h))).alias(str(m))
+               for m, h in of_month.items()]
+    seen = Observation()
+    return lines.withColumn("_line", line).observe(seen, F.count(F.lit(1)).alias("lines"), *digests).drop("_line"), seen
 
 
 def reload_year_strict(spark: SparkSession, files: DataFrame, namespace: str, table: str,
@@ -302,35 +306,36 @@ def reload_year_strict(spark: SparkSession, files: DataFrame, namespace: str, ta
                        max_months: int | None = None, months: list[int] | None = None) -> ReloadResult:
     """Idempotent, resumable reload that diverts lines not dated in their file's month.
 
-    Lines are staged and checked before anything is published, and all months are
-    published in one write. Each is then recorded under ``state_dir`` with a digest of its delivered lines. A
-    later run with the same ``state_dir`` skips months whose delivery is the
-    recorded one, so a stopped run resumes without loss or duplicates, and loads
-    corrected and late files. ``max_months`` publishes at most that many months
-    per run. Without any available month the store stays as it is.
+    A first pass writes the quarantine and takes a digest of each month's delivered
+    lines. The lines of the months to load are staged and checked before anything is
+    published, and all these months are published in one write. Each is then recorded
+    under ``state_dir`` with its digest. A later run with the same ``state_dir`` skips
+    months whose delivery is the recorded one, so a stopped run resumes without loss or
+    duplicates, and loads corrected and late files. ``max_months`` publishes at most
+    that many months per run. Without any available month the store stays as it is.
     """
     name = create_store(spark, namespace, table, location)
     months = available_months(files, year) if months is None else months
     run = unique_name("run")
-    staged = _stage_incoming(files, year, months, f"{state_dir}/staging/{run}")
     pick = month_index(F.col("pickup_yy"), F.col("pickup_mm"))
     named = month_index(F.col("file_yy"), F.col("file_mm"))
     good = F.coalesce(pick == named, F.lit(False))
+    lines, seen = _deliveries(store_rows(files_of_months(files, year, months), "file", FILE_INFO), months)
     quarantine = write_parquet(
-        staged.where(~good).select(*TRIP_COLS, "file_name", "file_row",
-                                   F.when(F.col("tpep_pickup_datetime").isNull(), "null_pickup")
-                                    .when(pick < named, "before_file_month")
-                                    .otherwise("after_file_month").alias("reason")),
+        lines.where(~good).select(*TRIP_COLS, "file_name", "file_row",
+                                  F.when(F.col("tpep_pickup_datetime").isNull(), "null_pickup")
+                                   .when(pick < named, "before_file_month")
+                                   .otherwise("after_file_month").alias("reason")),
         f"{state_dir}/quarantine/{run}")
-    delivered = _deliveries(staged, months)
-    staged = staged.where(good)
+    delivered = {m: seen.get[str(m)] for m in months}
 
     done_before = published_months(spark, state_dir, year)
     todo = [m for m in months if done_before.get(m) != delivered[m]]
 
     todo = todo[:max_months]
     if todo:
-        _publish_months(spark, staged, name, year, todo)
+        staged = _stage_incoming(files, year, todo, f"{state_dir}/staging/{run}")
+        _publish_months(spark, staged.where(good), name, year, todo)
         now = dt.datetime.now()
         rows = spark.createDataFrame([(year, m, delivered[m], now) for m in todo], PROGRESS)
         rows.coalesce(1).write.mode("append").json(_progress_path(state_dir))
