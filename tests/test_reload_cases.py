@@ -77,6 +77,24 @@ def test_strict_mode_stages_only_the_months_it_publishes(spark):
         assert sorted(r.trip_id for r in result.quarantine.collect()) == [11, 12, 21]
 
 
+def test_strict_mode_reads_its_files_four_times(spark):
+    # Once each for the months, the quarantine and digests, the sizes of blocks and the numbered lines.
+    store, files = _frames(spark)
+    loc, ns = run_folder(spark, "reload_case"), unique_name("trips")
+    name = T.create_store(spark, ns, "s", loc)
+    T.seed_store(store, name)
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def watched(trip_id):
+        reads.add(int(trip_id == 10))
+        return True
+
+    T.reload_year_strict(spark, files.where(watched("trip_id")), ns, "s", 2023, f"{loc}/state", location=loc)
+    assert reads.value == 4
+    assert _ids(spark, name) == [3, 4, 5, 10, 20]
+
+
 def test_strict_mode_loads_a_new_delivery_with_the_same_state(spark):
     store, files = _frames(spark)
     loc, ns = run_folder(spark, "reload_case"), unique_name("trips")

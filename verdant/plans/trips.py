@@ -29,7 +29,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.functions.calendar import file_month, file_year, in_year, month_index
@@ -114,7 +114,7 @@ def available_months(files: DataFrame, year: int) -> list[int]:
 
     Only file names are read; at most twelve (year, month) pairs reach the driver.
     """
-    names = files.select("file_name").where(F.col("file_name").startswith(f"trips_{year:04d}-"))
+    names = files.select("file_name").where(F.col("file_name").startswith(f"trips_{year:04d}-")).distinct()
     present = {r.file_mm for r in with_file_month(names)
                .where(F.col("file_yy") == year).select("file_mm").distinct().collect()}
     months = []
@@ -151,8 +151,7 @@ def files_of_months(files: DataFrame, year: int, months: list[int]) -> DataFrame
     by_name = F.lit(False)
     for m in months:
         by_name = by_name | F.col("file_name").startswith(f"trips_{year:04d}-{m:02d}_")
-    f = with_file_month(files.where(by_name))
-    return f.where((F.col("file_yy") == year) & F.col("file_mm").isin(months))
+    return with_file_month(files.where(by_name))
 
 
 def scanned_files(files: DataFrame, year: int = YEAR) -> DataFrame:
@@ -230,11 +229,12 @@ def reload_year(spark: SparkSession, files: DataFrame, namespace: str, table: st
     if not months:
         return ReloadResult(months, store_counts(spark, name, year))
     work = location or run_folder(spark, "reload_year")
-    staged = _stage_incoming(files, year, months, f"{work}/staging/{unique_name('run')}")
     in_loaded = (F.col("pickup_yy") == year) & F.col("pickup_mm").isin(months)
-    to_months = staged.where(in_loaded & (F.col("pickup_mm") <= F.col("file_mm")))
+    to_months = in_loaded & (F.col("pickup_mm") <= F.col("file_mm"))
+    chosen = files_of_months(files, year, months)
+    staged, full = _stage_incoming(chosen, chosen.count(), to_months, f"{work}/staging/{unique_name('run')}")
     elsewhere = staged.where(~F.coalesce(in_loaded, F.lit(False)))
-    _publish_months(spark, to_months, name, year, months)
+    _publish_months(spark, staged.where(to_months), name, year, months, full)
     append_rows(elsewhere, name)
     return ReloadResult(months, store_counts(spark, name, year))
 
@@ -242,25 +242,26 @@ def reload_year(spark: SparkSession, files: DataFrame, namespace: str, table: st
 FILE_INFO = ("file_name", "file_row", "file_yy", "file_mm")
 
 
-def _stage_incoming(files: DataFrame, year: int, months: list[int], path: str) -> DataFrame:
-    """Write the loaded months' lines once, with the store's columns, their file and batch
-    position, and check nothing was lost on the way.
+def _stage_incoming(chosen: DataFrame, lines: int, to_months: Column, path: str) -> tuple[DataFrame, set[int]]:
+    """Write the ``chosen`` lines once, with the store's columns, their file and batch
+    position, and check that all ``lines`` delivered are there.
 
+    Also returns the pickup months of the lines that ``to_months`` holds for.
     Publishing and appending read this copy, so lines are numbered once per run.
     It has no partitions: their sort would need its memory in the same task as the
     sort for the numbers.
     """
-    chosen = files_of_months(files, year, months)
     staged = write_parquet(store_rows(batch_positions(chosen), "file", FILE_INFO), path)
-    if staged.count() != chosen.count():
+    counts = staged.groupBy(F.when(to_months, F.col("pickup_mm")).alias("month")).agg(F.count(F.lit(1)).alias("n"))
+    found = {r.month: r.n for r in counts.collect()}
+    if sum(found.values()) != lines:
         raise RuntimeError("staged lines differ from the incoming lines; nothing was published")
-    return staged
+    return staged, found.keys() - {None}
 
 
-def _publish_months(spark: SparkSession, staged: DataFrame, name: str, year: int, months: list[int]) -> None:
-    """Replace all months with their staged rows in one write, and drop months left empty."""
-    rows = staged.where((F.col("pickup_yy") == year) & F.col("pickup_mm").isin(months))
-    full = {r.pickup_mm for r in rows.select("pickup_mm").distinct().collect()}
+def _publish_months(spark: SparkSession, rows: DataFrame, name: str, year: int, months: list[int],
+                    full: set[int]) -> None:
+    """Replace all months with their staged ``rows`` in one write, and drop those not in ``full``, left empty."""
     if full:
         overwrite_partitions(rows, name)
     drop_partitions(spark, name, [{"pickup_yy": year, "pickup_mm": m} for m in months if m not in full])
@@ -334,8 +335,9 @@ def reload_year_strict(spark: SparkSession, files: DataFrame, namespace: str, ta
 
     todo = todo[:max_months]
     if todo:
-        staged = _stage_incoming(files, year, todo, f"{state_dir}/staging/{run}")
-        _publish_months(spark, staged.where(good), name, year, todo)
+        number = sum(int(delivered[m].partition(":")[0]) for m in todo)
+        staged, full = _stage_incoming(files_of_months(files, year, todo), number, good, f"{state_dir}/staging/{run}")
+        _publish_months(spark, staged.where(good), name, year, todo, full)
         now = dt.datetime.now()
         rows = spark.createDataFrame([(year, m, delivered[m], now) for m in todo], PROGRESS)
         rows.coalesce(1).write.mode("append").json(_progress_path(state_dir))
